@@ -25,7 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import col
+from tclens.functions.columns import sql_name
 
 # Buckets of input partitions whose partial matrices are added at the first tree level.
 TREE_BUCKETS = 256
@@ -215,7 +215,9 @@ def fold_moments(
     columns = tuple(columns)
     p = len(columns)
     fold_expr = (fold if fold is not None else F.lit(0)).cast("int")
-    data = rows.select(fold_expr.alias("_fold"), *[col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(columns)])
+    data = rows.withColumn("_fold", fold_expr).selectExpr(
+        "_fold", *[f"CAST({sql_name(c)} AS DOUBLE) AS _c{i}" for i, c in enumerate(columns)]
+    )
     base = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
     folds, gram, mins, maxs = _one_pass(data, p, base)
     result = FoldMoments(columns, folds, base, gram, mins, maxs)
@@ -255,7 +257,7 @@ def fold_moments_of_array(x: np.ndarray, columns: list[str] | tuple[str, ...], f
 
 def column_ranges(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Minimum and maximum of each column in one vector aggregate (JVM side, no Gram matrix)."""
-    vec = array_to_vector(F.array(*[col(c).cast("double") for c in columns]))
+    vec = array_to_vector(F.expr("array(" + ", ".join(f"CAST({sql_name(c)} AS DOUBLE)" for c in columns) + ")"))
     row = rows.agg(Summarizer.metrics("min", "max").summary(vec).alias("s")).first()
     if row is None or row["s"] is None or row["s"]["min"] is None:
         raise ValueError("no rows to take ranges over")

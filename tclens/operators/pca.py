@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import balanced_sum, col
+from tclens.functions.columns import sql_balanced, sql_double, sql_name
 from tclens.operators.moments import Moments
 
 
@@ -39,20 +39,18 @@ class PcaFit:
     def total_ratio(self) -> float:
         return float(self.ratio.sum())
 
-    def standardized(self, name: str) -> Column:
-        i = self.features.index(name)
-        if self.std[i] == 0:
-            return F.lit(0.0)
-        return (col(name) - F.lit(float(self.mean[i]))) / F.lit(float(self.std[i]))
-
-    def score(self, component: int) -> Column:
-        """Standardized predictors dot one component, as a Spark expression."""
+    def score_sql(self, component: int) -> str:
+        """Standardized predictors dot one component, as SQL text."""
         terms = [
-            self.standardized(f) * F.lit(float(v))
-            for f, v, s in zip(self.features, self.components[:, component], self.std)
+            f"(CAST({sql_name(f)} AS DOUBLE) - {sql_double(m)}) / {sql_double(s)} * {sql_double(v)}"
+            for f, m, s, v in zip(self.features, self.mean, self.std, self.components[:, component])
             if v != 0.0 and s != 0
         ]
-        return balanced_sum(terms) if terms else F.lit(0.0)
+        return sql_balanced("+", terms) if terms else "0.0D"
+
+    def score(self, component: int) -> Column:
+        """Standardized predictors dot one component, evaluated on the executors (code-generated)."""
+        return F.expr(self.score_sql(component))
 
 
 def orient(vectors: np.ndarray) -> np.ndarray:
@@ -80,7 +78,7 @@ def fit_pca(m: Moments, k: int) -> PcaFit:
 
 def scores(rows: DataFrame, fit: PcaFit, keep: list[str]) -> DataFrame:
     """``keep`` columns plus pc_0 .. pc_{k-1} for every row."""
-    return rows.select(*[col(c) for c in keep], *[fit.score(i).alias(f"pc_{i}") for i in range(fit.k)])
+    return rows.selectExpr(*[sql_name(c) for c in keep], *[f"{fit.score_sql(i)} AS pc_{i}" for i in range(fit.k)])
 
 
 def loadings_frame(spark: SparkSession, fit: PcaFit) -> DataFrame:

@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import balanced_sum, col
+from tclens.functions.columns import sql_balanced, sql_double, sql_name
 from tclens.operators.moments import FoldMoments, Moments
 
 # Default grid: lambda varies slowest, alpha fastest.
@@ -47,10 +47,10 @@ class LinearFit:
 
     def prediction(self) -> Column:
         """b0 + x.b as a Spark expression (evaluated on executors, code-generated)."""
-        terms = [col(f) * F.lit(float(b)) for f, b in zip(self.features, self.coefficients) if b != 0.0]
+        terms = [f"{sql_name(f)} * {sql_double(b)}" for f, b in zip(self.features, self.coefficients) if b != 0.0]
         if not terms:
-            return F.lit(float(self.intercept))
-        return F.lit(float(self.intercept)) + balanced_sum(terms)
+            return F.expr(sql_double(self.intercept))
+        return F.expr(f"{sql_double(self.intercept)} + {sql_balanced('+', terms)}")
 
 
 def _kkt_solution(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> np.ndarray | None:

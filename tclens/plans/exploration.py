@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import bin_index, col, range_normalize, trim_blank
+from tclens.functions.columns import bin_index, col, range_normalize, sql_name, sql_string, trim_blank
 from tclens.operators.correlation import correlated_pairs_frame, correlation_frame, target_correlation_frame
 from tclens.operators.moments import column_ranges
 from tclens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column
@@ -164,16 +164,11 @@ def box_stats_approx_by_element_count(spark: SparkSession, data_dir: str) -> Dat
 def feature_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of every descriptor predictor, as chart bin edges."""
     study = Study.descriptors(spark, data_dir)
-    long = study.rows.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("position"), F.lit(f).alias("feature"), col(f).cast("double").alias("value"))
-                    for i, f in enumerate(study.predictors)
-                ]
-            )
-        )
+    entries = ", ".join(
+        f"named_struct('position', {i}, 'feature', {sql_string(f)}, 'value', CAST({sql_name(f)} AS DOUBLE))"
+        for i, f in enumerate(study.predictors)
     )
+    long = study.rows.selectExpr(f"inline(array({entries}))")
     deciles = [k / 10 for k in range(1, 10)]
     q = approx_quantiles(long.withColumn("pf", F.struct("position", "feature")), "pf", "value", deciles)
     return q.select(

@@ -7,21 +7,21 @@ one row per sample and predictor, so no vector leaves a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import col
+from tclens.functions.columns import sql_double, sql_name, sql_string
 from tclens.operators.moments import column_ranges
 from tclens.plans.study import Study
 
 
-def long_form(rows: DataFrame, key: str, values: list[tuple[int, str, Column]], value_name: str) -> DataFrame:
-    """(key, position, feature, value) for every row and listed expression, via one generator."""
-    entries = [
-        F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), expr.cast("double").alias(value_name))
+def long_form(rows: DataFrame, key: str, values: list[tuple[int, str, str]], value_name: str) -> DataFrame:
+    """(key, position, feature, value) for every row and listed SQL expression, via one generator."""
+    entries = ", ".join(
+        f"named_struct('position', {i}, 'feature', {sql_string(name)}, '{value_name}', CAST({expr} AS DOUBLE))"
         for i, name, expr in values
-    ]
-    return rows.select(col(key), F.inline(F.array(*entries)))
+    )
+    return rows.selectExpr(sql_name(key), f"inline(array({entries}))")
 
 
 def split_target(study: Study) -> tuple[DataFrame, DataFrame]:
@@ -40,19 +40,17 @@ def split_target_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 81 descriptor predictors of each sample as one array of doubles, in table order."""
     study = Study.descriptors(spark, data_dir)
-    return study.rows.select(study.key, F.array(*[col(c).cast("double") for c in study.predictors]).alias("features"))
+    packed = ", ".join(f"CAST({sql_name(c)} AS DOUBLE)" for c in study.predictors)
+    return study.rows.selectExpr(sql_name(study.key), f"array({packed}) AS features")
 
 
 def sparse_entries(study: Study) -> DataFrame:
     """The non-zero predictor entries of each sample: (key, position, name, value)."""
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("position"), F.lit(c).alias("element"), col(c).cast("double").alias("amount"))
-            for i, c in enumerate(study.predictors)
-        ]
+    entries = ", ".join(
+        f"named_struct('position', {i}, 'element', {sql_string(c)}, 'amount', CAST({sql_name(c)} AS DOUBLE))"
+        for i, c in enumerate(study.predictors)
     )
-    nonzero = F.filter(entries, lambda e: e["amount"] != 0)
-    return study.rows.select(study.key, F.inline(nonzero))
+    return study.rows.selectExpr(sql_name(study.key), f"inline(filter(array({entries}), e -> e.amount != 0))")
 
 
 def assemble_features_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def standardized(study: Study) -> DataFrame:
     m = study.predictor_moments
     std = m.std(ddof=1)
     values = [
-        (i, f, F.lit(0.0) if std[i] == 0 else (col(f) - F.lit(float(m.mean[i]))) / F.lit(float(std[i])))
+        (i, f, "0.0D" if std[i] == 0 else f"({sql_name(f)} - {sql_double(m.mean[i])}) / {sql_double(std[i])}")
         for i, f in enumerate(study.predictors)
     ]
     return long_form(study.rows, study.key, values, "z")
@@ -106,9 +104,9 @@ def minmax_scaled(study: Study) -> DataFrame:
     values = []
     for i, f in enumerate(study.predictors):
         if hi[i] == lo[i]:
-            values.append((i, f, F.lit(0.5)))
+            values.append((i, f, "0.5D"))
         else:
-            values.append((i, f, (col(f) - F.lit(float(lo[i]))) / F.lit(float(hi[i] - lo[i]))))
+            values.append((i, f, f"({sql_name(f)} - {sql_double(lo[i])}) / {sql_double(hi[i] - lo[i])}"))
     return long_form(study.rows, study.key, values, "scaled")
 
 

@@ -107,7 +107,7 @@ def cv_scores(study: Study, reg_param: float, elastic_net_param: float) -> DataF
         if n_test > 0 and n_train > 0:
             fit = fit_linear(fm.without(f), study.target, reg_param, elastic_net_param)
             r2 = heldout_r2(fm, f, fit, study.target)
-        out.append((f, n_train, n_test, r2))
+        out.append((f, n_train, n_test, None if r2 is None else float(r2)))
     return study.spark.createDataFrame(out, "fold int, n_train bigint, n_test bigint, r2 double")
 
 

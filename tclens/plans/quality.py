@@ -4,10 +4,10 @@ cross-table consistency, formula replicates and element prevalence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import INF, balanced_sum, col, finite_or_null, trim_blank
+from tclens.functions.columns import col, finite_or_null, sql_balanced, sql_name, sql_string, trim_blank
 from tclens.sources import tables
 
 
@@ -34,32 +34,26 @@ def column_quality(df: DataFrame, columns: list[str]) -> DataFrame:
     The aggregate produces one wide row; a generator turns it into one row
     per column. Integer columns have no NaN or infinite values.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs = ["count(1) AS n_rows"]
     entries = []
     types = dict(df.dtypes)
     for i, c in enumerate(columns):
-        x = col(c)
+        x = sql_name(c)
         floating = types[c] in ("double", "float")
+        finite = f"CASE WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE CAST({x} AS DOUBLE) END"
         aggs += [
-            F.count(F.when(x.isNull(), 1)).alias(f"nl{i}"),
-            (F.count(F.when(F.isnan(x), 1)) if floating else F.lit(0)).alias(f"nan{i}"),
-            (F.count(F.when(F.abs(x) == F.lit(INF), 1)) if floating else F.lit(0)).alias(f"inf{i}"),
-            F.min(finite_or_null(x.cast("double"))).alias(f"lo{i}"),
-            F.max(finite_or_null(x.cast("double"))).alias(f"hi{i}"),
+            f"count_if({x} IS NULL) AS nl{i}",
+            (f"count_if(isnan({x}))" if floating else "0L") + f" AS nan{i}",
+            (f"count_if(abs({x}) = CAST('Infinity' AS DOUBLE))" if floating else "0L") + f" AS inf{i}",
+            f"min({finite}) AS lo{i}",
+            f"max({finite}) AS hi{i}",
         ]
         entries.append(
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col("n_rows").cast("long").alias("n_rows"),
-                F.col(f"nl{i}").cast("long").alias("n_null"),
-                F.col(f"nan{i}").cast("long").alias("n_nan"),
-                F.col(f"inf{i}").cast("long").alias("n_infinite"),
-                F.col(f"lo{i}").alias("min_value"),
-                F.col(f"hi{i}").alias("max_value"),
-            )
+            f"named_struct('position', {i}, 'column_name', {sql_string(c)}, 'n_rows', CAST(n_rows AS BIGINT), "
+            f"'n_null', CAST(nl{i} AS BIGINT), 'n_nan', CAST(nan{i} AS BIGINT), 'n_infinite', CAST(inf{i} AS BIGINT), "
+            f"'min_value', lo{i}, 'max_value', hi{i})"
         )
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def column_quality_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +68,9 @@ def column_quality_compositions(spark: SparkSession, data_dir: str) -> DataFrame
     return column_quality(df, [c for c in df.columns if c not in spec.ignored])
 
 
-def nonzero_count(names: list[str] | tuple[str, ...]) -> Column:
-    return balanced_sum(F.when(col(c) != 0, 1).otherwise(0) for c in names)
+def nonzero_count_sql(names: list[str] | tuple[str, ...]) -> str:
+    """SQL count of the named columns not equal to zero (NaN counts as not zero)."""
+    return sql_balanced("+", [f"CASE WHEN {sql_name(c)} != 0 THEN 1 ELSE 0 END" for c in names])
 
 
 def composition_descriptor_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +84,7 @@ def composition_descriptor_consistency(spark: SparkSession, data_dir: str) -> Da
     c = tables.unique_samples(
         comp.select(
             col(cspec.key),
-            nonzero_count(cspec.predictors).cast("int").alias("nonzero_elements"),
+            F.expr(f"CAST({nonzero_count_sql(cspec.predictors)} AS INT)").alias("nonzero_elements"),
             F.col(cspec.target).alias("c_temp"),
         ),
         cspec.key,
@@ -136,25 +131,20 @@ def material_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per element: samples containing it, their share, mean temperature and mean amount."""
     df, spec = tables.compositions(spark, data_dir)
-    rows = tables.unique_samples(df.select(col(spec.key), *[col(c) for c in spec.numeric]), spec.key)
-    t = finite_or_null(F.col(spec.target))
-    aggs = [F.count(F.lit(1)).alias("total")]
+    rows = tables.unique_samples(df.selectExpr(*[sql_name(c) for c in (spec.key, *spec.numeric)]), spec.key)
+    y = sql_name(spec.target)
+    t = f"CASE WHEN isnan({y}) OR abs({y}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE {y} END"
+    aggs = ["count(1) AS total"]
     entries = []
     for i, e in enumerate(spec.predictors):
-        has = col(e) > 0
+        x = sql_name(e)
         aggs += [
-            F.count(F.when(has, 1)).alias(f"n{i}"),
-            F.avg(F.when(has, t)).alias(f"t{i}"),
-            F.avg(F.when(has, col(e))).alias(f"a{i}"),
+            f"count_if({x} > 0) AS n{i}",
+            f"avg(CASE WHEN {x} > 0 THEN {t} END) AS t{i}",
+            f"avg(CASE WHEN {x} > 0 THEN {x} END) AS a{i}",
         ]
         entries.append(
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(e).alias("element"),
-                F.col(f"n{i}").cast("long").alias("n_samples"),
-                (F.col(f"n{i}") / F.col("total")).alias("share"),
-                F.col(f"t{i}").alias("mean_temp"),
-                F.col(f"a{i}").alias("mean_amount"),
-            )
+            f"named_struct('position', {i}, 'element', {sql_string(e)}, 'n_samples', CAST(n{i} AS BIGINT), "
+            f"'share', n{i} / total, 'mean_temp', t{i}, 'mean_amount', a{i})"
         )
-    return rows.agg(*aggs).select(F.inline(F.array(*entries)))
+    return rows.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")

@@ -15,6 +15,7 @@ from tclens.sources.uploads import (
     is_decimal,
     is_missing,
     parse_lines,
+    read_upload_lines,
     split_fields,
     trim_line,
     valid_records,
@@ -24,7 +25,8 @@ LATE_AFTER_HOURS = 24.0
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "upload_lines")
+    """The raw upload lines with both times as session-zone timestamps."""
+    return read_upload_lines(tables.read_table(spark, data_dir, "upload_lines"))
 
 
 def lag_seconds(received: str = "received_at", sent: str = "sent_at"):

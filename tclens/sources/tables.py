@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import all_finite, col, is_finite
+from tclens.functions.columns import all_finite, col, is_finite, sql_name
 
 KEY = "sample_id"
 TARGET = "critical_temp"
@@ -81,7 +81,7 @@ def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -
     cols = [spec.key, *spec.numeric, *extra]
     # Copies are exact, so filtering before the distinct gives the same rows
     # and keeps invalid rows out of the shuffle.
-    rows = df.select(*[col(c) for c in cols]).filter(all_finite(spec.numeric))
+    rows = df.selectExpr(*[sql_name(c) for c in cols]).filter(all_finite(spec.numeric))
     return unique_samples(rows, spec.key)
 
 

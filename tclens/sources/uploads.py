@@ -39,6 +39,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MISSING_MARKERS = ["", "NaN", "nan", "NA", "N/A", "n/a", "null", "NULL"]
 
 
+def read_upload_lines(df: DataFrame) -> DataFrame:
+    """Upload lines with ``sent_at`` and ``received_at`` as timestamps (files may store them zone-less)."""
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in ("sent_at", "received_at")})
+
+
 def file_kind(file_name: Column) -> Column:
     """``descriptors`` or ``compositions`` from the file name suffix, else null."""
     return (
@@ -68,8 +73,9 @@ def is_integer(f: Column) -> Column:
 
 
 def is_decimal(f: Column) -> Column:
-    d = f.cast("double")
-    return f.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    """A plain or exponent decimal literal whose value is finite (``1e999`` is not)."""
+    d = f.try_cast("double")
+    return f.rlike(DECIMAL_PATTERN) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
 def is_missing(f: Column) -> Column:
