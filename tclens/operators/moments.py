@@ -183,12 +183,12 @@ def _one_pass(data: DataFrame, p: int, shift: np.ndarray):
         # merges one matrix per input partition.
         partial = partial.groupBy("fold", (F.spark_partition_id() % TREE_BUCKETS).alias("bucket")).agg(*merge)
     summed = partial.groupBy("fold").agg(*merge).collect()
-    if not summed:
-        raise ValueError("no rows to compute moments over")
     summed.sort(key=lambda r: r["fold"])
     q = p + 1
     upper = np.triu_indices(q)
     folds = tuple(int(r["fold"]) for r in summed)
+    if not folds:
+        return folds, np.zeros((0, q, q)), np.zeros((0, p)), np.zeros((0, p))
     gram = np.zeros((len(folds), q, q))
     for i, r in enumerate(summed):
         m = np.zeros((q, q))
@@ -221,7 +221,7 @@ def fold_moments(
     base = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
     folds, gram, mins, maxs = _one_pass(data, p, base)
     result = FoldMoments(columns, folds, base, gram, mins, maxs)
-    if shift is None:
+    if shift is None and folds:
         total = result.of()
         raw = np.diag(gram.sum(axis=0))[1:]
         centred = np.diag(total.comoment)
@@ -256,9 +256,16 @@ def fold_moments_of_array(x: np.ndarray, columns: list[str] | tuple[str, ...], f
 
 
 def column_ranges(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Minimum and maximum of each column in one vector aggregate (JVM side, no Gram matrix)."""
-    vec = array_to_vector(F.expr("array(" + ", ".join(f"CAST({sql_name(c)} AS DOUBLE)" for c in columns) + ")"))
-    row = rows.agg(Summarizer.metrics("min", "max").summary(vec).alias("s")).first()
-    if row is None or row["s"] is None or row["s"]["min"] is None:
-        raise ValueError("no rows to take ranges over")
-    return row["s"]["min"].toArray(), row["s"]["max"].toArray()
+    """Minimum and maximum of each column in one aggregate; NaN for both when there are no rows."""
+    aggs = [f"min({sql_name(c)}) AS lo{i}" for i, c in enumerate(columns)]
+    aggs += [f"max({sql_name(c)}) AS hi{i}" for i, c in enumerate(columns)]
+    row = rows.selectExpr(*aggs).first()
+    lo = np.array([np.nan if row[f"lo{i}"] is None else row[f"lo{i}"] for i in range(len(columns))], dtype=float)
+    hi = np.array([np.nan if row[f"hi{i}"] is None else row[f"hi{i}"] for i in range(len(columns))], dtype=float)
+    return lo, hi
+
+
+def value_or_none(x: float) -> float | None:
+    """A plain float for a result row; NaN (undefined) becomes null."""
+    x = float(x)
+    return None if np.isnan(x) else x

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tclens.functions.columns import bin_index
 from tclens.operators.pca import PcaFit, fit_pca, loadings_frame, rank_loadings, scores, variance_frame
-from tclens.plans.study import Study
+from tclens.plans.study import Study, empty_without_rows, require_rows
 
 K = 5
 
 
 def pca_of(study: Study, k: int = K) -> PcaFit:
+    """Components of the standardized predictors; needs two analysis rows for a sample covariance."""
+    require_rows(study, 2)
     return fit_pca(study.predictor_moments, k)
 
 
@@ -25,11 +27,13 @@ def pca_loadings(study: Study, k: int = K) -> DataFrame:
     return loadings_frame(study.spark, pca_of(study, k))
 
 
+@empty_without_rows("component int, position int, feature string, loading double")
 def pca_loadings_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings of the first five components of the standardized descriptors."""
     return pca_loadings(Study.descriptors(spark, data_dir))
 
 
+@empty_without_rows("component int, position int, feature string, loading double")
 def pca_loadings_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings of the first five components of the standardized element amounts."""
     return pca_loadings(Study.compositions(spark, data_dir))
@@ -39,28 +43,33 @@ def pca_scores(study: Study, k: int = K) -> DataFrame:
     return scores(study.rows, pca_of(study, k), [study.key])
 
 
+@empty_without_rows("sample_id bigint, pc_0 double, pc_1 double, pc_2 double, pc_3 double, pc_4 double")
 def pca_scores_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample projected onto the first five descriptor components."""
     return pca_scores(Study.descriptors(spark, data_dir))
 
 
+@empty_without_rows("sample_id bigint, pc_0 double, pc_1 double, pc_2 double, pc_3 double, pc_4 double")
 def pca_scores_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample projected onto the first five element-amount components."""
     return pca_scores(Study.compositions(spark, data_dir))
 
 
+@empty_without_rows("component int, ratio double")
 def pca_explained_variance_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of total variance of each of the first five descriptor components."""
     study = Study.descriptors(spark, data_dir)
     return variance_frame(spark, pca_of(study))
 
 
+@empty_without_rows("component int, ratio double")
 def pca_explained_variance_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of total variance of each of the first five element-amount components."""
     study = Study.compositions(spark, data_dir)
     return variance_frame(spark, pca_of(study))
 
 
+@empty_without_rows("total_ratio double")
 def pca_total_variance_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of descriptor variance kept by the first five components together."""
     fit = pca_of(Study.descriptors(spark, data_dir))
@@ -72,11 +81,13 @@ def top_loadings(study: Study, n: int = 5, k: int = K) -> DataFrame:
     return ranked.filter(F.col("rank") <= n).select("component", "rank", "feature", "loading")
 
 
+@empty_without_rows("component int, rank int, feature string, loading double")
 def top_loadings_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest descriptors of each of the first five components."""
     return top_loadings(Study.descriptors(spark, data_dir))
 
 
+@empty_without_rows("component int, rank int, feature string, loading double")
 def top_loadings_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest elements of each of the first five components."""
     return top_loadings(Study.compositions(spark, data_dir))
@@ -92,16 +103,19 @@ def pca_report(study: Study, k: int = K) -> DataFrame:
     )
 
 
+@empty_without_rows("component int, rank int, position int, feature string, loading double, ratio double, total_ratio double")
 def pca_report_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five components of the standardized descriptors, variance shares and ranked loadings."""
     return pca_report(Study.descriptors(spark, data_dir))
 
 
+@empty_without_rows("component int, rank int, position int, feature string, loading double, ratio double, total_ratio double")
 def pca_report_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five components of the standardized element amounts (formula text dropped)."""
     return pca_report(Study.compositions(spark, data_dir))
 
 
+@empty_without_rows("component int, corr double")
 def component_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each of the first five descriptor scores with critical temperature.
 
@@ -151,16 +165,19 @@ def score_density(study: Study, axes: list[tuple[int, int]] | list[tuple[int, in
     return exploded.groupBy("view", *dims).agg(F.count(F.lit(1)).alias("n"), F.avg(study.target).alias("mean_temp"))
 
 
+@empty_without_rows("x_bin int, y_bin int, n bigint, mean_temp double")
 def pca_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 x 20 map of descriptor samples on components 0 and 1 with mean critical temperature."""
     return score_density(Study.descriptors(spark, data_dir), [(0, 1)], 20).drop("view")
 
 
+@empty_without_rows("x_bin int, y_bin int, n bigint, mean_temp double")
 def pca_density_2d_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 x 20 map of composition samples on components 0 and 1 with mean critical temperature."""
     return score_density(Study.compositions(spark, data_dir), [(0, 1)], 20).drop("view")
 
 
+@empty_without_rows("view string, x_bin int, y_bin int, z_bin int, n bigint, mean_temp double")
 def pca_density_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 x 10 x 10 maps of descriptor samples on components (0, 1, 2) and (2, 3, 4)."""
     return score_density(Study.descriptors(spark, data_dir), [(0, 1, 2), (2, 3, 4)], 10)
@@ -179,11 +196,13 @@ def component_profile(study: Study, n_bins: int = 50) -> DataFrame:
     )
 
 
+@empty_without_rows("bin int, n bigint, min_temp double, mean_temp double, max_temp double")
 def component_target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical temperature along the first descriptor component, in 50 bins."""
     return component_profile(Study.descriptors(spark, data_dir))
 
 
+@empty_without_rows("bin int, n bigint, min_temp double, mean_temp double, max_temp double")
 def component_target_profile_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical temperature along the first element-amount component, in 50 bins."""
     return component_profile(Study.compositions(spark, data_dir))

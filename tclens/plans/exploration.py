@@ -250,3 +250,142 @@ def explore_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics by element count; correlation matrices and density grids are written alongside."""
     return explore(Study.descriptors(spark, data_dir), new_output_dir(spark, "explore"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+# Analysis rows: unique samples whose predictors and target are all finite.
+
+_DESCRIPTOR_CELLS = """
+WITH a AS (SELECT DISTINCT * FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x)
+"""
+
+_PAIR_CORRELATION = """
+, computed AS (
+    SELECT p.feature AS feature_a, q.feature AS feature_b,
+           CASE WHEN stddev_pop(p.x) = 0 OR stddev_pop(q.x) = 0 THEN NULL ELSE corr(p.x, q.x) END AS corr
+    FROM cells p JOIN cells q ON p.sample_id = q.sample_id
+    GROUP BY p.feature, q.feature
+),
+names AS (
+    SELECT column_name AS feature, ordinal_position AS pos FROM information_schema.columns
+    WHERE table_name = '{table}' AND column_name NOT IN ('sample_id', 'critical_temp', 'material')
+),
+pairs AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, a.pos AS pos_a, b.pos AS pos_b
+    FROM names a JOIN names b ON a.feature LIKE '{pattern}' AND b.feature LIKE '{pattern}'
+)
+"""
+
+_MATRIX = """
+SELECT pairs.feature_a, pairs.feature_b, computed.corr
+FROM pairs LEFT JOIN computed USING (feature_a, feature_b)
+"""
+
+_COMPOSITION_CELLS = """
+WITH a AS (
+    SELECT DISTINCT * EXCLUDE (material) FROM compositions
+    WHERE isfinite(COLUMNS(* EXCLUDE (sample_id, material)))
+),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x)
+"""
+
+CORRELATION_ATOMIC_MASS_SQL = (
+    _DESCRIPTOR_CELLS + _PAIR_CORRELATION.format(table="descriptors", pattern="%_atomic_mass") + _MATRIX
+)
+
+CORRELATION_ELECTRON_AFFINITY_SQL = (
+    _DESCRIPTOR_CELLS + _PAIR_CORRELATION.format(table="descriptors", pattern="%_ElectronAffinity") + _MATRIX
+)
+
+CORRELATION_MATRIX_DESCRIPTORS_SQL = _DESCRIPTOR_CELLS + _PAIR_CORRELATION.format(table="descriptors", pattern="%") + _MATRIX
+
+CORRELATION_MATRIX_COMPOSITIONS_SQL = (
+    _COMPOSITION_CELLS + _PAIR_CORRELATION.format(table="compositions", pattern="%") + _MATRIX
+)
+
+_TARGET_CORRELATION = """
+, c AS (
+    SELECT feature,
+           CASE WHEN stddev_pop(x) = 0 OR stddev_pop(critical_temp) = 0 THEN NULL ELSE corr(x, critical_temp) END AS corr
+    FROM cells GROUP BY feature
+),
+names AS (
+    SELECT column_name AS feature, ordinal_position AS pos FROM information_schema.columns
+    WHERE table_name = '{table}' AND column_name NOT IN ('sample_id', 'critical_temp', 'material')
+)
+SELECT CAST(names.pos - 2 AS INTEGER) AS position, names.feature, c.corr,
+       CAST(row_number() OVER (ORDER BY abs(c.corr) DESC NULLS LAST, names.pos) AS INTEGER) AS rank
+FROM names LEFT JOIN c USING (feature)
+"""
+
+TARGET_CORRELATION_DESCRIPTORS_SQL = _DESCRIPTOR_CELLS + _TARGET_CORRELATION.format(table="descriptors")
+
+TARGET_CORRELATION_COMPOSITIONS_SQL = _COMPOSITION_CELLS + _TARGET_CORRELATION.format(table="compositions")
+
+CORRELATED_PAIRS_DESCRIPTORS_SQL = (
+    _DESCRIPTOR_CELLS
+    + _PAIR_CORRELATION.format(table="descriptors", pattern="%")
+    + """
+SELECT pairs.feature_a, pairs.feature_b, computed.corr
+FROM pairs JOIN computed USING (feature_a, feature_b)
+WHERE pairs.pos_a < pairs.pos_b AND abs(computed.corr) >= 0.9
+"""
+)
+
+_TARGET_ROWS = """
+WITH r AS (
+    SELECT DISTINCT sample_id, number_of_elements, critical_temp
+    FROM descriptors WHERE isfinite(critical_temp)
+),
+q AS (
+    SELECT number_of_elements, count(*) AS n,
+           quantile_cont(critical_temp, 0.25) AS q1,
+           quantile_cont(critical_temp, 0.5) AS median,
+           quantile_cont(critical_temp, 0.75) AS q3
+    FROM r GROUP BY number_of_elements
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+"""
+
+BOX_STATS_BY_ELEMENT_COUNT_SQL = _TARGET_ROWS + """
+SELECT f.number_of_elements, f.n, f.q1, f.median, f.q3,
+       least(f.q1, min(r.critical_temp) FILTER (WHERE r.critical_temp >= f.lo)) AS whisker_low,
+       greatest(f.q3, max(r.critical_temp) FILTER (WHERE r.critical_temp <= f.hi)) AS whisker_high,
+       count(*) FILTER (WHERE r.critical_temp < f.lo OR r.critical_temp > f.hi) AS n_outliers
+FROM f JOIN r USING (number_of_elements)
+GROUP BY f.number_of_elements, f.n, f.q1, f.median, f.q3
+"""
+
+BOX_OUTLIERS_BY_ELEMENT_COUNT_SQL = _TARGET_ROWS + """
+SELECT r.sample_id, r.number_of_elements, r.critical_temp,
+       CASE WHEN r.critical_temp < f.lo THEN 'low' ELSE 'high' END AS side
+FROM r JOIN f USING (number_of_elements)
+WHERE r.critical_temp < f.lo OR r.critical_temp > f.hi
+"""
+
+RANGE_NORMALIZE_TARGET_SQL = """
+SELECT DISTINCT sample_id,
+       CASE WHEN critical_temp IS NULL OR isnan(critical_temp) THEN NULL
+            ELSE least(greatest(critical_temp / 100.0, 0.0), 1.0) END AS scaled
+FROM descriptors
+"""
+
+FEATURE_TARGET_DENSITY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))),
+cells AS (
+    UNPIVOT (SELECT sample_id, critical_temp, COLUMNS('^wtd_gmean_') FROM a)
+    ON COLUMNS('^wtd_gmean_') INTO NAME feature VALUE x
+),
+b AS (
+    SELECT feature, x, critical_temp,
+           min(x) OVER (PARTITION BY feature) AS xlo, max(x) OVER (PARTITION BY feature) AS xhi,
+           min(critical_temp) OVER () AS ylo, max(critical_temp) OVER () AS yhi
+    FROM cells
+)
+SELECT feature,
+       CAST(CASE WHEN xhi = xlo THEN 1 ELSE least(1 + floor(20 * (x - xlo) / (xhi - xlo)), 20) END AS INTEGER) AS x_bin,
+       CAST(CASE WHEN yhi = ylo THEN 1 ELSE least(1 + floor(20 * (critical_temp - ylo) / (yhi - ylo)), 20) END AS INTEGER) AS y_bin,
+       count(*) AS n
+FROM b GROUP BY ALL
+"""

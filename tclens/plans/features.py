@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tclens.functions.columns import sql_double, sql_name, sql_string
-from tclens.operators.moments import column_ranges
+from tclens.operators.moments import column_ranges, value_or_none
 from tclens.plans.study import Study
 
 
@@ -83,7 +83,8 @@ def feature_moments(study: Study) -> DataFrame:
     m = study.predictor_moments
     std = m.std(ddof=1)
     data = [
-        (i, f, float(m.mean[i]), float(std[i]) if m.n >= 2 else None) for i, f in enumerate(study.predictors)
+        (i, f, value_or_none(m.mean[i]), value_or_none(std[i]) if m.n >= 2 else None)
+        for i, f in enumerate(study.predictors)
     ]
     return study.spark.createDataFrame(data, "position int, feature string, mean double, std double")
 
@@ -113,3 +114,80 @@ def minmax_scaled(study: Study) -> DataFrame:
 def minmax_scale_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each descriptor predictor mapped onto 0 to 1 by its range over the analysis rows."""
     return minmax_scaled(Study.descriptors(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+# Analysis rows: unique samples whose predictors and target are all finite.
+
+SPLIT_TARGET_DESCRIPTORS_SQL = """
+SELECT DISTINCT sample_id, critical_temp
+FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))
+"""
+
+ASSEMBLE_FEATURES_COMPOSITIONS_SQL = """
+WITH a AS (
+    SELECT DISTINCT * EXCLUDE (material) FROM compositions
+    WHERE isfinite(COLUMNS(* EXCLUDE (sample_id, material)))
+),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME element VALUE amount)
+SELECT cells.sample_id, CAST(c.ordinal_position - 2 AS INTEGER) AS position, cells.element, cells.amount
+FROM cells JOIN information_schema.columns c
+  ON c.table_name = 'compositions' AND c.column_name = cells.element
+WHERE cells.amount <> 0
+"""
+
+STANDARDIZE_DESCRIPTORS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x),
+stats AS (SELECT feature, avg(x) AS m, stddev_samp(x) AS s FROM cells GROUP BY feature)
+SELECT cells.sample_id, CAST(c.ordinal_position - 2 AS INTEGER) AS position, cells.feature,
+       CASE WHEN stats.s = 0 THEN 0.0 ELSE (cells.x - stats.m) / stats.s END AS z
+FROM cells JOIN stats USING (feature)
+JOIN information_schema.columns c ON c.table_name = 'descriptors' AND c.column_name = cells.feature
+"""
+
+STANDARDIZE_COMPOSITIONS_SQL = """
+WITH a AS (
+    SELECT DISTINCT * EXCLUDE (material) FROM compositions
+    WHERE isfinite(COLUMNS(* EXCLUDE (sample_id, material)))
+),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x),
+stats AS (SELECT feature, avg(x) AS m, stddev_samp(x) AS s FROM cells GROUP BY feature)
+SELECT cells.sample_id, CAST(c.ordinal_position - 2 AS INTEGER) AS position, cells.feature,
+       CASE WHEN stats.s = 0 THEN 0.0 ELSE (cells.x - stats.m) / stats.s END AS z
+FROM cells JOIN stats USING (feature)
+JOIN information_schema.columns c ON c.table_name = 'compositions' AND c.column_name = cells.feature
+"""
+
+FEATURE_MOMENTS_DESCRIPTORS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x)
+SELECT CAST(c.ordinal_position - 2 AS INTEGER) AS position, c.column_name AS feature,
+       avg(x) AS mean, stddev_samp(x) AS std
+FROM information_schema.columns c LEFT JOIN cells ON c.column_name = cells.feature
+WHERE c.table_name = 'descriptors' AND c.column_name NOT IN ('sample_id', 'critical_temp')
+GROUP BY c.ordinal_position, c.column_name
+"""
+
+FEATURE_MOMENTS_COMPOSITIONS_SQL = """
+WITH a AS (
+    SELECT DISTINCT * EXCLUDE (material) FROM compositions
+    WHERE isfinite(COLUMNS(* EXCLUDE (sample_id, material)))
+),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x)
+SELECT CAST(c.ordinal_position - 2 AS INTEGER) AS position, c.column_name AS feature,
+       avg(x) AS mean, stddev_samp(x) AS std
+FROM information_schema.columns c LEFT JOIN cells ON c.column_name = cells.feature
+WHERE c.table_name = 'compositions' AND c.column_name NOT IN ('sample_id', 'critical_temp', 'material')
+GROUP BY c.ordinal_position, c.column_name
+"""
+
+MINMAX_SCALE_DESCRIPTORS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))),
+cells AS (UNPIVOT a ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME feature VALUE x),
+stats AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM cells GROUP BY feature)
+SELECT cells.sample_id, CAST(c.ordinal_position - 2 AS INTEGER) AS position, cells.feature,
+       CASE WHEN stats.hi = stats.lo THEN 0.5 ELSE (cells.x - stats.lo) / (stats.hi - stats.lo) END AS scaled
+FROM cells JOIN stats USING (feature)
+JOIN information_schema.columns c ON c.table_name = 'descriptors' AND c.column_name = cells.feature
+"""

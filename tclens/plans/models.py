@@ -22,13 +22,14 @@ from tclens.operators.regression import (
     grid_search,
     heldout_r2,
 )
-from tclens.plans.study import Study
+from tclens.plans.study import Study, empty_without_rows, require_rows
 
 # Values closer to zero than this are reported as exact zeros on a lasso path.
 PATH_ZERO = 1e-9
 
 
 def fit_study(study: Study, reg_param: float, elastic_net_param: float) -> LinearFit:
+    require_rows(study, 1)
     return fit_linear(study.moments, study.target, reg_param, elastic_net_param)
 
 
@@ -36,26 +37,31 @@ def _coefficients(study: Study, reg_param: float, elastic_net_param: float) -> D
     return coefficients_frame(study.spark, fit_study(study, reg_param, elastic_net_param))
 
 
+@empty_without_rows("position int, feature string, coefficient double, intercept double")
 def ridge_fit_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge (lambda 0.1) of critical temperature on all descriptors."""
     return _coefficients(Study.descriptors(spark, data_dir), 0.1, 0.0)
 
 
+@empty_without_rows("position int, feature string, coefficient double, intercept double")
 def lasso_fit_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso (lambda 1) on the descriptors; most coefficients become zero."""
     return _coefficients(Study.descriptors(spark, data_dir), 1.0, 1.0)
 
 
+@empty_without_rows("position int, feature string, coefficient double, intercept double")
 def elastic_net_fit_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net (lambda 0.1, alpha 0.5) on the descriptors."""
     return _coefficients(Study.descriptors(spark, data_dir), 0.1, 0.5)
 
 
+@empty_without_rows("position int, feature string, coefficient double, intercept double")
 def ridge_fit_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge (lambda 0.1) on element amounts."""
     return _coefficients(Study.compositions(spark, data_dir), 0.1, 0.0)
 
 
+@empty_without_rows("position int, feature string, coefficient double, intercept double")
 def lasso_fit_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso (lambda 1) on element amounts."""
     return _coefficients(Study.compositions(spark, data_dir), 1.0, 1.0)
@@ -66,6 +72,7 @@ def predictions(study: Study, fit: LinearFit) -> DataFrame:
     return study.rows.select(study.key, study.target, fit.prediction().alias("prediction"))
 
 
+@empty_without_rows("sample_id bigint, critical_temp double, prediction double")
 def predict_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted critical temperature of every sample from the ridge model at lambda 0.1."""
     study = Study.descriptors(spark, data_dir)
@@ -84,6 +91,7 @@ def r2_frame(scored: DataFrame, target: str, prediction: str = "prediction") ->
     )
 
 
+@empty_without_rows("n bigint, r2 double")
 def r2_score_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training R² of the ridge model at lambda 0.1 on the descriptors."""
     study = Study.descriptors(spark, data_dir)
@@ -116,6 +124,11 @@ def cv_score_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_scores(Study.descriptors(spark, data_dir), 0.1, 0.0)
 
 
+def grid_search_of(study: Study) -> GridResult:
+    require_rows(study, 1)
+    return grid_search(study.fold_moments, study.target)
+
+
 def grid_frame(spark: SparkSession, result: GridResult) -> DataFrame:
     data = [(o, lam, a, r2, o == result.best) for o, lam, a, r2 in result.settings]
     return spark.createDataFrame(
@@ -123,16 +136,18 @@ def grid_frame(spark: SparkSession, result: GridResult) -> DataFrame:
     )
 
 
+@empty_without_rows("grid_order int, reg_param double, elastic_net_param double, mean_r2 double, best boolean")
 def cv_grid_search_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated R² of every setting of the grid on the descriptors."""
     study = Study.descriptors(spark, data_dir)
-    return grid_frame(spark, grid_search(study.fold_moments, study.target))
+    return grid_frame(spark, grid_search_of(study))
 
 
+@empty_without_rows("grid_order int, reg_param double, elastic_net_param double, mean_r2 double, best boolean")
 def cv_grid_search_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated R² of every setting of the grid on element amounts."""
     study = Study.compositions(spark, data_dir)
-    return grid_frame(spark, grid_search(study.fold_moments, study.target))
+    return grid_frame(spark, grid_search_of(study))
 
 
 @dataclass(frozen=True)
@@ -144,6 +159,7 @@ class RegressionReport:
 
 def regression_report(study: Study, reg_params=REG_PARAMS, elastic_net_params=ELASTIC_NET_PARAMS) -> RegressionReport:
     """Tune by cross-validated R², refit the best setting on all rows, rank its coefficients."""
+    require_rows(study, 1)
     result = grid_search(study.fold_moments, study.target, reg_params, elastic_net_params)
     order, lam, alpha, mean_r2 = result.settings[result.best]
     model = fit_study(study, lam, alpha)
@@ -161,11 +177,13 @@ def regression_report(study: Study, reg_params=REG_PARAMS, elastic_net_params=EL
     return RegressionReport(grid_frame(study.spark, result), ranked, model)
 
 
+@empty_without_rows("rank int, position int, feature string, coefficient double, intercept double, reg_param double, elastic_net_param double, mean_r2 double")
 def regression_report_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned regression of critical temperature on the descriptors, coefficients ranked."""
     return regression_report(Study.descriptors(spark, data_dir)).coefficients
 
 
+@empty_without_rows("rank int, position int, feature string, coefficient double, intercept double, reg_param double, elastic_net_param double, mean_r2 double")
 def regression_report_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned regression on element amounts (the formula text is not a predictor)."""
     return regression_report(Study.compositions(spark, data_dir)).coefficients
@@ -173,6 +191,7 @@ def regression_report_compositions(spark: SparkSession, data_dir: str) -> DataFr
 
 def regularization_path(study: Study, reg_params=REG_PARAMS, elastic_net_param: float = 1.0) -> DataFrame:
     """Coefficients of every predictor at each lambda, from one homotopy path."""
+    require_rows(study, 1)
     fits = fit_path(study.moments, study.target, list(reg_params), elastic_net_param)
     data = [
         (float(fit.reg_param), i, f, 0.0 if abs(b) < PATH_ZERO else float(b))
@@ -182,6 +201,7 @@ def regularization_path(study: Study, reg_params=REG_PARAMS, elastic_net_param:
     return study.spark.createDataFrame(data, "reg_param double, position int, feature string, coefficient double")
 
 
+@empty_without_rows("reg_param double, position int, feature string, coefficient double")
 def regularization_path_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso coefficients of every descriptor predictor at each lambda of the grid."""
     return regularization_path(Study.descriptors(spark, data_dir))
@@ -200,6 +220,15 @@ def standardized_coefficients(study: Study, reg_param: float, elastic_net_param:
     return df.select(F.row_number().over(w).alias("rank"), *df.columns)
 
 
+@empty_without_rows("rank int, position int, feature string, coefficient double, std double, scaled double")
 def standardized_coefficients_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients at lambda 0.1 on a common scale, ranked."""
     return standardized_coefficients(Study.descriptors(spark, data_dir), 0.1, 0.0)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+KFOLD_ASSIGN_SQL = """
+SELECT DISTINCT sample_id, CAST(sample_id % 5 AS INTEGER) AS fold
+FROM descriptors WHERE isfinite(COLUMNS(* EXCLUDE (sample_id)))
+"""

@@ -148,3 +148,104 @@ def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
             f"'share', n{i} / total, 'mean_temp', t{i}, 'mean_amount', a{i})"
         )
     return rows.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+REPEATED_SAMPLES_SQL = """
+SELECT 'compositions' AS table_name, sample_id, count(*) AS n_rows
+FROM compositions GROUP BY sample_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'descriptors' AS table_name, sample_id, count(*) AS n_rows
+FROM descriptors GROUP BY sample_id HAVING count(*) >= 2
+"""
+
+_COLUMN_PROFILE = """
+, names AS (
+    SELECT column_name, ordinal_position FROM information_schema.columns
+    WHERE table_name = '{table}' AND column_name <> 'material'
+),
+nulls AS (SELECT count_if(COLUMNS(*) IS NULL) FROM t),
+nans AS (SELECT count_if(isnan(COLUMNS(*))) FROM t),
+infs AS (SELECT count_if(isinf(COLUMNS(*))) FROM t),
+los AS (SELECT min(CASE WHEN isfinite(COLUMNS(*)) THEN COLUMNS(*) END) FROM t),
+his AS (SELECT max(CASE WHEN isfinite(COLUMNS(*)) THEN COLUMNS(*) END) FROM t),
+n_null AS (UNPIVOT nulls ON COLUMNS(*) INTO NAME column_name VALUE v),
+n_nan AS (UNPIVOT nans ON COLUMNS(*) INTO NAME column_name VALUE v),
+n_inf AS (UNPIVOT infs ON COLUMNS(*) INTO NAME column_name VALUE v),
+lo AS (UNPIVOT los ON COLUMNS(*) INTO NAME column_name VALUE v),
+hi AS (UNPIVOT his ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT CAST(names.ordinal_position - 1 AS INTEGER) AS position, names.column_name,
+       (SELECT count(*) FROM t) AS n_rows,
+       n_null.v AS n_null, n_nan.v AS n_nan, n_inf.v AS n_infinite,
+       lo.v AS min_value, hi.v AS max_value
+FROM names
+JOIN n_null USING (column_name)
+JOIN n_nan USING (column_name)
+JOIN n_inf USING (column_name)
+LEFT JOIN lo USING (column_name)
+LEFT JOIN hi USING (column_name)
+"""
+
+COLUMN_QUALITY_DESCRIPTORS_SQL = """
+WITH t AS (
+    SELECT * REPLACE (CAST(sample_id AS DOUBLE) AS sample_id, CAST(number_of_elements AS DOUBLE) AS number_of_elements)
+    FROM descriptors
+)""" + _COLUMN_PROFILE.format(table="descriptors")
+
+COLUMN_QUALITY_COMPOSITIONS_SQL = """
+WITH t AS (SELECT * EXCLUDE (material) REPLACE (CAST(sample_id AS DOUBLE) AS sample_id) FROM compositions)
+""" + _COLUMN_PROFILE.format(table="compositions")
+
+COMPOSITION_DESCRIPTOR_CONSISTENCY_SQL = """
+WITH c AS (
+    SELECT sample_id, any_value(critical_temp) AS c_temp, any_value(nonzero) AS nonzero_elements
+    FROM (SELECT sample_id, critical_temp,
+                 CAST(list_count(list_filter(list_value(*COLUMNS(* EXCLUDE (sample_id, critical_temp, material))),
+                                             lambda x: x <> 0)) AS INTEGER) AS nonzero
+          FROM compositions)
+    GROUP BY sample_id
+),
+d AS (
+    SELECT sample_id, any_value(number_of_elements) AS number_of_elements, any_value(critical_temp) AS d_temp
+    FROM descriptors GROUP BY sample_id
+)
+SELECT coalesce(c.sample_id, d.sample_id) AS sample_id,
+       c.sample_id IS NOT NULL AS in_compositions,
+       d.sample_id IS NOT NULL AS in_descriptors,
+       c.nonzero_elements,
+       CAST(d.number_of_elements AS INTEGER) AS number_of_elements,
+       c.nonzero_elements = d.number_of_elements AS count_match,
+       d.d_temp - c.c_temp AS temp_difference
+FROM c FULL OUTER JOIN d ON c.sample_id = d.sample_id
+"""
+
+MATERIAL_REPLICATES_SQL = """
+WITH u AS (SELECT DISTINCT sample_id, material, critical_temp FROM compositions),
+m AS (
+    SELECT regexp_replace(material, '^[ \\t]+|[ \\t]+$', '', 'g') AS material,
+           CASE WHEN isfinite(critical_temp) THEN critical_temp END AS t
+    FROM u
+)
+SELECT material, count(*) AS n_samples, count(t) AS n_temps, avg(t) AS mean_temp,
+       stddev_samp(t) AS std_temp, min(t) AS min_temp, max(t) AS max_temp
+FROM m WHERE material IS NOT NULL AND material <> ''
+GROUP BY material
+"""
+
+ELEMENT_PREVALENCE_SQL = """
+WITH u AS (SELECT DISTINCT * EXCLUDE (material) FROM compositions),
+total AS (SELECT count(*) AS n FROM u),
+cells AS (
+    UNPIVOT u ON COLUMNS(* EXCLUDE (sample_id, critical_temp)) INTO NAME element VALUE amount
+)
+SELECT CAST(c.ordinal_position - 2 AS INTEGER) AS position, c.column_name AS element,
+       count(cells.amount) FILTER (WHERE cells.amount > 0) AS n_samples,
+       count(cells.amount) FILTER (WHERE cells.amount > 0) / (SELECT n FROM total) AS share,
+       avg(cells.critical_temp) FILTER (WHERE cells.amount > 0 AND isfinite(cells.critical_temp)) AS mean_temp,
+       avg(cells.amount) FILTER (WHERE cells.amount > 0) AS mean_amount
+FROM information_schema.columns c
+LEFT JOIN cells ON cells.element = c.column_name
+WHERE c.table_name = 'compositions' AND c.column_name NOT IN ('sample_id', 'critical_temp', 'material')
+GROUP BY c.ordinal_position, c.column_name
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,3 +71,28 @@ class Study:
     @cached_property
     def predictor_moments(self) -> Moments:
         return self.moments.select(self.spec.predictors)
+
+
+class NoAnalysisRows(ValueError):
+    """Raised when a model needs more analysis rows than the table has."""
+
+
+def require_rows(study: Study, minimum: int) -> None:
+    if study.moments.n < minimum:
+        raise NoAnalysisRows(f"{study.spec.name}: {int(study.moments.n)} analysis rows, {minimum} needed")
+
+
+def empty_without_rows(schema: str):
+    """Decorate a query of (spark, data_dir): no analysis rows gives an empty result of ``schema``."""
+
+    def wrap(fn):
+        @functools.wraps(fn)
+        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return fn(spark, data_dir)
+            except NoAnalysisRows:
+                return spark.createDataFrame([], schema)
+
+        return run
+
+    return wrap

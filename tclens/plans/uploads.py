@@ -180,3 +180,18 @@ def sample_versions(parsed: DataFrame) -> DataFrame:
 def upload_sample_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uploaded sample: how many versions arrived, when, and their temperature spread."""
     return sample_versions(parse_lines(upload_lines(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+LATE_UPLOADS_BY_LAB_SQL = """
+WITH d AS (
+    SELECT file_name, received_at, max(sent_at) AS sent_at
+    FROM upload_lines GROUP BY file_name, received_at
+)
+SELECT split_part(file_name, '/', 1) AS lab,
+       count(*) AS n_files,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) > 86400000000) AS n_late,
+       max((epoch_us(received_at) - epoch_us(sent_at)) / 3600000000.0) AS max_lag_hours
+FROM d GROUP BY 1
+"""
