@@ -113,4 +113,4 @@ def range_normalize(c: Column, lo: float = 0.0, hi: float = 100.0) -> Column:
 
 def trim_blank(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs (not other characters)."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")

@@ -13,6 +13,7 @@ from tclens.sources.uploads import (
     DELIVERY,
     KEY_COLUMNS,
     is_decimal,
+    is_integer,
     is_missing,
     parse_lines,
     read_upload_lines,
@@ -112,7 +113,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     missing = is_missing(v)
     counts = cells.groupBy("file_name", "position").agg(
         F.count(F.when(missing, 1)).alias("n_missing"),
-        F.count(F.when(~missing & ~(v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()), 1)).alias("not_integer"),
+        F.count(F.when(~missing & ~is_integer(v), 1)).alias("not_integer"),
         F.count(F.when(~missing & ~is_decimal(v), 1)).alias("not_decimal"),
     )
     names = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))

@@ -30,11 +30,14 @@ COUNT_FIELD = "number_of_elements"
 TEXT_FIELD = "material"
 TARGET_FIELD = "critical_temp"
 
-# A field: any run of characters other than commas and quotes, quoted
-# sections, or an unclosed quote running to the end of the line.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*"|"[^"]*$)*)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A field starts at the line start or right after a comma (a zero-width
+# look-behind, so an empty field never swallows the next separator) and runs
+# over characters other than commas and quotes, quoted sections, or an
+# unclosed quote up to the end of the line.
+FIELD_PATTERN = r'(?<=^|,)((?:[^,"]|"[^"]*"|"[^"]*\z)*)'
+# Anchored with \z: Java's $ would also match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Values a CSV reader treats as missing.
 MISSING_MARKERS = ["", "NaN", "nan", "NA", "N/A", "n/a", "null", "NULL"]
 
@@ -53,7 +56,8 @@ def file_kind(file_name: Column) -> Column:
 
 
 def trim_line(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+$", "")
+    """Remove leading and trailing spaces, tabs and carriage returns."""
+    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+\z", "")
 
 
 def clean_field(f: Column) -> Column:
