@@ -5,7 +5,7 @@ one task (which fails when one group holds a third of the table), the values
 are range-partitioned and sorted across the cluster, so a hot group spans
 many partitions. Each partition's rows per group are counted, a running sum
 over that small table gives every partition its first rank, and the rows at
-the needed ranks are picked out with a join.
+the needed ranks are located by (partition, row id) and picked out.
 
 Approximate quantiles use KLL sketches: partial sketches per (group, salt)
 merge into one per group, so no task holds more than a sketch.
@@ -28,69 +28,88 @@ def _label(p: float) -> str:
     return f"q_{p:g}".replace(".", "_")
 
 
-def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, value, rank, n): the 0-based rank of each value within its group, in ascending order.
+def sorted_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(g, v, pid, mid): values range-partitioned and sorted by (group, value), checkpointed.
 
-    The sorted pairs are checkpointed to the shared folder first, so the
-    partition boundaries and row ids that the ranks build on are fixed even
-    if an executor is lost and work is redone.
+    Writing the sorted pairs to the shared folder fixes the partition
+    boundaries and row ids that ranks build on, even if an executor is lost
+    and work is redone, and lets later passes reread them without a new sort.
     """
     shared_dir(df.sparkSession)
-    ordered = (
+    return (
         df.select(F.col(group).alias("g"), F.col(value).alias("v"))
         .orderBy("g", "v")
         .select("g", "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint(eager=True)
     )
+
+
+def partition_offsets(ordered: DataFrame) -> DataFrame:
+    """(g, pid, first_mid, start, cnt, n): where each sorted partition's rows of a group begin in rank order.
+
+    One row per (group, partition): small however large a group is.
+    """
     per_part = ordered.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("first_mid"))
     running = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_part.select(
+    return per_part.select(
         "g",
         "pid",
         "first_mid",
+        "cnt",
         (F.sum("cnt").over(running) - F.col("cnt")).alias("start"),
         F.sum("cnt").over(Window.partitionBy("g")).alias("n"),
     )
-    return ordered.join(offsets, ["g", "pid"]).select(
-        F.col("g").alias(group),
-        F.col("v").alias(value),
-        (F.col("start") + F.col("mid") - F.col("first_mid")).alias("rank"),
-        "n",
-    )
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
-    """Per group: n and linearly interpolated quantiles (position p (n - 1)), one column per p."""
-    ranked = ranked_values(df, group, value)
-    counts = ranked.select(group, "n").distinct()
-    needed = counts.select(
-        group,
-        "n",
+def quantiles_of_sorted(ordered: DataFrame, probs: list[float]) -> DataFrame:
+    """(g, n, q_...) from checkpointed sorted pairs: linear interpolation at position p (n - 1).
+
+    The needed order statistics are located through the small offsets table
+    (partition and row id), so only those rows are picked from the data.
+    """
+    offsets = partition_offsets(ordered)
+    counts = offsets.select("g", "n").distinct()
+    positions = counts.select(
+        "g",
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(i).alias("qi"),
-                        F.floor(F.lit(p) * (F.col("n") - 1)).cast("long").alias("lo_rank"),
-                        (F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))).alias("frac"),
+                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
                     )
                     for i, p in enumerate(probs)
                 ]
             )
         ).alias("q"),
-    ).select(group, "n", "q.*")
-    ends = needed.select(group, "qi", "frac", F.col("lo_rank").alias("rank"), F.lit(0).alias("side")).unionByName(
-        needed.select(group, "qi", "frac", F.least(F.col("lo_rank") + 1, F.col("n") - 1).alias("rank"), F.lit(1).alias("side"))
+        "n",
+    ).select("g", "n", "q.qi", "q.pos")
+    ends = positions.select(
+        "g", "qi", (F.col("pos") - F.floor("pos")).alias("frac"),
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("side"), F.floor("pos").cast("long").alias("rank")),
+                F.struct(F.lit(1).alias("side"), F.least(F.floor("pos").cast("long") + 1, F.col("n") - 1).alias("rank")),
+            )
+        ),
     )
-    picked = ranked.join(ends, [group, "rank"]).groupBy(group, "qi", "frac").agg(
-        F.max(F.when(F.col("side") == 0, F.col(value))).alias("a"),
-        F.max(F.when(F.col("side") == 1, F.col(value))).alias("b"),
+    located = ends.join(offsets, "g").filter((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("cnt")))
+    wanted = located.select("g", "qi", "frac", "side", "pid", (F.col("first_mid") + F.col("rank") - F.col("start")).alias("mid"))
+    picked = ordered.join(wanted, ["g", "pid", "mid"]).groupBy("g", "qi", "frac").agg(
+        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("a"),
+        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("b"),
     )
-    interpolated = picked.select(group, "qi", (F.col("a") + F.col("frac") * (F.col("b") - F.col("a"))).alias("q"))
-    wide = interpolated.groupBy(group).agg(
+    interpolated = picked.select("g", "qi", (F.col("a") + F.col("frac") * (F.col("b") - F.col("a"))).alias("q"))
+    wide = interpolated.groupBy("g").agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(_label(p)) for i, p in enumerate(probs)]
     )
-    return counts.join(wide, group)
+    return counts.join(wide, "g")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Per group: n and linearly interpolated quantiles (position p (n - 1)), one column per p."""
+    q = quantiles_of_sorted(sorted_values(df, group, value), probs)
+    return q.withColumnRenamed("g", group)
 
 
 def kll_accuracy(rank_error: float) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tclens.functions.columns import bin_index, col, range_normalize, sql_name, sql_string, trim_blank
 from tclens.operators.correlation import correlated_pairs_frame, correlation_frame, target_correlation_frame
 from tclens.operators.moments import column_ranges
-from tclens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column
+from tclens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column, quantiles_of_sorted, sorted_values
 from tclens.plans.study import Study
 from tclens.session import new_output_dir
 from tclens.sources import tables
@@ -81,10 +81,15 @@ def correlated_pairs_descriptors(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Box-plot statistics of ``value`` per ``group``: exact quartiles, whiskers and outlier counts."""
-    q = exact_quantiles(rows, group, value, QUARTILES)
+    """Box-plot statistics of ``value`` per ``group``: exact quartiles, whiskers and outlier counts.
+
+    The sorted values are written once; quartiles, whiskers and outlier
+    counts are all read from that copy.
+    """
+    ordered = sorted_values(rows, group, value)
+    q = quantiles_of_sorted(ordered, QUARTILES)
     fences = q.select(
-        group,
+        "g",
         "n",
         quantile_column(0.25).alias("q1"),
         quantile_column(0.5).alias("median"),
@@ -95,19 +100,19 @@ def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
             "hi": F.col("q3") + WHISKER * (F.col("q3") - F.col("q1")),
         }
     )
-    v = F.col(value)
+    v = F.col("v")
+    # One row per group: a small side that adaptive execution broadcasts.
     tails = (
-        rows.select(group, value)
-        .join(fences.select(group, "lo", "hi"), group)
-        .groupBy(group)
+        ordered.join(fences.select("g", "lo", "hi"), "g")
+        .groupBy("g")
         .agg(
             F.min(F.when(v >= F.col("lo"), v)).alias("inner_low"),
             F.max(F.when(v <= F.col("hi"), v)).alias("inner_high"),
             F.count(F.when((v < F.col("lo")) | (v > F.col("hi")), 1)).alias("n_outliers"),
         )
     )
-    return fences.join(tails, group).select(
-        F.col(group),
+    return fences.join(tails, "g").select(
+        F.col("g").alias(group),
         F.col("n").cast("long").alias("n"),
         "q1",
         "median",

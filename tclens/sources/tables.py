@@ -67,13 +67,14 @@ def compositions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TableSp
 
 
 def unique_samples(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key.
+    """Exact repeated rows kept once.
 
-    Rows that share a key are exact copies in these tables, so keeping one
-    per key equals a full-row distinct but shuffles on one column only, with
-    map-side partial aggregation.
+    Rows that share a key are exact copies in these tables, so a full-row
+    distinct leaves one row per key. It shuffles once with map-side partial
+    de-duplication, and plans as a plain grouping on the columns, which is
+    much cheaper than keeping the first of every non-key column per key.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
