@@ -88,10 +88,12 @@ def composition_descriptor_consistency(spark: SparkSession, data_dir: str) -> Da
             F.col(cspec.target).alias("c_temp"),
         ),
         cspec.key,
+        keyed=True,
     ).withColumn("in_c", F.lit(True))
     d = tables.unique_samples(
         desc.select(col(dspec.key), F.col("number_of_elements").cast("int").alias("number_of_elements"), F.col(dspec.target).alias("d_temp")),
         dspec.key,
+        keyed=True,
     ).withColumn("in_d", F.lit(True))
     joined = c.join(d, cspec.key, "full_outer")
     return joined.select(

@@ -11,7 +11,7 @@ from tclens.session import new_output_dir
 from tclens.sources import tables
 from tclens.sources.uploads import (
     DELIVERY,
-    KEY_COLUMNS,
+    file_kind,
     is_decimal,
     is_integer,
     is_missing,
@@ -63,7 +63,6 @@ def file_summary(parsed: DataFrame) -> DataFrame:
     return (
         parsed.groupBy(*DELIVERY)
         .agg(
-            F.first("kind").alias("kind"),
             F.max("sent_at").alias("sent_at"),
             F.count(F.when(data, 1)).alias("data_lines"),
             F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
@@ -72,7 +71,7 @@ def file_summary(parsed: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "received_at",
-            "kind",
+            file_kind(F.col("file_name")).alias("kind"),
             "sent_at",
             F.col("data_lines").cast("long"),
             F.col("valid_lines").cast("long"),
@@ -94,7 +93,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     exploded to (file, position, value) and counted per column, so the work
     spreads over the cluster however large one file is.
     """
-    once = lines.dropDuplicates(["file_name", "line_no"])
+    once = lines.select("file_name", "line_no", "line").distinct()
     headers = once.filter(F.col("line_no") == 1).select(
         "file_name", split_fields(F.col("line")).alias("header"), trim_line(F.col("line")).alias("header_text")
     )
@@ -155,7 +154,7 @@ def late_deliveries(lines: DataFrame, late_after_hours: float = LATE_AFTER_HOURS
 
 def late_uploads_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lab: files delivered and those that arrived more than a day after export."""
-    return late_deliveries(upload_lines(spark, data_dir).dropDuplicates(KEY_COLUMNS))
+    return late_deliveries(upload_lines(spark, data_dir))
 
 
 def sample_versions(parsed: DataFrame) -> DataFrame:

@@ -66,15 +66,18 @@ def compositions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TableSp
     return df, spec_from_schema(df, "compositions", ignored=("material",))
 
 
-def unique_samples(df: DataFrame, key: str = KEY) -> DataFrame:
+def unique_samples(df: DataFrame, key: str = KEY, keyed: bool = False) -> DataFrame:
     """Exact repeated rows kept once.
 
-    Rows that share a key are exact copies in these tables, so a full-row
-    distinct leaves one row per key. It shuffles once with map-side partial
-    de-duplication, and plans as a plain grouping on the columns, which is
-    much cheaper than keeping the first of every non-key column per key.
+    Rows that share a key are exact copies in these tables. By default a
+    full-row distinct removes them: one shuffle with map-side partial
+    de-duplication, planned as a plain grouping on the columns, much cheaper
+    for wide rows than keeping the first of every non-key column per key.
+    ``keyed`` de-duplicates on the key instead, which leaves the rows
+    hash-partitioned by the key, so a later join or grouping on it adds no
+    exchange; use it for narrow rows.
     """
-    return df.distinct()
+    return df.dropDuplicates([key]) if keyed else df.distinct()
 
 
 def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:

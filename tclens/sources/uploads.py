@@ -101,7 +101,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     far smaller than the lines, and adaptive execution broadcasts it or, for
     a very large delivery, splits the skewed side.
     """
-    rows = lines.dropDuplicates(KEY_COLUMNS).withColumn("kind", file_kind(F.col("file_name")))
+    # Rows equal in the key columns are exact copies; a full-row distinct
+    # removes them with a hash aggregate (keeping the first string of each
+    # copy set would force a sort-based aggregate).
+    rows = lines.select("file_name", "line_no", "sent_at", "received_at", "line").distinct()
+    rows = rows.withColumn("kind", file_kind(F.col("file_name")))
     headers = rows.filter(F.col("line_no") == 1).select(
         *DELIVERY,
         split_fields(F.col("line")).alias("header"),
