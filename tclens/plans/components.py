@@ -69,7 +69,7 @@ def pca_explained_variance_compositions(spark: SparkSession, data_dir: str) -> D
     return variance_frame(spark, pca_of(study))
 
 
-@empty_without_rows("total_ratio double")
+@empty_without_rows("total_ratio double", (None,))
 def pca_total_variance_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of descriptor variance kept by the first five components together."""
     fit = pca_of(Study.descriptors(spark, data_dir))

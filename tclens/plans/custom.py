@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.plans.study import Study
+from tclens.plans.study import Study, empty_without_rows, require_rows
 
 
 def _output_col(stage: Estimator | Transformer) -> str | None:
@@ -59,6 +59,7 @@ def vector_long_form(scored: DataFrame, key: str, output: str) -> DataFrame:
     )
 
 
+@empty_without_rows("sample_id bigint, position int, value double")
 def custom_stage_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's choice of stages on the descriptors: range scaling, then Spark ML's ridge solver.
 
@@ -66,6 +67,7 @@ def custom_stage_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     (lambda 0.1, alpha 0) fitted on predictors scaled onto [0, 1].
     """
     study = Study.descriptors(spark, data_dir)
+    require_rows(study, 2)
     scaler = MinMaxScaler(inputCol="features", outputCol="scaledFeatures")
     model = LinearRegression(
         featuresCol="scaledFeatures", labelCol=study.target, regParam=0.1, elasticNetParam=0.0, solver="normal"

@@ -91,7 +91,7 @@ def r2_frame(scored: DataFrame, target: str, prediction: str = "prediction") ->
     )
 
 
-@empty_without_rows("n bigint, r2 double")
+@empty_without_rows("n bigint, r2 double", (0, None))
 def r2_score_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training R² of the ridge model at lambda 0.1 on the descriptors."""
     study = Study.descriptors(spark, data_dir)

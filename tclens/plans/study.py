@@ -82,8 +82,9 @@ def require_rows(study: Study, minimum: int) -> None:
         raise NoAnalysisRows(f"{study.spec.name}: {int(study.moments.n)} analysis rows, {minimum} needed")
 
 
-def empty_without_rows(schema: str):
-    """Decorate a query of (spark, data_dir): no analysis rows gives an empty result of ``schema``."""
+def empty_without_rows(schema: str, row: tuple | None = None):
+    """Decorate a query of (spark, data_dir): without analysis rows the result is empty
+    (or the single ``row``, for one-row summaries) with ``schema``."""
 
     def wrap(fn):
         @functools.wraps(fn)
@@ -91,7 +92,7 @@ def empty_without_rows(schema: str):
             try:
                 return fn(spark, data_dir)
             except NoAnalysisRows:
-                return spark.createDataFrame([], schema)
+                return spark.createDataFrame([] if row is None else [row], schema)
 
         return run
 

@@ -163,6 +163,7 @@ def valid_records(parsed: DataFrame) -> DataFrame:
         "sent_at",
         "received_at",
         field_value(TARGET_FIELD, "double").alias("critical_temp"),
+        "line",
         "fields",
         "header",
     )

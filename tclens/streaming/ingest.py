@@ -107,7 +107,10 @@ def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema:
 HEADER_SCHEMA = "file_name string, received_at timestamp, line_no int, sent_at timestamp, line string"
 
 
-def _process(layout: StreamLayout):
+ALL_OUTPUTS = frozenset({"current", "quarantine", "counts"})
+
+
+def _process(layout: StreamLayout, outputs: frozenset[str]):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.select("file_name", "line_no", "sent_at", "received_at", "line")
@@ -124,17 +127,19 @@ def _process(layout: StreamLayout):
         parsed = parse_lines(headers.select(*lines.columns).unionByName(ready)).filter(F.col("line_no") > 1)
         parsed = parsed.join(ready.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").persist()
         try:
-            parsed.filter(F.col("status") == "bad").select(
-                "file_name", "line_no", "received_at", "kind", "reason", "line"
-            ).write.mode("overwrite").parquet(layout.batch("quarantine", batch_id))
-            counted = parsed.filter(F.col("status").isin("valid", "bad"))
-            counted.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "kind").agg(
-                F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
-                F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
-            ).write.mode("overwrite").parquet(layout.batch("counts", batch_id))
-            candidates = valid_records(parsed).join(
-                parsed.select(*KEY_COLUMNS, "line"), KEY_COLUMNS
-            ).select(*CURRENT_COLUMNS)
+            if "quarantine" in outputs:
+                parsed.filter(F.col("status") == "bad").select(
+                    "file_name", "line_no", "received_at", "kind", "reason", "line"
+                ).write.mode("overwrite").parquet(layout.batch("quarantine", batch_id))
+            if "counts" in outputs:
+                counted = parsed.filter(F.col("status").isin("valid", "bad"))
+                counted.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "kind").agg(
+                    F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
+                    F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
+                ).write.mode("overwrite").parquet(layout.batch("counts", batch_id))
+            if "current" not in outputs:
+                return
+            candidates = valid_records(parsed).select(*CURRENT_COLUMNS)
             previous = _latest_before(spark, layout, "current", batch_id)
             merged = candidates if previous is None else candidates.unionByName(previous.select(*CURRENT_COLUMNS))
             # A struct compares field by field, so its maximum is the newest version.
@@ -159,12 +164,14 @@ def start_upload_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_pattern: str | None = None,
+    outputs: frozenset[str] = ALL_OUTPUTS,
 ) -> StreamingQuery:
     """Start the ingest stream over parquet files of upload lines in the folder ``source``.
 
-    ``file_pattern`` limits the files read (a glob on file names). ``root``
-    holds the outputs and the checkpoint; restarting with the same ``root``
-    resumes after the last committed batch.
+    ``file_pattern`` limits the files read (a glob on file names).
+    ``outputs`` chooses the tables kept: any of ``current``, ``quarantine``
+    and ``counts``. ``root`` holds the outputs and the checkpoint;
+    restarting with the same ``root`` resumes after the last committed batch.
     """
     layout = StreamLayout(root.rstrip("/"))
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
@@ -177,7 +184,9 @@ def start_upload_stream(
         .withWatermark("received_at", DEDUP_DELAY)
         .dropDuplicatesWithinWatermark(KEY_COLUMNS)
     )
-    writer = stream.writeStream.foreachBatch(_process(layout)).option("checkpointLocation", layout.checkpoint)
+    writer = stream.writeStream.foreachBatch(_process(layout, frozenset(outputs))).option(
+        "checkpointLocation", layout.checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -209,10 +218,15 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_to_end(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+    outputs: frozenset[str] = ALL_OUTPUTS,
 ) -> None:
     """Process everything available in ``source`` and stop."""
-    query = start_upload_stream(spark, source, root, max_files_per_trigger, True, file_pattern)
+    query = start_upload_stream(spark, source, root, max_files_per_trigger, True, file_pattern, outputs)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -221,13 +235,13 @@ def run_to_end(
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines into the current-version table and return it."""
     root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet")
+    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet", outputs=frozenset({"current", "quarantine"}))
     return current_versions(spark, root).select("kind", "sample_id", "file_name", "line_no", "sent_at", "critical_temp")
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines and return valid and invalid counts per arrival hour and kind."""
     root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet")
+    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet", outputs=frozenset({"counts"}))
     return hourly_counts(spark, root)
 
