@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tclens.operators.moments import Moments
+from tclens.sources.local import local_frame
 
 
 def _value(x: float) -> float | None:
@@ -21,7 +22,7 @@ def correlation_frame(spark: SparkSession, m: Moments, names: list[str] | tuple[
     c = sub.corr()
     cols = sub.columns
     data = [(a, b, _value(c[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return spark.createDataFrame(data, "feature_a string, feature_b string, corr double")
+    return local_frame(spark, data, "feature_a string, feature_b string, corr double")
 
 
 def target_correlation_frame(spark: SparkSession, m: Moments, target: str) -> DataFrame:
@@ -30,7 +31,7 @@ def target_correlation_frame(spark: SparkSession, m: Moments, target: str) -> Da
     yi = m.columns.index(target)
     feats = [(i, f) for i, f in enumerate(m.columns) if f != target]
     data = [(pos, f, _value(c[i, yi])) for pos, (i, f) in enumerate(feats)]
-    df = spark.createDataFrame(data, "position int, feature string, corr double")
+    df = local_frame(spark, data, "position int, feature string, corr double")
     w = Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("position"))
     return df.withColumn("rank", F.row_number().over(w))
 
@@ -45,4 +46,4 @@ def correlated_pairs_frame(spark: SparkSession, m: Moments, threshold: float = 0
         for i, j in zip(*iu)
         if not math.isnan(c[i, j]) and abs(c[i, j]) >= threshold
     ]
-    return spark.createDataFrame(data, "feature_a string, feature_b string, corr double")
+    return local_frame(spark, data, "feature_a string, feature_b string, corr double")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tclens.functions.columns import sql_balanced, sql_double, sql_name
 from tclens.operators.moments import Moments
+from tclens.sources.local import local_frame
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,12 @@ def loadings_frame(spark: SparkSession, fit: PcaFit) -> DataFrame:
         for c in range(fit.k)
         for i, f in enumerate(fit.features)
     ]
-    return spark.createDataFrame(data, "component int, position int, feature string, loading double")
+    return local_frame(spark, data, "component int, position int, feature string, loading double")
 
 
 def variance_frame(spark: SparkSession, fit: PcaFit) -> DataFrame:
     data = [(c, float(r)) for c, r in enumerate(fit.ratio)]
-    return spark.createDataFrame(data, "component int, ratio double")
+    return local_frame(spark, data, "component int, ratio double")
 
 
 def rank_loadings(loadings: DataFrame) -> DataFrame:

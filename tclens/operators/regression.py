@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tclens.functions.columns import sql_balanced, sql_double, sql_name
 from tclens.operators.moments import FoldMoments, Moments
+from tclens.sources.local import local_frame
 
 # Default grid: lambda varies slowest, alpha fastest.
 REG_PARAMS = (0.001, 0.01, 0.1, 0.5, 1.0)
@@ -288,4 +289,4 @@ def coefficients_frame(spark: SparkSession, fit: LinearFit, positions: dict[str,
         ((positions or {}).get(f, i), f, float(b), float(fit.intercept))
         for i, (f, b) in enumerate(zip(fit.features, fit.coefficients))
     ]
-    return spark.createDataFrame(rows, "position int, feature string, coefficient double, intercept double")
+    return local_frame(spark, rows, "position int, feature string, coefficient double, intercept double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tclens.functions.columns import bin_index
 from tclens.operators.pca import PcaFit, fit_pca, loadings_frame, rank_loadings, scores, variance_frame
 from tclens.plans.study import Study, empty_without_rows, require_rows
+from tclens.sources.local import local_frame
 
 K = 5
 
@@ -73,7 +74,7 @@ def pca_explained_variance_compositions(spark: SparkSession, data_dir: str) -> D
 def pca_total_variance_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of descriptor variance kept by the first five components together."""
     fit = pca_of(Study.descriptors(spark, data_dir))
-    return spark.createDataFrame([(fit.total_ratio,)], "total_ratio double")
+    return local_frame(spark, [(fit.total_ratio,)], "total_ratio double")
 
 
 def top_loadings(study: Study, n: int = 5, k: int = K) -> DataFrame:
@@ -132,7 +133,7 @@ def component_target_correlation(spark: SparkSession, data_dir: str) -> DataFram
         lam = fit.eigenvalues[i]
         value = float(fit.components[:, i] @ r / np.sqrt(lam)) if lam > 0 and study.moments.std()[yi] > 0 else None
         out.append((i, value))
-    return spark.createDataFrame(out, "component int, corr double")
+    return local_frame(spark, out, "component int, corr double")
 
 
 def _bounds(df: DataFrame, names: list[str]) -> dict[str, tuple[float, float]]:

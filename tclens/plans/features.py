@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tclens.functions.columns import sql_double, sql_name, sql_string
 from tclens.operators.moments import column_ranges, value_or_none
 from tclens.plans.study import Study
+from tclens.sources.local import local_frame
 
 
 def long_form(rows: DataFrame, key: str, values: list[tuple[int, str, str]], value_name: str) -> DataFrame:
@@ -86,7 +87,7 @@ def feature_moments(study: Study) -> DataFrame:
         (i, f, value_or_none(m.mean[i]), value_or_none(std[i]) if m.n >= 2 else None)
         for i, f in enumerate(study.predictors)
     ]
-    return study.spark.createDataFrame(data, "position int, feature string, mean double, std double")
+    return local_frame(study.spark, data, "position int, feature string, mean double, std double")
 
 
 def feature_moments_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:

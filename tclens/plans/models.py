@@ -23,6 +23,7 @@ from tclens.operators.regression import (
     heldout_r2,
 )
 from tclens.plans.study import Study, empty_without_rows, require_rows
+from tclens.sources.local import local_frame
 
 # Values closer to zero than this are reported as exact zeros on a lasso path.
 PATH_ZERO = 1e-9
@@ -116,7 +117,7 @@ def cv_scores(study: Study, reg_param: float, elastic_net_param: float) -> DataF
             fit = fit_linear(fm.without(f), study.target, reg_param, elastic_net_param)
             r2 = heldout_r2(fm, f, fit, study.target)
         out.append((f, n_train, n_test, None if r2 is None else float(r2)))
-    return study.spark.createDataFrame(out, "fold int, n_train bigint, n_test bigint, r2 double")
+    return local_frame(study.spark, out, "fold int, n_train bigint, n_test bigint, r2 double")
 
 
 def cv_score_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def grid_search_of(study: Study) -> GridResult:
 
 def grid_frame(spark: SparkSession, result: GridResult) -> DataFrame:
     data = [(o, lam, a, r2, o == result.best) for o, lam, a, r2 in result.settings]
-    return spark.createDataFrame(
+    return local_frame(spark, 
         data, "grid_order int, reg_param double, elastic_net_param double, mean_r2 double, best boolean"
     )
 
@@ -167,7 +168,7 @@ def regression_report(study: Study, reg_params=REG_PARAMS, elastic_net_params=EL
         (i, f, float(b), float(model.intercept), lam, alpha, mean_r2)
         for i, (f, b) in enumerate(zip(model.features, model.coefficients))
     ]
-    coeffs = study.spark.createDataFrame(
+    coeffs = local_frame(study.spark, 
         data,
         "position int, feature string, coefficient double, intercept double, "
         "reg_param double, elastic_net_param double, mean_r2 double",
@@ -198,7 +199,7 @@ def regularization_path(study: Study, reg_params=REG_PARAMS, elastic_net_param:
         for fit in fits
         for i, (f, b) in enumerate(zip(fit.features, fit.coefficients))
     ]
-    return study.spark.createDataFrame(data, "reg_param double, position int, feature string, coefficient double")
+    return local_frame(study.spark, data, "reg_param double, position int, feature string, coefficient double")
 
 
 @empty_without_rows("reg_param double, position int, feature string, coefficient double")
@@ -215,7 +216,7 @@ def standardized_coefficients(study: Study, reg_param: float, elastic_net_param:
         (i, f, float(b), float(s), float(b * s))
         for i, (f, b, s) in enumerate(zip(fit.features, fit.coefficients, std))
     ]
-    df = study.spark.createDataFrame(data, "position int, feature string, coefficient double, std double, scaled double")
+    df = local_frame(study.spark, data, "position int, feature string, coefficient double, std double, scaled double")
     w = Window.orderBy(F.abs("scaled").desc(), F.col("position"))
     return df.select(F.row_number().over(w).alias("rank"), *df.columns)
 

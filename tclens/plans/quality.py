@@ -29,31 +29,41 @@ def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quality(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: rows, nulls, NaN, infinities and the finite range, in one aggregate.
+    """Per column: rows, nulls, NaN, infinities and the finite range.
 
-    The aggregate produces one wide row; a generator turns it into one row
-    per column. Integer columns have no NaN or infinite values.
+    A generator turns each row into one (position, value) cell per column and
+    a grouped aggregate with five functions profiles every column at once:
+    partial aggregation keeps one small buffer per column and task, and the
+    plan stays compact however wide the table. Integer columns become
+    doubles here, so they have no NaN or infinite values.
     """
-    aggs = ["count(1) AS n_rows"]
-    entries = []
-    types = dict(df.dtypes)
-    for i, c in enumerate(columns):
-        x = sql_name(c)
-        floating = types[c] in ("double", "float")
-        finite = f"CASE WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE CAST({x} AS DOUBLE) END"
-        aggs += [
-            f"count_if({x} IS NULL) AS nl{i}",
-            (f"count_if(isnan({x}))" if floating else "0L") + f" AS nan{i}",
-            (f"count_if(abs({x}) = CAST('Infinity' AS DOUBLE))" if floating else "0L") + f" AS inf{i}",
-            f"min({finite}) AS lo{i}",
-            f"max({finite}) AS hi{i}",
-        ]
-        entries.append(
-            f"named_struct('position', {i}, 'column_name', {sql_string(c)}, 'n_rows', CAST(n_rows AS BIGINT), "
-            f"'n_null', CAST(nl{i} AS BIGINT), 'n_nan', CAST(nan{i} AS BIGINT), 'n_infinite', CAST(inf{i} AS BIGINT), "
-            f"'min_value', lo{i}, 'max_value', hi{i})"
+    entries = ", ".join(
+        f"named_struct('position', {i}, 'v', CAST({sql_name(c)} AS DOUBLE))" for i, c in enumerate(columns)
+    )
+    names = ", ".join(sql_string(c) for c in columns)
+    finite = "CASE WHEN isnan(v) OR abs(v) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE v END"
+    profile = (
+        df.selectExpr(f"inline(array({entries}))")
+        .groupBy("position")
+        .agg(
+            F.expr("count(1)").alias("n_rows"),
+            F.expr("count_if(v IS NULL)").alias("n_null"),
+            F.expr("count_if(isnan(v))").alias("n_nan"),
+            F.expr("count_if(abs(v) = CAST('Infinity' AS DOUBLE))").alias("n_infinite"),
+            F.expr(f"min({finite})").alias("min_value"),
+            F.expr(f"max({finite})").alias("max_value"),
         )
-    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+    )
+    return profile.selectExpr(
+        "CAST(position AS INT) AS position",
+        f"element_at(array({names}), position + 1) AS column_name",
+        "CAST(n_rows AS BIGINT) AS n_rows",
+        "CAST(n_null AS BIGINT) AS n_null",
+        "CAST(n_nan AS BIGINT) AS n_nan",
+        "CAST(n_infinite AS BIGINT) AS n_infinite",
+        "min_value",
+        "max_value",
+    )
 
 
 def column_quality_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,20 +146,27 @@ def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.unique_samples(df.selectExpr(*[sql_name(c) for c in (spec.key, *spec.numeric)]), spec.key)
     y = sql_name(spec.target)
     t = f"CASE WHEN isnan({y}) OR abs({y}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE {y} END"
-    aggs = ["count(1) AS total"]
-    entries = []
-    for i, e in enumerate(spec.predictors):
-        x = sql_name(e)
-        aggs += [
-            f"count_if({x} > 0) AS n{i}",
-            f"avg(CASE WHEN {x} > 0 THEN {t} END) AS t{i}",
-            f"avg(CASE WHEN {x} > 0 THEN {x} END) AS a{i}",
-        ]
-        entries.append(
-            f"named_struct('position', {i}, 'element', {sql_string(e)}, 'n_samples', CAST(n{i} AS BIGINT), "
-            f"'share', n{i} / total, 'mean_temp', t{i}, 'mean_amount', a{i})"
-        )
-    return rows.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+    entries = ", ".join(
+        f"named_struct('position', {i}, 'amount', CAST({sql_name(e)} AS DOUBLE))" for i, e in enumerate(spec.predictors)
+    )
+    names = ", ".join(sql_string(e) for e in spec.predictors)
+    # One cell per sample and element; every sample yields a cell for every
+    # element, so each group's row count is the number of samples.
+    cells = rows.selectExpr(f"{t} AS t", f"inline(array({entries}))")
+    profile = cells.groupBy("position").agg(
+        F.expr("count(1)").alias("total"),
+        F.expr("count_if(amount > 0)").alias("n"),
+        F.expr("avg(CASE WHEN amount > 0 THEN t END)").alias("mean_temp"),
+        F.expr("avg(CASE WHEN amount > 0 THEN amount END)").alias("mean_amount"),
+    )
+    return profile.selectExpr(
+        "CAST(position AS INT) AS position",
+        f"element_at(array({names}), position + 1) AS element",
+        "CAST(n AS BIGINT) AS n_samples",
+        "n / total AS share",
+        "mean_temp",
+        "mean_amount",
+    )
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tclens.operators.moments import FoldMoments, Moments, fold_moments
 from tclens.sources import tables
 from tclens.sources.tables import TableSpec
+from tclens.sources.local import local_frame
 
 FOLDS = 5
 
@@ -92,7 +93,7 @@ def empty_without_rows(schema: str, row: tuple | None = None):
             try:
                 return fn(spark, data_dir)
             except NoAnalysisRows:
-                return spark.createDataFrame([] if row is None else [row], schema)
+                return local_frame(spark, [] if row is None else [row], schema)
 
         return run
 

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tclens.session import new_output_dir
 from tclens.sources.uploads import DELIVERY, KEY_COLUMNS, parse_lines, valid_records
+from tclens.sources.local import local_frame
 
 UPLOAD_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string"
 # Copies of a row share its arrival time, so a short watermark delay bounds the de-duplication state.
@@ -91,7 +92,7 @@ def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema:
     base = jvm.org.apache.hadoop.fs.Path(path)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     keep = [
         layout.batch(name, int(s.getPath().getName().split("=", 1)[1]))
         for s in fs.listStatus(base)
@@ -100,7 +101,7 @@ def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema:
         and _exists(spark, layout.batch(name, int(s.getPath().getName().split("=", 1)[1])))
     ]
     if not keep:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(*keep)
 
 
@@ -196,7 +197,7 @@ def current_versions(spark: SparkSession, root: str) -> DataFrame:
     layout = StreamLayout(root.rstrip("/"))
     latest = _latest_before(spark, layout, "current", 2**62)
     if latest is None:
-        return spark.createDataFrame([], "kind string, sample_id bigint, file_name string, line_no int, sent_at timestamp, received_at timestamp, critical_temp double, line string")
+        return local_frame(spark, [], "kind string, sample_id bigint, file_name string, line_no int, sent_at timestamp, received_at timestamp, critical_temp double, line string")
     return latest
 
 
