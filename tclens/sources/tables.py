@@ -66,6 +66,27 @@ def compositions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TableSp
     return df, spec_from_schema(df, "compositions", ignored=("material",))
 
 
+def drop_columns(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """``df`` without the named columns; naming a column the table lacks is an error."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    return df.drop(*names)
+
+
+def select_columns(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """The named columns in the given order; naming a column the table lacks is an error."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    return df.select(*[col(n) for n in names])
+
+
+def preview(df: DataFrame, key: str = KEY, n: int = 20) -> DataFrame:
+    """The first ``n`` rows by key: a top-k that reads each partition's best rows only."""
+    return df.orderBy(col(key)).limit(n)
+
+
 def unique_samples(df: DataFrame, key: str = KEY, keyed: bool = False) -> DataFrame:
     """Exact repeated rows kept once.
 
