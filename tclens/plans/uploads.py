@@ -18,6 +18,7 @@ from tclens.sources.uploads import (
     parse_lines,
     read_upload_lines,
     split_fields,
+    field_value,
     trim_line,
     valid_records,
 )
@@ -182,6 +183,38 @@ def upload_sample_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_versions(parse_lines(upload_lines(spark, data_dir)))
 
 
+VERSION_ORDER = ["sent_at", "received_at", "file_name", "line_no"]
+
+
+def current_rows(parsed: DataFrame, kind: str, table: DataFrame) -> DataFrame:
+    """The current version of every uploaded sample of one kind, typed as a row of ``table``.
+
+    The current version has the latest sent_at (then received_at, file name
+    and line). Fields map to the table's columns by header name; a column
+    the upload lacks is null. Picking the maximum of a struct is a grouped
+    aggregate with partial results per task, so a sample sent many times
+    costs no sort.
+    """
+    valid = valid_records(parsed).filter(F.col("kind") == kind)
+    newest = valid.groupBy("sample_id").agg(
+        F.max(F.struct(*VERSION_ORDER, "fields", "header")).alias("v")
+    )
+    picked = newest.select("sample_id", "v.*")
+    typed = []
+    for name, dtype in table.dtypes:
+        if name == "sample_id":
+            typed.append(F.col("sample_id"))
+        else:
+            typed.append(field_value(name, dtype).alias(name))
+    return picked.select(*typed, "file_name", "sent_at")
+
+
+def upload_current_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every uploaded descriptor sample, as a typed descriptor row with its source file."""
+    table = tables.read_table(spark, data_dir, "descriptors")
+    return current_rows(parse_lines(upload_lines(spark, data_dir)), "descriptors", table)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 LATE_UPLOADS_BY_LAB_SQL = """

@@ -145,3 +145,14 @@ def test_late_uploads(spark, sf001):
     pdf = pdf.assign(lab=pdf["file_name"].str.split("/").str[0], late=lag > 24)
     want = {lab: (len(g), int(g["late"].sum())) for lab, g in pdf.groupby("lab")}
     assert got == want
+
+
+def test_current_descriptor_rows(spark, sf001):
+    rows = _table_rows(sf001)
+    classified = _reference(rows)
+    want = {k: v for k, v in ref.current_versions(classified).items() if k[0] == "descriptors"}
+    df = uploads.upload_current_descriptors(spark, sf001)
+    table_columns = spark.read.parquet(f"{sf001}/descriptors.parquet").columns
+    assert df.columns == table_columns + ["file_name", "sent_at"]
+    got = {("descriptors", r.sample_id): (r.file_name, r.critical_temp) for r in df.collect()}
+    assert got == {k: (v[0], v[3]) for k, v in want.items()}
