@@ -170,3 +170,16 @@ def test_constant_target_gives_null_r2(spark):
     assert result.settings[0][3] is None
     fit = fit_linear(fm.of(), "critical_temp", 0.1, 0.0)
     assert list(fit.coefficients) == [0.0, 0.0] and fit.intercept == pytest.approx(7.0)
+
+
+def test_moments_tree_over_many_partitions(spark, sf001):
+    study = Study.descriptors(spark, sf001)
+    flat = study.fold_moments
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        tree = Study.descriptors(spark, sf001).fold_moments
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tree.folds == flat.folds
+    assert np.allclose(tree.gram, flat.gram, rtol=1e-12, atol=1e-9)
+    assert (tree.mins == flat.mins).all() and (tree.maxs == flat.maxs).all()
