@@ -58,24 +58,6 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(INF))
 
 
-def balanced(op, exprs: Iterable[Column]) -> Column:
-    """Combine expressions pairwise into a balanced tree.
-
-    Catalyst rewrites expression trees recursively; a left-deep chain of a
-    hundred terms takes seconds to optimize, a balanced one milliseconds.
-    """
-    items = list(exprs)
-    if not items:
-        raise ValueError("no expressions to combine")
-    while len(items) > 1:
-        items = [op(items[i], items[i + 1]) if i + 1 < len(items) else items[i] for i in range(0, len(items), 2)]
-    return items[0]
-
-
-def balanced_sum(exprs: Iterable[Column]) -> Column:
-    return balanced(lambda a, b: a + b, exprs)
-
-
 def all_finite_sql(names: Iterable[str]) -> str:
     """SQL test that every named column holds a finite value.
 

@@ -8,7 +8,6 @@ one row per sample and predictor, so no vector leaves a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tclens.functions.columns import sql_double, sql_name, sql_string
 from tclens.operators.moments import column_ranges, value_or_none

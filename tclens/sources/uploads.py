@@ -167,9 +167,3 @@ def valid_records(parsed: DataFrame) -> DataFrame:
         "fields",
         "header",
     )
-
-
-def typed_rows(parsed: DataFrame, kind: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Valid lines of one kind as rows of a table schema, mapping fields by header name."""
-    valid = parsed.filter((F.col("status") == "valid") & (F.col("kind") == kind))
-    return valid.select(*[field_value(name, dtype).alias(name) for name, dtype in columns])
