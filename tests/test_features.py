@@ -64,3 +64,21 @@ def test_folds_are_disjoint_and_complete(spark, sf001):
     assert folds["sample_id"].is_unique
     assert set(folds["fold"]) <= set(range(5))
     assert len(folds) == len(_analysis(sf001))
+
+
+def test_exploration_run_writes_side_outputs(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="tclens-explore-")
+    study = Study.descriptors(spark, sf001)
+    box = exploration.explore(study, out).toPandas().set_index("number_of_elements")
+    rows = study.rows.select("number_of_elements", "critical_temp").toPandas()
+    for g, part in rows.groupby("number_of_elements"):
+        q1, med, q3 = np.percentile(part["critical_temp"], [25, 50, 75])
+        assert box.loc[g, "n"] == len(part)
+        assert (box.loc[g, "q1"], box.loc[g, "median"], box.loc[g, "q3"]) == pytest.approx((q1, med, q3))
+    mass = spark.read.parquet(f"{out}/correlation_atomic_mass")
+    assert mass.count() == 100
+    assert spark.read.parquet(f"{out}/correlation_electron_affinity").count() == 100
+    grids = spark.read.parquet(f"{out}/feature_target_density").toPandas()
+    assert grids.groupby("feature")["n"].sum().to_dict() == {f: len(rows) for f in exploration.DENSITY_FEATURES}
