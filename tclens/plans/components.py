@@ -147,10 +147,22 @@ def _binned(value: str, bounds: tuple[float, float], n_bins: int):
     return bin_index(F.col(value), F.lit(lo), F.lit(hi), n_bins)
 
 
-def score_density(study: Study, axes: list[tuple[int, int]] | list[tuple[int, int, int]], n_bins: int, k: int = K) -> DataFrame:
-    """Binned counts and mean target over score axes; each view a set of components."""
+def score_density(
+    study: Study,
+    axes: list[tuple[int, int]] | list[tuple[int, int, int]],
+    n_bins: int,
+    k: int = K,
+    color: str | None = None,
+) -> DataFrame:
+    """Binned counts and the mean of a colouring column over score axes; each view a set of components.
+
+    ``color`` is any column of the analysis rows (the target by default, whose
+    mean is named ``mean_temp``; another column's mean is ``mean_<column>``).
+    """
     fit = pca_of(study, k)
-    scored = scores(study.rows, fit, [study.target])
+    color = color or study.target
+    mean_name = "mean_temp" if color == study.target else f"mean_{color}"
+    scored = scores(study.rows, fit, [color])
     used = sorted({a for view in axes for a in view})
     bounds = _bounds(scored, [f"pc_{a}" for a in used])
     names = ["x_bin", "y_bin", "z_bin"]
@@ -161,9 +173,9 @@ def score_density(study: Study, axes: list[tuple[int, int]] | list[tuple[int, in
         )
         for view in axes
     ]
-    exploded = scored.select(F.col(study.target), F.inline(F.array(*views)))
+    exploded = scored.select(F.col(color).alias("_color"), F.inline(F.array(*views)))
     dims = names[: len(axes[0])]
-    return exploded.groupBy("view", *dims).agg(F.count(F.lit(1)).alias("n"), F.avg(study.target).alias("mean_temp"))
+    return exploded.groupBy("view", *dims).agg(F.count(F.lit(1)).alias("n"), F.avg("_color").alias(mean_name))
 
 
 @empty_without_rows("x_bin int, y_bin int, n bigint, mean_temp double")
@@ -184,6 +196,12 @@ def pca_density_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_density(Study.descriptors(spark, data_dir), [(0, 1, 2), (2, 3, 4)], 10)
 
 
+@empty_without_rows("view string, x_bin int, y_bin int, z_bin int, n bigint, mean_temp double")
+def pca_density_3d_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10 x 10 x 10 maps of composition samples on components (0, 1, 2) and (2, 3, 4)."""
+    return score_density(Study.compositions(spark, data_dir), [(0, 1, 2), (2, 3, 4)], 10)
+
+
 def component_profile(study: Study, n_bins: int = 50) -> DataFrame:
     """Target statistics along the first component, in equal-width bins."""
     fit = pca_of(study, 1)

@@ -98,3 +98,12 @@ def test_report_ranks_and_ratios(spark, sf001):
 def test_no_analysis_rows_gives_empty_results(spark, odd_dir):
     assert components.pca_loadings_descriptors(spark, odd_dir).count() == 0
     assert components.pca_density_3d(spark, odd_dir).count() == 0
+
+
+def test_maps_colour_by_any_column(spark, sf001):
+    study = Study.descriptors(spark, sf001)
+    by_count = components.score_density(study, [(0, 1)], 5, color="number_of_elements").toPandas()
+    assert by_count["mean_number_of_elements"].between(1, 9).all()
+    cube = components.pca_density_3d_compositions(spark, sf001).toPandas()
+    n = Study.compositions(spark, sf001).rows.count()
+    assert cube.groupby("view")["n"].sum().to_dict() == {"0,1,2": n, "2,3,4": n}
