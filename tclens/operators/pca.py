@@ -82,6 +82,11 @@ def scores(rows: DataFrame, fit: PcaFit, keep: list[str]) -> DataFrame:
     return rows.selectExpr(*[sql_name(c) for c in keep], *[f"{fit.score_sql(i)} AS pc_{i}" for i in range(fit.k)])
 
 
+def score_columns(fit: PcaFit) -> list[Column]:
+    """pc_0 .. pc_{k-1} as expressions over the predictor columns."""
+    return [fit.score(i).alias(f"pc_{i}") for i in range(fit.k)]
+
+
 def loadings_frame(spark: SparkSession, fit: PcaFit) -> DataFrame:
     """(component, position, feature, loading) for every component and predictor."""
     data = [

@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import bin_index
-from tclens.operators.pca import PcaFit, fit_pca, loadings_frame, rank_loadings, scores, variance_frame
+from tclens.functions.columns import bin_index, col
+from tclens.operators.pca import PcaFit, fit_pca, loadings_frame, rank_loadings, score_columns, variance_frame
 from tclens.plans.study import Study, empty_without_rows, require_rows
 from tclens.sources.local import local_frame
 
@@ -41,7 +41,7 @@ def pca_loadings_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_scores(study: Study, k: int = K) -> DataFrame:
-    return scores(study.rows, pca_of(study, k), [study.key])
+    return study.project(*score_columns(pca_of(study, k)))
 
 
 @empty_without_rows("sample_id bigint, pc_0 double, pc_1 double, pc_2 double, pc_3 double, pc_4 double")
@@ -162,7 +162,7 @@ def score_density(
     fit = pca_of(study, k)
     color = color or study.target
     mean_name = "mean_temp" if color == study.target else f"mean_{color}"
-    scored = scores(study.rows, fit, [color])
+    scored = study.project(col(color).alias("_c"), *score_columns(fit)).withColumnRenamed("_c", color)
     used = sorted({a for view in axes for a in view})
     bounds = _bounds(scored, [f"pc_{a}" for a in used])
     names = ["x_bin", "y_bin", "z_bin"]
@@ -205,7 +205,7 @@ def pca_density_3d_compositions(spark: SparkSession, data_dir: str) -> DataFrame
 def component_profile(study: Study, n_bins: int = 50) -> DataFrame:
     """Target statistics along the first component, in equal-width bins."""
     fit = pca_of(study, 1)
-    scored = scores(study.rows, fit, [study.target])
+    scored = study.project(col(study.target), *score_columns(fit))
     bounds = _bounds(scored, ["pc_0"])
     return scored.groupBy(_binned("pc_0", bounds["pc_0"], n_bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -26,7 +26,7 @@ def long_form(rows: DataFrame, key: str, values: list[tuple[int, str, str]], val
 
 def split_target(study: Study) -> tuple[DataFrame, DataFrame]:
     """(key, target) and the predictor table (key and predictors), over the same analysis rows."""
-    target = study.rows.select(study.key, study.target)
+    target = study.project(study.target)
     predictors = study.rows.drop(study.target)
     return target, predictors
 

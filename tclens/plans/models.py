@@ -70,7 +70,7 @@ def lasso_fit_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions(study: Study, fit: LinearFit) -> DataFrame:
     """(key, target, prediction) for every analysis row, computed on the executors."""
-    return study.rows.select(study.key, study.target, fit.prediction().alias("prediction"))
+    return study.project(F.col(study.target), fit.prediction().alias("prediction"))
 
 
 @empty_without_rows("sample_id bigint, critical_temp double, prediction double")
@@ -102,7 +102,7 @@ def r2_score_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation fold of every analysis sample of the descriptors."""
     study = Study.descriptors(spark, data_dir)
-    return study.rows.select(study.key, study.fold().alias("fold"))
+    return study.project(study.fold().alias("fold"))
 
 
 def cv_scores(study: Study, reg_param: float, elastic_net_param: float) -> DataFrame:

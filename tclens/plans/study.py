@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tclens.functions.columns import all_finite
 from tclens.operators.moments import FoldMoments, Moments, fold_moments
 from tclens.sources import tables
-from tclens.sources.tables import TableSpec
 from tclens.sources.local import local_frame
+from tclens.sources.tables import TableSpec
 
 FOLDS = 5
 
@@ -60,6 +61,15 @@ class Study:
     def rows(self) -> DataFrame:
         return tables.analysis_rows(self.table, self.spec)
 
+    def project(self, *columns: Column | str) -> DataFrame:
+        """The analysis rows reduced to the key and ``columns``, projected before de-duplication.
+
+        Copies are exact, so projecting first yields the same rows while the
+        de-duplication shuffle carries a few columns instead of the whole row.
+        """
+        valid = self.table.filter(all_finite(self.spec.numeric))
+        return valid.select(F.col(self.key), *columns).distinct()
+
     @cached_property
     def fold_moments(self) -> FoldMoments:
         """Per-fold moments of predictors and target: one distributed pass."""
