@@ -215,6 +215,26 @@ def upload_current_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(parse_lines(upload_lines(spark, data_dir)), "descriptors", table)
 
 
+def merge_current(table: DataFrame, current: DataFrame, key: str = "sample_id") -> DataFrame:
+    """The table with uploaded current versions applied: an upload replaces every table row of its
+    sample, samples only in the table stay, new samples are added. ``source`` says where a row came from.
+
+    The table side is de-duplicated and anti-joined with the uploaded keys;
+    adaptive execution broadcasts the upload side when it is small and
+    otherwise shuffles both sides on the key.
+    """
+    kept = table.distinct().join(current.select(key), key, "left_anti").withColumn("source", F.lit("table"))
+    fresh = current.select(*table.columns).withColumn("source", F.lit("upload"))
+    return kept.unionByName(fresh)
+
+
+def merged_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptor table with the current uploaded descriptor versions merged in by sample id."""
+    table = tables.read_table(spark, data_dir, "descriptors")
+    current = current_rows(parse_lines(upload_lines(spark, data_dir)), "descriptors", table)
+    return merge_current(table, current)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 LATE_UPLOADS_BY_LAB_SQL = """

@@ -156,3 +156,15 @@ def test_current_descriptor_rows(spark, sf001):
     assert df.columns == table_columns + ["file_name", "sent_at"]
     got = {("descriptors", r.sample_id): (r.file_name, r.critical_temp) for r in df.collect()}
     assert got == {k: (v[0], v[3]) for k, v in want.items()}
+
+
+def test_merged_descriptors(spark, sf001):
+    merged = uploads.merged_descriptors(spark, sf001).toPandas()
+    table = pd.read_parquet(f"{sf001}/descriptors.parquet")
+    current = uploads.upload_current_descriptors(spark, sf001).toPandas()
+    uploaded = set(current["sample_id"])
+    assert set(merged.loc[merged["source"] == "upload", "sample_id"]) == uploaded
+    kept = merged.loc[merged["source"] == "table", "sample_id"]
+    assert set(kept) == set(table["sample_id"]) - uploaded
+    assert kept.is_unique
+    assert len(merged) == len(uploaded) + len(set(table["sample_id"]) - uploaded)
