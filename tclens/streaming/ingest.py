@@ -4,23 +4,29 @@ The stream reads upload lines as they arrive. Copies of a row (same file,
 line and arrival time) are dropped by Spark's streaming de-duplication,
 whose state lives in the checkpoint. Each micro-batch then
 
-1. stores the headers it carries, so later batches can parse lines of
-   those deliveries, and keeps lines whose header has not arrived yet as
-   pending, retrying them with every later batch;
+1. appends the headers it carries to a header store partitioned by arrival
+   date, and reads back only the dates its lines need; lines whose header
+   has not arrived yet are kept as pending and retried by the next batch;
 2. classifies the lines it can parse (see ``tclens.sources.uploads``);
 3. writes invalid lines to the quarantine table and counts of valid and
    invalid lines per arrival hour and file kind;
-4. upserts valid lines into the current-version table by (kind, sample_id):
-   the new snapshot keeps, per key, the line with the latest sent_at (then
-   received_at, file_name, line_no) out of the previous snapshot and the
-   batch. That order is total, so the result does not depend on the order
-   in which batches arrive, and an older version arriving late never wins.
+4. writes its newest valid line per (kind, sample_id) as an update. The
+   current-version table is the latest full snapshot merged with the
+   updates after it, keeping per key the line with the latest sent_at
+   (then received_at, file_name, line_no); every ``COMPACT_EVERY`` batches
+   that merge is written as a new snapshot. The order is total, so the
+   result does not depend on the order in which batches arrive, and an
+   older version arriving late never wins.
+
+Per-batch work is bounded by the batch, the dates it touches and the
+updates since the last snapshot, not by how long the stream has run.
 
 Every output of batch ``b`` goes to a folder named after ``b`` and is
-written with overwrite. Spark records a batch as committed in the
-checkpoint only after ``foreachBatch`` returns, so a batch interrupted by a
-failure is replayed with the same id and the same rows and rewrites the
-same folders: a restart neither loses nor doubles anything.
+written with overwrite (headers are appended and read back distinct).
+Spark records a batch as committed in the checkpoint only after
+``foreachBatch`` returns, so a batch interrupted by a failure is replayed
+with the same id and the same rows and rewrites the same folders: a restart
+neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -32,8 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tclens.session import new_output_dir
-from tclens.sources.uploads import DELIVERY, KEY_COLUMNS, parse_lines, valid_records
 from tclens.sources.local import local_frame
+from tclens.sources.uploads import DELIVERY, KEY_COLUMNS, parse_lines, valid_records
 
 UPLOAD_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string"
 # Copies of a row share its arrival time, so a short watermark delay bounds the de-duplication state.
@@ -66,25 +72,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
-def _latest_before(spark: SparkSession, layout: StreamLayout, name: str, batch_id: int) -> DataFrame | None:
-    """The newest committed batch folder of ``name`` older than ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(layout.table(name))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    ids = []
-    for status in fs.listStatus(base):
-        part = status.getPath().getName()
-        if part.startswith("batch="):
-            b = int(part.split("=", 1)[1])
-            if b < batch_id and _exists(spark, layout.batch(name, b)):
-                ids.append(b)
-    if not ids:
-        return None
-    return spark.read.parquet(layout.batch(name, max(ids)))
-
-
 def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema: str, before: int) -> DataFrame:
     """All committed batch folders of ``name`` older than ``before``, read as one table."""
     path = layout.table(name)
@@ -105,27 +92,82 @@ def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema:
     return spark.read.schema(schema).parquet(*keep)
 
 
-HEADER_SCHEMA = "file_name string, received_at timestamp, line_no int, sent_at timestamp, line string"
+HEADER_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string, date date"
+# A full snapshot of the current-version table is written every this many batches;
+# in between, each batch writes only its own newest versions.
+COMPACT_EVERY = 20
+ALL_OUTPUTS = frozenset({"current", "quarantine", "counts"})
 
 
-ALL_OUTPUTS = frozenset({"current", "quarantine", "counts"})
+def _newest(versions: DataFrame) -> DataFrame:
+    """Per (kind, sample_id) the version latest in (sent_at, received_at, file_name, line_no).
+
+    A struct compares field by field, so its maximum is the newest version;
+    the grouped maximum combines partial results per task without sorting.
+    """
+    payload = [c for c in CURRENT_COLUMNS if c not in ("kind", "sample_id", *VERSION_ORDER)]
+    return (
+        versions.groupBy("kind", "sample_id")
+        .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("v"))
+        .select("kind", "sample_id", "v.*")
+        .select(*CURRENT_COLUMNS)
+    )
+
+
+def _current_through(
+    spark: SparkSession, layout: StreamLayout, last: int, own_snapshot: bool = True
+) -> DataFrame | None:
+    """The current-version table after batch ``last``: the latest snapshot merged with the updates after it.
+
+    Snapshots sit at known batch ids, so only the batches since the last
+    snapshot are looked up, however long the stream has run. Compacting
+    batch ``last`` passes ``own_snapshot=False``: a replay of that batch must
+    not read the snapshot it is about to rewrite.
+    """
+    top = last if own_snapshot else last - 1
+    snap = ((top + 1) // COMPACT_EVERY) * COMPACT_EVERY - 1
+    while snap >= 0 and not _exists(spark, layout.batch("current", snap)):
+        snap -= COMPACT_EVERY
+    parts = [spark.read.parquet(layout.batch("current", snap))] if snap >= 0 else []
+    parts += [
+        spark.read.parquet(layout.batch("updates", b))
+        for b in range(max(snap + 1, 0), last + 1)
+        if _exists(spark, layout.batch("updates", b))
+    ]
+    if not parts:
+        return None
+    merged = parts[0].select(*CURRENT_COLUMNS)
+    for p in parts[1:]:
+        merged = merged.unionByName(p.select(*CURRENT_COLUMNS))
+    return _newest(merged) if len(parts) > 1 else merged
 
 
 def _process(layout: StreamLayout, outputs: frozenset[str]):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.select("file_name", "line_no", "sent_at", "received_at", "line")
-        lines.filter(F.col("line_no") == 1).write.mode("overwrite").parquet(layout.batch("headers", batch_id))
-        known = _read_batches(spark, layout, "headers", HEADER_SCHEMA, batch_id + 1).select(*DELIVERY).distinct()
-        pending = _latest_before(spark, layout, "pending", batch_id)
+        # Headers are appended into folders by arrival date; a replayed batch
+        # appends copies, which the reads below de-duplicate.
+        lines.filter(F.col("line_no") == 1).withColumn("date", F.to_date("received_at")).write.mode(
+            "append"
+        ).partitionBy("date").parquet(layout.table("headers"))
+        # Every batch writes its pending lines, so the previous batch holds all that still wait.
+        previous = layout.batch("pending", batch_id - 1)
+        pending = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
         todo = lines if pending is None else lines.unionByName(pending.select(*lines.columns))
+        dates = [r["d"] for r in todo.select(F.to_date("received_at").alias("d")).distinct().collect()]
+        headers = (
+            spark.read.schema(HEADER_SCHEMA)
+            .parquet(layout.table("headers"))
+            .filter(F.col("date").isin(dates))
+            .select(*lines.columns)
+            .distinct()
+        )
+        known = headers.select(*DELIVERY)
         # Lines of deliveries whose header has not arrived wait for a later batch.
         ready = todo.join(known, DELIVERY, "left_semi")
         todo.join(known, DELIVERY, "left_anti").write.mode("overwrite").parquet(layout.batch("pending", batch_id))
-        headers = _read_batches(spark, layout, "headers", HEADER_SCHEMA, batch_id + 1).join(
-            ready.select(*DELIVERY).distinct(), DELIVERY, "left_semi"
-        )
-        parsed = parse_lines(headers.select(*lines.columns).unionByName(ready)).filter(F.col("line_no") > 1)
+        parsed = parse_lines(headers.unionByName(ready)).filter(F.col("line_no") > 1)
         parsed = parsed.join(ready.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").persist()
         try:
             if "quarantine" in outputs:
@@ -138,20 +180,14 @@ def _process(layout: StreamLayout, outputs: frozenset[str]):
                     F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
                     F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
                 ).write.mode("overwrite").parquet(layout.batch("counts", batch_id))
-            if "current" not in outputs:
-                return
-            candidates = valid_records(parsed).select(*CURRENT_COLUMNS)
-            previous = _latest_before(spark, layout, "current", batch_id)
-            merged = candidates if previous is None else candidates.unionByName(previous.select(*CURRENT_COLUMNS))
-            # A struct compares field by field, so its maximum is the newest version.
-            payload = [c for c in CURRENT_COLUMNS if c not in ("kind", "sample_id", *VERSION_ORDER)]
-            current = (
-                merged.groupBy("kind", "sample_id")
-                .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("v"))
-                .select("kind", "sample_id", "v.*")
-                .select(*CURRENT_COLUMNS)
-            )
-            current.write.mode("overwrite").parquet(layout.batch("current", batch_id))
+            if "current" in outputs:
+                _newest(valid_records(parsed).select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(
+                    layout.batch("updates", batch_id)
+                )
+                if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                    _current_through(spark, layout, batch_id, own_snapshot=False).write.mode("overwrite").parquet(
+                        layout.batch("current", batch_id)
+                    )
         finally:
             parsed.unpersist()
 
@@ -192,10 +228,24 @@ def start_upload_stream(
     return writer.start()
 
 
+def last_committed_batch(spark: SparkSession, root: str) -> int:
+    """The id of the stream's last committed batch (-1 before the first).
+
+    Spark's commit log keeps only its most recent entries, so the listing stays short.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_checkpoint/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
+    return max(ids, default=-1)
+
+
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed snapshot of the current-version table."""
+    """The current-version table after the last committed batch (snapshot merged with later updates)."""
     layout = StreamLayout(root.rstrip("/"))
-    latest = _latest_before(spark, layout, "current", 2**62)
+    latest = _current_through(spark, layout, last_committed_batch(spark, root))
     if latest is None:
         return local_frame(spark, [], "kind string, sample_id bigint, file_name string, line_no int, sent_at timestamp, received_at timestamp, critical_temp double, line string")
     return latest

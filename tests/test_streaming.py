@@ -8,6 +8,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
+
+from tclens.streaming import ingest
 from tclens.streaming.ingest import current_versions, hourly_counts, quarantine_table, run_to_end
 
 import upload_reference as ref
@@ -28,7 +31,10 @@ def _expected(pdf):
     return ref.classify(rows)
 
 
-def test_stream_survives_restart_and_replay(spark, data_root):
+@pytest.mark.parametrize("compact_every", [20, 3])
+def test_stream_survives_restart_and_replay(spark, data_root, monkeypatch, compact_every):
+    # Compacting every 3 batches makes snapshots, and the replay of one, happen in this short stream.
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", compact_every)
     pdf = pd.read_parquet(f"{data_root}/sf0.1/upload_lines.parquet")
     deliveries = sorted(pdf.groupby(["file_name", "received_at"]), key=lambda kv: kv[0][1])
     source = tempfile.mkdtemp(prefix="tclens-stream-src-")
