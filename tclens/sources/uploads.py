@@ -69,7 +69,13 @@ def clean_field(f: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The cleaned fields of a CSV line, splitting only at commas outside double quotes."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), clean_field)
+    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    # When an unclosed quote runs to the end of a line ending in a comma, the
+    # search restarts at the end, sees that comma and yields one empty match
+    # too many; it is the case where fields plus separators outgrow the line.
+    covered = F.aggregate(raw, F.lit(0), lambda acc, f: acc + F.length(f)) + F.size(raw) - 1
+    fields = F.when(covered > F.length(line), F.slice(raw, F.lit(1), F.size(raw) - 1)).otherwise(raw)
+    return F.transform(fields, clean_field)
 
 
 def is_integer(f: Column) -> Column:

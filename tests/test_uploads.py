@@ -168,3 +168,19 @@ def test_merged_descriptors(spark, sf001):
     assert set(kept) == set(table["sample_id"]) - uploaded
     assert kept.is_unique
     assert len(merged) == len(uploaded) + len(set(table["sample_id"]) - uploaded)
+
+
+def test_field_split_matches_reference_on_random_lines(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tclens.sources.uploads import split_fields
+
+    rng = random.Random(17)
+    alphabet = ['a', '1', '.', 'e', '-', ',', ',', '"', ' ', '\t', '\r', 'x']
+    lines = [""] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 25))) for _ in range(1500)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, s in enumerate(lines):
+        assert got[i] == ref.split(s), repr(s)
