@@ -184,3 +184,23 @@ def test_field_split_matches_reference_on_random_lines(spark):
     got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
     for i, s in enumerate(lines):
         assert got[i] == ref.split(s), repr(s)
+
+
+def test_validity_rules_match_reference_on_random_lines(spark):
+    import random
+
+    rng = random.Random(23)
+    # Made-up tokens for the test: numbers in many spellings, junk and edge cases.
+    tokens = [
+        "0", "7", "-3", "+12", "007", "1.", ".5", "-.5", "1.5e3", "2E-2", "1e", "e1", ".", "-", "+",
+        "1.2.3", "NaN", "nan", "inf", "1e999", "-1e400", "", " ", " 4 ", "\t9", '"5"', '"1,5"', "#REF!",
+        "?", "n/a", "9223372036854775807", "9223372036854775808", "1_000", "0x1F", "١",
+    ]
+    header = "sample_id,number_of_elements,x,material"
+    rows = [("lab7/upload_7_descriptors.csv", 1, T0, T1, header)]
+    for n in range(2, 1500):
+        width = rng.choice([4, 4, 4, 3, 5])
+        fields = [rng.choice(tokens) for _ in range(width)]
+        rows.append(("lab7/upload_7_descriptors.csv", n, T0, T1, ",".join(fields)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    _check_against_reference(df, rows)
