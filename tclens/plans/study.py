@@ -25,11 +25,14 @@ class Study:
     key alone, so it does not depend on row order or partitioning.
     """
 
-    def __init__(self, spark: SparkSession, table: DataFrame, spec: TableSpec, folds: int = FOLDS):
+    def __init__(self, spark: SparkSession, table: DataFrame, spec: TableSpec, folds: int = FOLDS, strict: bool = False):
+        """``strict`` fails on any row with a null, NaN or infinite value instead of leaving it out."""
         self.spark = spark
         self.table = table
         self.spec = spec
         self.folds = folds
+        if strict:
+            tables.require_valid(table, spec)
 
     @classmethod
     def descriptors(cls, spark: SparkSession, data_dir: str) -> Study:

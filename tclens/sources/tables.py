@@ -110,6 +110,16 @@ def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -
     return unique_samples(rows, spec.key)
 
 
+def require_valid(df: DataFrame, spec: TableSpec) -> None:
+    """Fail when any row holds a null, NaN or infinite predictor or target (strict assembly).
+
+    One counting aggregate; it names how many rows are invalid.
+    """
+    bad = df.filter(~all_finite(spec.numeric) | all_finite(spec.numeric).isNull()).count()
+    if bad:
+        raise ValueError(f"{spec.name}: {bad} rows hold a null, NaN or infinite predictor or target")
+
+
 def target_rows(df: DataFrame, spec: TableSpec, group: str) -> DataFrame:
     """Unique samples with a finite target, as (key, group, target)."""
     rows = df.select(col(spec.key), col(group), col(spec.target)).filter(is_finite(F.col(spec.target)))

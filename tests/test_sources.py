@@ -53,3 +53,17 @@ def test_predictors_follow_table_order(spark, sf001):
     assert dspec.predictors[1] == "mean_atomic_mass" and dspec.predictors[-1] == "wtd_std_Valence"
     assert len(cspec.predictors) == 86 and cspec.predictors[:3] == ("H", "He", "Li")
     assert "material" not in cspec.predictors
+
+
+def test_strict_mode_rejects_invalid_rows(spark):
+    from tclens.plans.study import Study
+
+    nan = float("nan")
+    # Made-up rows for the test: one NaN predictor and one null target.
+    df = spark.createDataFrame(
+        [(1, 1.0, 2.0), (2, nan, 1.0), (3, 2.0, None), (4, 3.0, 4.0)], "sample_id long, x double, critical_temp double"
+    )
+    spec = tables.spec_from_schema(df, "t")
+    with pytest.raises(ValueError, match="2 rows"):
+        Study(spark, df, spec, strict=True)
+    assert Study(spark, df, spec).rows.count() == 2
