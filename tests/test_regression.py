@@ -172,10 +172,11 @@ def test_constant_target_gives_null_r2(spark):
     assert list(fit.coefficients) == [0.0, 0.0] and fit.intercept == pytest.approx(7.0)
 
 
-def test_moments_tree_over_many_partitions(spark, sf001):
+@pytest.mark.parametrize("partitions", ["100", "300"])
+def test_moments_merge_paths_agree(spark, sf001, partitions):
     study = Study.descriptors(spark, sf001)
     flat = study.fold_moments
-    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         tree = Study.descriptors(spark, sf001).fold_moments
     finally:
