@@ -1,0 +1 @@
+"""The named jobs, each a function of (spark, data folder) returning a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest of upload lines with restart-safe outputs."""
