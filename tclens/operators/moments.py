@@ -290,3 +290,35 @@ def value_or_none(x: float) -> float | None:
     """A plain float for a result row; NaN (undefined) becomes null."""
     x = float(x)
     return None if np.isnan(x) else x
+
+
+@dataclass(frozen=True)
+class ColumnStats:
+    """Count, mean, sample standard deviation and range of each column."""
+
+    columns: tuple[str, ...]
+    n: float
+    mean: np.ndarray
+    std: np.ndarray  # 0 for a constant column, NaN with fewer than two rows
+    mins: np.ndarray
+    maxs: np.ndarray
+
+
+def column_stats(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> ColumnStats:
+    """Per-column moments in one JVM-side vector aggregate: O(p) work per row, no cross products."""
+    columns = tuple(columns)
+    p = len(columns)
+    vec = array_to_vector(F.expr("array(" + ", ".join(f"CAST({sql_name(c)} AS DOUBLE)" for c in columns) + ")"))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vec)
+    # Grouping on a constant yields no group at all for empty input, where the
+    # vector summary could not be evaluated.
+    row = rows.groupBy(F.lit(0).alias("_all")).agg(F.count(F.lit(1)).alias("n"), summary.alias("s")).first()
+    if row is None:
+        nan = np.full(p, np.nan)
+        return ColumnStats(columns, 0.0, nan, nan, nan, nan)
+    n = float(row["n"])
+    s = row["s"]
+    mins, maxs = s["min"].toArray(), s["max"].toArray()
+    std = np.sqrt(np.clip(s["variance"].toArray(), 0.0, None)) if n >= 2 else np.full(p, np.nan)
+    std = np.where(mins == maxs, 0.0, std) if n >= 2 else std
+    return ColumnStats(columns, n, s["mean"].toArray(), std, mins, maxs)

@@ -60,8 +60,8 @@ def assemble_features_compositions(spark: SparkSession, data_dir: str) -> DataFr
 
 def standardized(study: Study) -> DataFrame:
     """(key, position, feature, z) with z = (x - mean) / sample std, 0 for constant predictors."""
-    m = study.predictor_moments
-    std = m.std(ddof=1)
+    m = study.column_stats
+    std = m.std
     values = [
         (i, f, "0.0D" if std[i] == 0 else f"({sql_name(f)} - {sql_double(m.mean[i])}) / {sql_double(std[i])}")
         for i, f in enumerate(study.predictors)
@@ -80,8 +80,9 @@ def standardize_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_moments(study: Study) -> DataFrame:
-    m = study.predictor_moments
-    std = m.std(ddof=1)
+    """Mean and sample standard deviation per predictor, from one JVM-side vector aggregate."""
+    m = study.column_stats
+    std = m.std
     data = [
         (i, f, value_or_none(m.mean[i]), value_or_none(std[i]) if m.n >= 2 else None)
         for i, f in enumerate(study.predictors)

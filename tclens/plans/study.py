@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tclens.functions.columns import all_finite
-from tclens.operators.moments import FoldMoments, Moments, fold_moments
+from tclens.operators.moments import ColumnStats, FoldMoments, Moments, column_stats, fold_moments
 from tclens.sources import tables
 from tclens.sources.local import local_frame
 from tclens.sources.tables import TableSpec
@@ -78,6 +78,11 @@ class Study:
         """Per-fold moments of predictors and target: one distributed pass."""
         return fold_moments(self.rows, self.spec.numeric, self.fold())
 
+    @cached_property
+    def column_stats(self) -> ColumnStats:
+        """Per-predictor count, mean, deviation and range: O(p) per row, for jobs that need no cross products."""
+        return column_stats(self.rows, self.spec.predictors)
+
     @cached_property
     def moments(self) -> Moments:
         return self.fold_moments.of()
