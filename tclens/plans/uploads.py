@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tclens.functions.columns import sql_name, sql_string
 from tclens.session import new_output_dir
 from tclens.sources import tables
 from tclens.sources.uploads import (
@@ -18,7 +19,6 @@ from tclens.sources.uploads import (
     parse_lines,
     read_upload_lines,
     split_fields,
-    field_value,
     trim_line,
     valid_records,
 )
@@ -200,13 +200,19 @@ def current_rows(parsed: DataFrame, kind: str, table: DataFrame) -> DataFrame:
         F.max(F.struct(*VERSION_ORDER, "fields", "header")).alias("v")
     )
     picked = newest.select("sample_id", "v.*")
-    typed = []
-    for name, dtype in table.dtypes:
-        if name == "sample_id":
-            typed.append(F.col("sample_id"))
-        else:
-            typed.append(field_value(name, dtype).alias(name))
-    return picked.select(*typed, "file_name", "sent_at")
+    # Look every column up in the header once per row, then read each field by
+    # position: small per-column expressions keep the generated code compact.
+    names = [n for n, _ in table.dtypes if n != "sample_id"]
+    located = picked.withColumn(
+        "_idx", F.expr(f"transform(array({', '.join(sql_string(n) for n in names)}), c -> array_position(header, c))")
+    )
+    typed = [
+        "sample_id"
+        if name == "sample_id"
+        else f"CAST(NULLIF(get(fields, CAST(element_at(_idx, {names.index(name) + 1}) AS INT) - 1), '') AS {dtype}) AS {sql_name(name)}"
+        for name, dtype in table.dtypes
+    ]
+    return located.selectExpr(*typed, "file_name", "sent_at")
 
 
 def upload_current_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
