@@ -1,17 +1,19 @@
 """Sufficient statistics of a wide numeric table, per fold, in one scan.
 
-Every linear method here (correlation, standardization, PCA, ridge, lasso,
-elastic net and their cross-validation) depends on the rows only through
-counts, sums and sums of products. This module computes those once:
-
-each partition multiplies its rows into an augmented Gram matrix per fold
-with NumPy (``mapInArrow``) and notes the minima and maxima; Spark adds the
-matrices up (through a tree of partition buckets when there are many
-partitions). The driver receives one (p + 1)(p + 2) / 2 vector per fold.
+Every linear method here (correlation, PCA, ridge, lasso, elastic net and
+their cross-validation) depends on the rows only through counts, sums and
+sums of products. This module computes those once: each partition
+multiplies its rows into an augmented Gram matrix per fold with NumPy
+(``mapInArrow``) and notes the minima and maxima. With few partitions the
+driver adds those partial matrices itself; with many, Spark adds them
+through a tree of partition buckets, so the driver receives one
+(p + 1)(p + 2) / 2 vector per fold.
 
 Raw sums of squares lose precision when a mean is large against its spread;
-the pass is then repeated on values shifted by the means. The training set of a fold is the total minus that
-fold, so one pass serves every cross-validation fit.
+the pass is then repeated on values shifted by the means. The training set
+of a fold is the total minus that fold, so one pass serves every
+cross-validation fit. Jobs that need only per-column moments use
+``column_stats``, a JVM-side vector summary without cross products.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Feature jobs: the target split, assembled vectors, scaling and moments.
 
-Scaling constants come from the distributed moments (a p-sized summary);
+Scaling constants come from one distributed per-column summary (p numbers);
 the scaled values are computed on the executors and returned in long form,
 one row per sample and predictor, so no vector leaves a job.
 """
