@@ -29,7 +29,7 @@ def _label(p: float) -> str:
 
 
 def sorted_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    """(g, v, pid, mid): values range-partitioned and sorted by (group, value), checkpointed.
+    """(g, v, pid, mid): non-null values range-partitioned and sorted by (group, value), checkpointed.
 
     Writing the sorted pairs to the shared folder fixes the partition
     boundaries and row ids that ranks build on, even if an executor is lost
@@ -38,6 +38,7 @@ def sorted_values(df: DataFrame, group: str, value: str) -> DataFrame:
     shared_dir(df.sparkSession)
     return (
         df.select(F.col(group).alias("g"), F.col(value).alias("v"))
+        .filter(F.col("v").isNotNull())
         .orderBy("g", "v")
         .select("g", "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint(eager=True)
@@ -130,7 +131,7 @@ def approx_quantiles(
     # spreads a hot group over as many first-level merges as it has partitions.
     salted = df.select(*keys, F.col(value).cast("double").alias("_v"), (F.spark_partition_id() % SKETCH_SALT).alias("_salt"))
     partial = salted.groupBy(*keys, "_salt").agg(
-        F.kll_sketch_agg_double("_v", F.lit(k)).alias("_sk"), F.count(F.lit(1)).alias("_n")
+        F.kll_sketch_agg_double("_v", F.lit(k)).alias("_sk"), F.count("_v").alias("_n")
     )
     merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk").alias("_sk"), F.sum("_n").alias("n"))
     return merged.select(

@@ -82,3 +82,11 @@ def test_distinct_materials_estimate(spark, sf001):
     row = exploration.distinct_materials_approx(spark, sf001).first()
     assert row.n_rows == len(names)
     assert abs(row.n_distinct - names.nunique()) <= 0.05 * names.nunique()
+
+
+def test_null_values_are_ignored(spark):
+    df = spark.createDataFrame(
+        [(1, 1, 1.0), (2, 1, None), (3, 1, 3.0), (4, 1, None), (5, 1, 2.0)], "sample_id long, g int, v double"
+    )
+    row = exact_quantiles(df, "g", "v", [0.0, 0.5, 1.0]).first()
+    assert (row.n, row.q_0, row.q_0_5, row.q_1) == (3, 1.0, 2.0, 3.0)
