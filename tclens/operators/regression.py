@@ -90,6 +90,7 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
     c = r.copy()
     t = float(np.max(np.abs(c)))
     active: list[int] = []
+    is_active = np.zeros(p, dtype=bool)
     tiny = 1e-14 * max(1.0, t)
     k = 0
     while k < len(order) and targets[order[k]] >= t:
@@ -97,6 +98,7 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
         k += 1
     if k < len(order):
         active.append(int(np.argmax(np.abs(c))))
+        is_active[active[-1]] = True
     steps = 0
     while k < len(order) and steps < 50 * p + 100:
         steps += 1
@@ -106,7 +108,7 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
         a = Q[:, A] @ d
         target = targets[order[k]]
         gamma, event, who = t - target, "target", -1
-        inactive = np.setdiff1d(np.arange(p), A)
+        inactive = np.flatnonzero(~is_active)
         if len(inactive):
             ci, ai = c[inactive], a[inactive]
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -127,8 +129,10 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
         if event == "drop":
             w[who] = 0.0
             active.remove(who)
+            is_active[who] = False
         elif event == "add":
             active.append(who)
+            is_active[who] = True
         c = r - Q @ w
         if event == "target":
             t = target
@@ -137,6 +141,7 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
             k += 1
             if not active and k < len(order):
                 active.append(int(np.argmax(np.abs(c))))
+                is_active[active[-1]] = True
     return out
 
 
