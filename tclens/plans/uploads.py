@@ -221,6 +221,12 @@ def upload_current_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(parse_lines(upload_lines(spark, data_dir)), "descriptors", table)
 
 
+def upload_current_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every uploaded composition sample, as a typed composition row with its source file."""
+    table = tables.read_table(spark, data_dir, "compositions")
+    return current_rows(parse_lines(upload_lines(spark, data_dir)), "compositions", table)
+
+
 def merge_current(table: DataFrame, current: DataFrame, key: str = "sample_id") -> DataFrame:
     """The table with uploaded current versions applied: an upload replaces every table row of its
     sample, samples only in the table stay, new samples are added. ``source`` says where a row came from.

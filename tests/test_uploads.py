@@ -204,3 +204,15 @@ def test_validity_rules_match_reference_on_random_lines(spark):
         rows.append(("lab7/upload_7_descriptors.csv", n, T0, T1, ",".join(fields)))
     df = spark.createDataFrame(rows, SCHEMA)
     _check_against_reference(df, rows)
+
+
+def test_current_composition_rows(spark, sf001):
+    classified = _reference(_table_rows(sf001))
+    want = {k: v for k, v in ref.current_versions(classified).items() if k[0] == "compositions"}
+    df = uploads.upload_current_compositions(spark, sf001)
+    assert df.columns == spark.read.parquet(f"{sf001}/compositions.parquet").columns + ["file_name", "sent_at"]
+    rows = df.collect()
+    assert {("compositions", r.sample_id): (r.file_name, r.critical_temp) for r in rows} == {
+        k: (v[0], v[3]) for k, v in want.items()
+    }
+    assert all(r.material is None or not r.material.startswith('"') for r in rows)
