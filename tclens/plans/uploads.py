@@ -247,6 +247,13 @@ def merged_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_current(table, current)
 
 
+def merged_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The composition table with the current uploaded composition versions merged in by sample id."""
+    table = tables.read_table(spark, data_dir, "compositions")
+    current = current_rows(parse_lines(upload_lines(spark, data_dir)), "compositions", table)
+    return merge_current(table, current)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 LATE_UPLOADS_BY_LAB_SQL = """

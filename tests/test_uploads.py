@@ -216,3 +216,12 @@ def test_current_composition_rows(spark, sf001):
         k: (v[0], v[3]) for k, v in want.items()
     }
     assert all(r.material is None or not r.material.startswith('"') for r in rows)
+
+
+def test_merged_compositions(spark, sf001):
+    merged = uploads.merged_compositions(spark, sf001).toPandas()
+    table = pd.read_parquet(f"{sf001}/compositions.parquet")
+    uploaded = set(uploads.upload_current_compositions(spark, sf001).toPandas()["sample_id"])
+    assert set(merged.loc[merged["source"] == "upload", "sample_id"]) == uploaded
+    kept = merged.loc[merged["source"] == "table", "sample_id"]
+    assert kept.is_unique and set(kept) == set(table["sample_id"]) - uploaded
