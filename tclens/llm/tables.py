@@ -14,15 +14,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+# Drops a finished job's shuffle files at once instead of when the driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """``frame`` written to the shared folder and read back.
 
     Later steps read files every executor can reach, so a lost executor costs
-    a few tasks and never a recomputation of the whole lineage.
+    a few tasks and never a recomputation of the whole lineage. The shuffle
+    files behind ``frame`` are freed, so disk use follows the largest step.
     """
-    path = f"{shared_dir(frame.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
