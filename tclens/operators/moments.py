@@ -31,8 +31,6 @@ from tclens.functions.columns import sql_name
 
 # Buckets of input partitions whose partial matrices are added at the first tree level.
 TREE_BUCKETS = 256
-# Up to this many partitions, the partial matrices are added on the driver (no extra stage).
-DIRECT_MERGE_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -174,25 +172,6 @@ def _one_pass(data: DataFrame, p: int, shift: np.ndarray):
     q = p + 1
     upper = np.triu_indices(q)
     raw = data.mapInArrow(_gram_batches(p, shift), "fold int, gram array<double>, lo array<double>, hi array<double>")
-    partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions <= DIRECT_MERGE_PARTITIONS:
-        # Few partitions: their partial matrices (at most partitions x folds of
-        # them) are added on the driver, which saves a shuffle stage.
-        partials = [(int(r["fold"]), r["gram"], r["lo"], r["hi"]) for r in raw.collect()]
-        folds = tuple(sorted({f for f, _, _, _ in partials}))
-        gram = np.zeros((len(folds), q, q))
-        mins = np.full((len(folds), p), np.inf)
-        maxs = np.full((len(folds), p), -np.inf)
-        for f, g, lo, hi in partials:
-            i = folds.index(f)
-            m = np.zeros((q, q))
-            m[upper] = g
-            gram[i] += m + np.triu(m, 1).T
-            mins[i] = np.minimum(mins[i], lo)
-            maxs[i] = np.maximum(maxs[i], hi)
-        if not folds:
-            return folds, np.zeros((0, q, q)), np.zeros((0, p)), np.zeros((0, p))
-        return folds, gram, mins + shift, maxs + shift
     partial = (
         raw.withColumn("g", array_to_vector("gram"))
         .withColumn("lo", array_to_vector("lo"))
@@ -203,10 +182,9 @@ def _one_pass(data: DataFrame, p: int, shift: np.ndarray):
         Summarizer.min(F.col("lo")).alias("lo"),
         Summarizer.max(F.col("hi")).alias("hi"),
     ]
-    if partitions > TREE_BUCKETS:
-        # Many partitions: add the matrices up a tree so that no single task
-        # merges one matrix per input partition.
-        partial = partial.groupBy("fold", (F.spark_partition_id() % TREE_BUCKETS).alias("bucket")).agg(*merge)
+    # The matrices are added up a tree, so that no single task merges one per
+    # input partition and the driver receives one per fold.
+    partial = partial.groupBy("fold", (F.spark_partition_id() % TREE_BUCKETS).alias("bucket")).agg(*merge)
     summed = partial.groupBy("fold").agg(*merge).collect()
     summed.sort(key=lambda r: r["fold"])
     folds = tuple(int(r["fold"]) for r in summed)

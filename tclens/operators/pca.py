@@ -73,7 +73,9 @@ def fit_pca(m: Moments, k: int) -> PcaFit:
     values, vectors = np.linalg.eigh(corr)
     order = np.argsort(-values, kind="stable")
     values = np.clip(values[order], 0.0, None)
-    vectors = orient(vectors[:, order[:k]])
+    vectors = vectors[:, order[:k]]
+    vectors[m.std(ddof=1) == 0] = 0.0  # a constant predictor has no part in a component, not a rounding error
+    vectors = orient(vectors)
     return PcaFit(m.columns, m.mean, m.std(ddof=1), vectors, values, k)
 
 

@@ -1,11 +1,10 @@
-"""Group quantiles: exact by distributed ranks, approximate by mergeable sketches.
+"""Group quantiles: exact by ranks of distinct values, approximate by mergeable sketches.
 
-Exact quantiles need order statistics. Rather than gather a group's values in
-one task (which fails when one group holds a third of the table), the values
-are range-partitioned and sorted across the cluster, so a hot group spans
-many partitions. Each partition's rows per group are counted, a running sum
-over that small table gives every partition its first rank, and the rows at
-the needed ranks are located by (partition, row id) and picked out.
+Exact quantiles need order statistics. Equal values are counted first, which
+combines within each task, so neither a large group nor a common value loads
+one task. The distinct values of a group are then dealt into equal ranges of
+its span. Running sums over the ranges, and over the values within one range,
+give every value the ranks it holds, from which the quantiles are read.
 
 Approximate quantiles use KLL sketches: partial sketches per (group, salt)
 merge into one per group, so no task holds more than a sketch.
@@ -18,7 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tclens.session import shared_dir
+# Ranges into which a group's span of values is dealt.
+VALUE_RANGES = 4096
 
 # Salt buckets for the first level of sketch merging.
 SKETCH_SALT = 64
@@ -28,88 +28,49 @@ def _label(p: float) -> str:
     return f"q_{p:g}".replace(".", "_")
 
 
-def sorted_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    """(g, v, pid, mid): non-null values range-partitioned and sorted by (group, value), checkpointed.
-
-    Writing the sorted pairs to the shared folder fixes the partition
-    boundaries and row ids that ranks build on, even if an executor is lost
-    and work is redone, and lets later passes reread them without a new sort.
-    """
-    shared_dir(df.sparkSession)
-    return (
+def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(g, v, n, start, total): each distinct non-null value of a group, how often it occurs, and its first rank from 0."""
+    counts = (
         df.select(F.col(group).alias("g"), F.col(value).alias("v"))
-        .filter(F.col("v").isNotNull())
-        .orderBy("g", "v")
-        .select("g", "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-        .checkpoint(eager=True)
+        .where(F.col("v").isNotNull())
+        .groupBy("g", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def partition_offsets(ordered: DataFrame) -> DataFrame:
-    """(g, pid, first_mid, start, cnt, n): where each sorted partition's rows of a group begin in rank order.
-
-    One row per (group, partition): small however large a group is.
-    """
-    per_part = ordered.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("first_mid"))
-    running = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_part.select(
-        "g",
-        "pid",
-        "first_mid",
-        "cnt",
-        (F.sum("cnt").over(running) - F.col("cnt")).alias("start"),
-        F.sum("cnt").over(Window.partitionBy("g")).alias("n"),
+    spans = counts.groupBy("g").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("total"))
+    width = F.col("high") - F.col("low")
+    part = F.when(width > 0, F.floor((F.col("v") - F.col("low")) / width * VALUE_RANGES)).otherwise(0)
+    dealt = counts.join(spans, "g").select("g", "v", "n", "total", part.alias("part"))
+    parts = dealt.groupBy("g", "part").agg(F.sum("n").alias("in_part"))
+    offset = F.coalesce(F.sum("in_part").over(Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("g", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        dealt.withColumn("within", within)
+        .join(parts.select("g", "part", offset.alias("offset")), ["g", "part"])
+        .select("g", "v", "n", (F.col("offset") + F.col("within")).alias("start"), "total")
     )
 
 
-def quantiles_of_sorted(ordered: DataFrame, probs: list[float]) -> DataFrame:
-    """(g, n, q_...) from checkpointed sorted pairs: linear interpolation at position p (n - 1).
+def quantiles_of_ranked(ranked: DataFrame, probs: list[float]) -> DataFrame:
+    """(g, n, q_...) from ranked values: linear interpolation at position p (n - 1)."""
 
-    The needed order statistics are located through the small offsets table
-    (partition and row id), so only those rows are picked from the data.
-    """
-    offsets = partition_offsets(ordered)
-    counts = offsets.select("g", "n").distinct()
-    positions = counts.select(
-        "g",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("q"),
-        "n",
-    ).select("g", "n", "q.qi", "q.pos")
-    ends = positions.select(
-        "g", "qi", (F.col("pos") - F.floor("pos")).alias("frac"),
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("side"), F.floor("pos").cast("long").alias("rank")),
-                F.struct(F.lit(1).alias("side"), F.least(F.floor("pos").cast("long") + 1, F.col("n") - 1).alias("rank")),
-            )
-        ),
-    )
-    located = ends.join(offsets, "g").filter((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("cnt")))
-    wanted = located.select("g", "qi", "frac", "side", "pid", (F.col("first_mid") + F.col("rank") - F.col("start")).alias("mid"))
-    picked = ordered.join(wanted, ["g", "pid", "mid"]).groupBy("g", "qi", "frac").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("a"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("b"),
-    )
-    interpolated = picked.select("g", "qi", (F.col("a") + F.col("frac") * (F.col("b") - F.col("a"))).alias("q"))
-    wide = interpolated.groupBy("g").agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(_label(p)) for i, p in enumerate(probs)]
-    )
-    return counts.join(wide, "g")
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("start") + F.col("n")), F.col("v")))
+
+    ends = []
+    for i, p in enumerate(probs):
+        low = F.floor(F.lit(p) * (F.col("total") - 1))
+        ends += [value_at(low).alias(f"a{i}"), value_at(F.least(low + 1, F.col("total") - 1)).alias(f"b{i}")]
+    found = ranked.groupBy("g").agg(F.max("total").alias("total"), *ends)
+    quantiles = []
+    for i, p in enumerate(probs):
+        position = F.lit(p) * (F.col("total") - 1)
+        quantiles.append((F.col(f"a{i}") + (position - F.floor(position)) * (F.col(f"b{i}") - F.col(f"a{i}"))).alias(_label(p)))
+    return found.select("g", F.col("total").alias("n"), *quantiles)
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """Per group: n and linearly interpolated quantiles (position p (n - 1)), one column per p."""
-    q = quantiles_of_sorted(sorted_values(df, group, value), probs)
+    q = quantiles_of_ranked(ranked_values(df, group, value), probs)
     return q.withColumnRenamed("g", group)
 
 

@@ -73,19 +73,18 @@ def _kkt_solution(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> np.
     return exact
 
 
-def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarray]:
+def _homotopy(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarray | None]:
     """Exact minimizers of 1/2 w'Qw - r'w + t |w|_1 for each t in ``targets``.
 
     Homotopy (LARS with the lasso modification): the solution is piecewise
     linear in t. Starting from w = 0 at t = max|r|, each step follows the
     direction that keeps every active correlation at +-t until a predictor
-    enters or an active coefficient reaches zero. Q must be positive definite.
+    enters or an active coefficient reaches zero. Targets it does not reach
+    stay None: tied predictors or a singular Q can end the path early.
     """
     p = len(r)
     order = sorted(range(len(targets)), key=lambda i: -targets[i])
-    out: list[np.ndarray] = [np.zeros(p) for _ in targets]
-    if p == 0:
-        return out
+    out: list[np.ndarray | None] = [None] * len(targets)
     w = np.zeros(p)
     c = r.copy()
     t = float(np.max(np.abs(c)))
@@ -104,7 +103,10 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
         steps += 1
         A = np.array(active, dtype=int)
         s = np.where(w[A] != 0, np.sign(w[A]), np.sign(c[A]))
-        d = np.linalg.solve(Q[np.ix_(A, A)], s)
+        try:
+            d = np.linalg.solve(Q[np.ix_(A, A)], s)
+        except np.linalg.LinAlgError:
+            return out
         a = Q[:, A] @ d
         target = targets[order[k]]
         gamma, event, who = t - target, "target", -1
@@ -145,6 +147,54 @@ def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarr
     return out
 
 
+def is_optimal(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray, slack: float = 1e-8) -> bool:
+    """Whether ``w`` meets the optimality conditions of the lasso problem, to ``slack`` of the largest |r|."""
+    if not np.all(np.isfinite(w)):
+        return False
+    slack *= float(np.max(np.abs(r), initial=0.0))
+    gradient = r - Q @ w
+    kept = w != 0
+    return bool(np.all(np.abs(gradient[kept] - l1 * np.sign(w[kept])) <= slack) and np.all(np.abs(gradient[~kept]) <= l1 + slack))
+
+
+def _descend(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> np.ndarray:
+    """Coordinate descent from ``w`` until the optimum is certain; it needs no unique minimum."""
+    w = w.copy()
+    gradient = r - Q @ w
+    diagonal = np.diag(Q)
+    for _ in range(400):
+        for _ in range(50):
+            for j in np.flatnonzero(diagonal > 0):
+                pull = gradient[j] + diagonal[j] * w[j]
+                new = np.sign(pull) * max(abs(pull) - l1, 0.0) / diagonal[j]
+                if new != w[j]:
+                    gradient += Q[:, j] * (w[j] - new)
+                    w[j] = new
+        exact = _kkt_solution(Q, r, l1, w)
+        for found in (exact, w):
+            if found is not None and is_optimal(Q, r, l1, found):
+                return found
+    raise ArithmeticError(f"no optimum found for an L1 penalty of {l1:g}")
+
+
+def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarray]:
+    """Minimizers of 1/2 w'Qw - r'w + t |w|_1 for each t in ``targets``, each checked for optimality.
+
+    The exact path is followed first. Where it breaks off, which tied or
+    linearly dependent predictors can cause, coordinate descent goes on from
+    the solution of the next larger penalty.
+    """
+    if len(r) == 0:
+        return [np.zeros(0) for _ in targets]
+    out = _homotopy(Q, r, targets)
+    last = np.zeros(len(r))
+    for i in sorted(range(len(targets)), key=lambda i: -targets[i]):
+        if out[i] is None or not is_optimal(Q, r, targets[i], out[i]):
+            out[i] = _descend(Q, r, targets[i], last)
+        last = out[i]
+    return out
+
+
 def solve_standardized(R: np.ndarray, r: np.ndarray, e: float, alpha: float) -> np.ndarray:
     """Minimize 1/2 w'Rw - r'w + e alpha |w|_1 + e (1 - alpha)/2 |w|^2 exactly.
 
@@ -276,7 +326,7 @@ def grid_search(
                 s = heldout_r2(fm, f, fits[(lam, alpha, f)], target)
                 fold_scores[(order, f)] = s
                 scores.append(s)
-            valid = [s for s in scores if s is not None]
+            valid = [s for s in scores if s is not None and np.isfinite(s)]
             mean = float(np.mean(valid)) if len(valid) == len(scores) and valid else None
             settings.append((order, float(lam), float(alpha), mean))
             order += 1

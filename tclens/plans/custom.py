@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.base import Estimator, Transformer
-from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.plans.study import Study, empty_without_rows, require_rows
+from tclens.plans.study import Study
+from tclens.sources.local import local_frame
 
 
 def _output_col(stage: Estimator | Transformer) -> str | None:
@@ -59,18 +60,32 @@ def vector_long_form(scored: DataFrame, key: str, output: str) -> DataFrame:
     )
 
 
-@empty_without_rows("sample_id bigint, position int, value double")
-def custom_stage_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A caller's choice of stages on the descriptors: range scaling, then Spark ML's ridge solver.
+def with_custom_stages(study: Study, **stages) -> DataFrame:
+    """(source, key, position, value): the last stage's output on the analysis rows of one table; none below two rows."""
+    if study.rows.limit(2).count() < 2:
+        return local_frame(study.spark, [], f"source string, {study.key} bigint, position int, value double")
+    scored, out = custom_pipeline(study, **stages)
+    return vector_long_form(scored, study.key, out).select(F.lit(study.spec.name).alias("source"), "*")
 
-    Returns one row per sample with its prediction from a ``LinearRegression``
-    (lambda 0.1, alpha 0) fitted on predictors scaled onto [0, 1].
+
+def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's choice of stages on both tables.
+
+    Descriptors: predictors scaled onto [0, 1], then a ``LinearRegression``
+    (lambda 0.1, alpha 0); one prediction per sample. Compositions: the light
+    elements up to neon alone, standardized, then two ``PCA`` components.
     """
-    study = Study.descriptors(spark, data_dir)
-    require_rows(study, 2)
-    scaler = MinMaxScaler(inputCol="features", outputCol="scaledFeatures")
-    model = LinearRegression(
-        featuresCol="scaledFeatures", labelCol=study.target, regParam=0.1, elasticNetParam=0.0, solver="normal"
+    descriptors, compositions = Study.descriptors(spark, data_dir), Study.compositions(spark, data_dir)
+    predictions = with_custom_stages(
+        descriptors,
+        scaler=MinMaxScaler(inputCol="features", outputCol="scaledFeatures"),
+        model=LinearRegression(
+            featuresCol="scaledFeatures", labelCol=descriptors.target, regParam=0.1, elasticNetParam=0.0, solver="normal"
+        ),
+    )
+    components = with_custom_stages(
+        compositions,
+        assembler=VectorAssembler(inputCols=list(compositions.predictors[:10]), outputCol="features"),
+        model=PCA(k=2, inputCol="scaledFeatures", outputCol="components"),
     )
-    scored, out = custom_pipeline(study, scaler=scaler, model=model)
-    return vector_long_form(scored, study.key, out)
+    return predictions.unionByName(components)

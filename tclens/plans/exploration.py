@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tclens.functions.columns import bin_index, col, range_normalize, sql_name, sql_string, trim_blank
 from tclens.operators.correlation import correlated_pairs_frame, correlation_frame, target_correlation_frame
 from tclens.operators.moments import column_ranges
-from tclens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column, quantiles_of_sorted, sorted_values
+from tclens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column, quantiles_of_ranked, ranked_values
 from tclens.plans.study import Study
 from tclens.session import new_output_dir
 from tclens.sources import tables
+from tclens.sources.local import local_frame
 
 GROUP = "number_of_elements"
 QUARTILES = [0.25, 0.5, 0.75]
@@ -80,14 +81,17 @@ def correlated_pairs_descriptors(spark: SparkSession, data_dir: str) -> DataFram
     return correlated_pairs_frame(spark, study.predictor_moments, 0.9)
 
 
+# Up to so many groups, their fences are sent to every task.
+FEW_GROUPS = 10_000
+
+
 def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot statistics of ``value`` per ``group``: exact quartiles, whiskers and outlier counts.
 
-    The sorted values are written once; quartiles, whiskers and outlier
-    counts are all read from that copy.
+    All are read from the counts of distinct values, never from the rows again.
     """
-    ordered = sorted_values(rows, group, value)
-    q = quantiles_of_sorted(ordered, QUARTILES)
+    ranked = ranked_values(rows, group, value)
+    q = quantiles_of_ranked(ranked, QUARTILES)
     fences = q.select(
         "g",
         "n",
@@ -103,12 +107,12 @@ def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
     v = F.col("v")
     # One row per group: a small side that adaptive execution broadcasts.
     tails = (
-        ordered.join(fences.select("g", "lo", "hi"), "g")
+        ranked.select("g", "v", F.col("n").alias("times")).join(fences.select("g", "lo", "hi"), "g")
         .groupBy("g")
         .agg(
             F.min(F.when(v >= F.col("lo"), v)).alias("inner_low"),
             F.max(F.when(v <= F.col("hi"), v)).alias("inner_high"),
-            F.count(F.when((v < F.col("lo")) | (v > F.col("hi")), 1)).alias("n_outliers"),
+            F.sum(F.when((v < F.col("lo")) | (v > F.col("hi")), F.col("times")).otherwise(0)).alias("n_outliers"),
         )
     )
     return fences.join(tails, "g").select(
@@ -128,6 +132,9 @@ def box_outliers(rows: DataFrame, key: str, group: str, value: str) -> DataFrame
     q = exact_quantiles(rows, group, value, [0.25, 0.75])
     iqr = quantile_column(0.75) - quantile_column(0.25)
     fences = q.select(group, (quantile_column(0.25) - WHISKER * iqr).alias("lo"), (quantile_column(0.75) + WHISKER * iqr).alias("hi"))
+    found = fences.limit(FEW_GROUPS + 1).collect()
+    if len(found) <= FEW_GROUPS:  # then the rows are compared where they are, without a shuffle on the group
+        fences = F.broadcast(local_frame(rows.sparkSession, found, fences.schema))
     v = F.col(value)
     return (
         rows.join(fences, group)
@@ -200,7 +207,8 @@ def distinct_materials_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_target_density(study: Study, features: list[str] | None = None, n_bins: int = 20) -> DataFrame:
     """(feature, x_bin, y_bin, n): binned joint counts of each feature against the target."""
     feats = features or [f for f in DENSITY_FEATURES if f in study.predictors]
-    lo, hi = column_ranges(study.rows, feats + [study.target])
+    rows = study.project(*[col(c) for c in (*feats, study.target)])
+    lo, hi = column_ranges(rows, feats + [study.target])
     y = bin_index(col(study.target), F.lit(float(lo[-1])), F.lit(float(hi[-1])), n_bins)
     cells = F.array(
         *[
@@ -212,7 +220,7 @@ def feature_target_density(study: Study, features: list[str] | None = None, n_bi
         ]
     )
     return (
-        study.rows.select(y.alias("y_bin"), F.inline(cells))
+        rows.select(y.alias("y_bin"), F.inline(cells))
         .groupBy("feature", "x_bin", "y_bin")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("feature", "x_bin", "y_bin", "n")
@@ -246,7 +254,7 @@ def explore(study: Study, out_dir: str) -> DataFrame:
         f"{out_dir}/correlation_electron_affinity"
     )
     feature_target_density(study).write.mode("overwrite").partitionBy("feature").parquet(f"{out_dir}/feature_target_density")
-    box = box_stats(study.rows.select(study.key, GROUP, study.target), GROUP, study.target)
+    box = box_stats(study.project(GROUP, study.target), GROUP, study.target)
     box.write.mode("overwrite").parquet(f"{out_dir}/box_stats")
     return spark.read.parquet(f"{out_dir}/box_stats")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tclens.functions.columns import sql_double, sql_name, sql_string
 from tclens.operators.moments import column_ranges, value_or_none
+from tclens.session import new_output_dir
 from tclens.plans.study import Study
 from tclens.sources.local import local_frame
 
@@ -32,9 +33,12 @@ def split_target(study: Study) -> tuple[DataFrame, DataFrame]:
 
 
 def split_target_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target side of the descriptor table; the predictor side is the same rows without it."""
-    target, _ = split_target(Study.descriptors(spark, data_dir))
-    return target
+    """The target side of the descriptor table; the predictor side is written beside it, to ``predictors``."""
+    target, predictors = split_target(Study.descriptors(spark, data_dir))
+    out_dir = new_output_dir(spark, "split_target")
+    predictors.write.parquet(f"{out_dir}/predictors")
+    target.write.parquet(f"{out_dir}/target")
+    return spark.read.schema(target.schema).parquet(f"{out_dir}/target")
 
 
 def assemble_features_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:

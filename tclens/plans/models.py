@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tclens.functions.columns import sql_name
 from tclens.operators.regression import (
     ELASTIC_NET_PARAMS,
     REG_PARAMS,
@@ -23,7 +25,9 @@ from tclens.operators.regression import (
     heldout_r2,
 )
 from tclens.plans.study import Study, empty_without_rows, require_rows
+from tclens.session import new_output_dir
 from tclens.sources.local import local_frame
+from tclens.sources.tables import TableSpec
 
 # Values closer to zero than this are reported as exact zeros on a lasso path.
 PATH_ZERO = 1e-9
@@ -126,7 +130,10 @@ def cv_score_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_of(study: Study) -> GridResult:
-    require_rows(study, 1)
+    """The scores of all settings; without analysis rows every score is null and none is best."""
+    if study.moments.n < 1:
+        settings = [(lam, alpha) for lam in REG_PARAMS for alpha in ELASTIC_NET_PARAMS]
+        return GridResult([(i, float(lam), float(alpha), None) for i, (lam, alpha) in enumerate(settings)], -1, {})
     return grid_search(study.fold_moments, study.target)
 
 
@@ -137,14 +144,12 @@ def grid_frame(spark: SparkSession, result: GridResult) -> DataFrame:
     )
 
 
-@empty_without_rows("grid_order int, reg_param double, elastic_net_param double, mean_r2 double, best boolean")
 def cv_grid_search_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated R² of every setting of the grid on the descriptors."""
     study = Study.descriptors(spark, data_dir)
     return grid_frame(spark, grid_search_of(study))
 
 
-@empty_without_rows("grid_order int, reg_param double, elastic_net_param double, mean_r2 double, best boolean")
 def cv_grid_search_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated R² of every setting of the grid on element amounts."""
     study = Study.compositions(spark, data_dir)
@@ -178,16 +183,73 @@ def regression_report(study: Study, reg_params=REG_PARAMS, elastic_net_params=EL
     return RegressionReport(grid_frame(study.spark, result), ranked, model)
 
 
-@empty_without_rows("rank int, position int, feature string, coefficient double, intercept double, reg_param double, elastic_net_param double, mean_r2 double")
+REPORT_SCHEMA = (
+    "rank int, position int, feature string, coefficient double, intercept double, "
+    "reg_param double, elastic_net_param double, mean_r2 double"
+)
+
+
+def written_report(study: Study) -> RegressionReport:
+    """The tuned report, with the scores of all settings written to ``grid`` in a new output folder."""
+    report = regression_report(study)
+    report.grid.write.parquet(f"{new_output_dir(study.spark, f'regression-{study.spec.name}')}/grid")
+    return report
+
+
+@empty_without_rows(REPORT_SCHEMA)
 def regression_report_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned regression of critical temperature on the descriptors, coefficients ranked."""
-    return regression_report(Study.descriptors(spark, data_dir)).coefficients
+    return written_report(Study.descriptors(spark, data_dir)).coefficients
 
 
-@empty_without_rows("rank int, position int, feature string, coefficient double, intercept double, reg_param double, elastic_net_param double, mean_r2 double")
+@empty_without_rows(REPORT_SCHEMA)
 def regression_report_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned regression on element amounts (the formula text is not a predictor)."""
-    return regression_report(Study.compositions(spark, data_dir)).coefficients
+    return written_report(Study.compositions(spark, data_dir)).coefficients
+
+
+def on_common_scale(study: Study, report: RegressionReport) -> DataFrame:
+    """The report's coefficients with ``scaled``, each times its predictor's sample deviation, ranked by that."""
+    scales = [
+        (f, float(s) if np.isfinite(s) else 0.0, float(m))
+        for f, s, m in zip(study.predictors, study.predictor_moments.std(ddof=1), study.predictor_moments.mean)
+    ]
+    scaled = report.coefficients.drop("rank").join(local_frame(study.spark, scales, "feature string, std double, mean double"), "feature")
+    scaled = scaled.withColumn("scaled", F.col("coefficient") * F.col("std"))
+    return scaled.withColumn("rank", F.row_number().over(Window.orderBy(F.abs("scaled").desc(), F.col("position"))))
+
+
+@empty_without_rows(REPORT_SCHEMA)
+def regression_report_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned report of a fit on standardized descriptors, so that units do not decide the ranks.
+
+    The penalty already weighs every predictor by its deviation. So the fit on
+    standardized predictors predicts the same as that on the raw ones; its
+    coefficients are theirs times the deviations, and its intercept is the
+    prediction for a sample of mean values.
+    """
+    study = Study.descriptors(spark, data_dir)
+    report = written_report(study)
+    centre = report.model.intercept + float(np.dot(report.model.coefficients, study.predictor_moments.mean))
+    return on_common_scale(study, report).select(
+        "rank", "position", "feature", F.col("scaled").alias("coefficient"), F.lit(centre).alias("intercept"), "reg_param", "elastic_net_param", "mean_r2"
+    )
+
+
+@empty_without_rows(REPORT_SCHEMA.replace("intercept", "scaled double, intercept"))
+def regression_report_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tuned model over descriptors and element amounts of the samples in both tables, ranked on a common scale.
+
+    The temperature is the descriptor table's.
+    """
+    left, right = Study.descriptors(spark, data_dir), Study.compositions(spark, data_dir)
+    elements = right.table.select(right.key, *[F.col(sql_name(c)) for c in right.predictors]).distinct()
+    both = left.table.distinct().join(elements, left.key)
+    spec = TableSpec("combined", left.key, left.target, left.predictors + right.predictors)
+    study = Study(spark, both, spec)
+    return on_common_scale(study, written_report(study)).select(
+        "rank", "position", "feature", "coefficient", "scaled", "intercept", "reg_param", "elastic_net_param", "mean_r2"
+    )
 
 
 def regularization_path(study: Study, reg_params=REG_PARAMS, elastic_net_param: float = 1.0) -> DataFrame:

@@ -155,9 +155,9 @@ def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = rows.selectExpr(f"{t} AS t", f"inline(array({entries}))")
     profile = cells.groupBy("position").agg(
         F.expr("count(1)").alias("total"),
-        F.expr("count_if(amount > 0)").alias("n"),
-        F.expr("avg(CASE WHEN amount > 0 THEN t END)").alias("mean_temp"),
-        F.expr("avg(CASE WHEN amount > 0 THEN amount END)").alias("mean_amount"),
+        F.expr("count_if(amount > 0 AND NOT isnan(amount))").alias("n"),
+        F.expr("avg(CASE WHEN amount > 0 AND NOT isnan(amount) THEN t END)").alias("mean_temp"),
+        F.expr("avg(CASE WHEN amount > 0 AND NOT isnan(amount) THEN amount END)").alias("mean_amount"),
     )
     return profile.selectExpr(
         "CAST(position AS INT) AS position",

@@ -13,7 +13,7 @@ from tclens.sources import tables
 from tclens.sources.uploads import (
     DELIVERY,
     file_kind,
-    is_decimal,
+    is_decimal_literal,
     is_integer,
     is_missing,
     parse_lines,
@@ -51,7 +51,8 @@ def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded data line that fails parsing or validation, written to a quarantine table."""
     path = new_output_dir(spark, "quarantine")
     write_quarantine(parse_lines(upload_lines(spark, data_dir)), path)
-    return spark.read.parquet(path).select("file_name", "line_no", "received_at", "kind", "reason", "line")
+    schema = "file_name string, line_no int, received_at timestamp, kind string, reason string, line string"
+    return spark.read.schema(schema).parquet(path).select("file_name", "line_no", "received_at", "kind", "reason", "line")
 
 
 def file_summary(parsed: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     counts = cells.groupBy("file_name", "position").agg(
         F.count(F.when(missing, 1)).alias("n_missing"),
         F.count(F.when(~missing & ~is_integer(v), 1)).alias("not_integer"),
-        F.count(F.when(~missing & ~is_decimal(v), 1)).alias("not_decimal"),
+        F.count(F.when(~missing & ~is_decimal_literal(v), 1)).alias("not_decimal"),
     )
     names = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
     joined = names.join(counts, ["file_name", "position"], "left").na.fill(0, ["n_missing", "not_integer", "not_decimal"])

@@ -8,7 +8,6 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,15 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="tclens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
     return folder
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
-    """A folder under the shared folder that no earlier run has used."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A folder under the shared folder that no earlier run has used; whoever writes to it creates it."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -33,8 +33,9 @@ TARGET_FIELD = "critical_temp"
 # A field starts at the line start or right after a comma (a zero-width
 # look-behind, so an empty field never swallows the next separator) and runs
 # over characters other than commas and quotes, quoted sections, or an
-# unclosed quote up to the end of the line.
-FIELD_PATTERN = r'(?<=^|,)((?:[^,"]|"[^"]*"|"[^"]*\z)*)'
+# unclosed quote up to the end of the line. The possessive repeats never
+# step back, so a field may be as long as a line.
+FIELD_PATTERN = r'(?<=^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
 # Anchored with \z: Java's $ would also match before a final line break.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -88,6 +89,11 @@ def is_decimal(f: Column) -> Column:
     return f.rlike(DECIMAL_PATTERN) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
+def is_decimal_literal(f: Column) -> Column:
+    """Written as a decimal number, whatever its size."""
+    return f.rlike(DECIMAL_PATTERN)
+
+
 def is_missing(f: Column) -> Column:
     return f.isin(*MISSING_MARKERS)
 

@@ -1,15 +1,16 @@
 """Streaming ingest of upload lines: current sample versions, quarantine and counts.
 
-The stream reads upload lines as they arrive. Copies of a row (same file,
-line and arrival time) are dropped by Spark's streaming de-duplication,
-whose state lives in the checkpoint. Each micro-batch then
+The stream reads upload lines as they arrive, in any order and however late.
+Copies of a row (same file, line and arrival time) change nothing: every
+output is a maximum or a set of line keys. Each micro-batch
 
 1. appends the headers it carries to a header store partitioned by arrival
    date, and reads back only the dates its lines need; lines whose header
    has not arrived yet are kept as pending and retried by the next batch;
 2. classifies the lines it can parse (see ``tclens.sources.uploads``);
-3. writes invalid lines to the quarantine table and counts of valid and
-   invalid lines per arrival hour and file kind;
+3. writes invalid lines to the quarantine table, and the key and outcome of
+   every checked line, from which lines are counted once per arrival hour and
+   file kind;
 4. writes its newest valid line per (kind, sample_id) as an update. The
    current-version table is the latest full snapshot merged with the
    updates after it, keeping per key the line with the latest sent_at
@@ -42,8 +43,6 @@ from tclens.sources.local import local_frame
 from tclens.sources.uploads import DELIVERY, KEY_COLUMNS, parse_lines, valid_records
 
 UPLOAD_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string"
-# Copies of a row share its arrival time, so a short watermark delay bounds the de-duplication state.
-DEDUP_DELAY = "1 hour"
 VERSION_ORDER = ["sent_at", "received_at", "file_name", "line_no"]
 CURRENT_COLUMNS = ["kind", "sample_id", "file_name", "line_no", "sent_at", "received_at", "critical_temp", "line"]
 
@@ -175,11 +174,10 @@ def _process(layout: StreamLayout, outputs: frozenset[str]):
                     "file_name", "line_no", "received_at", "kind", "reason", "line"
                 ).write.mode("overwrite").parquet(layout.batch("quarantine", batch_id))
             if "counts" in outputs:
-                counted = parsed.filter(F.col("status").isin("valid", "bad"))
-                counted.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "kind").agg(
-                    F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
-                    F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
-                ).write.mode("overwrite").parquet(layout.batch("counts", batch_id))
+                checked = parsed.filter(F.col("status").isin("valid", "bad"))
+                checked.select(*KEY_COLUMNS, "kind", "status").write.mode("overwrite").parquet(
+                    layout.batch("checked", batch_id)
+                )
             if "current" in outputs:
                 _newest(valid_records(parsed).select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(
                     layout.batch("updates", batch_id)
@@ -200,28 +198,19 @@ def start_upload_stream(
     root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
     outputs: frozenset[str] = ALL_OUTPUTS,
 ) -> StreamingQuery:
-    """Start the ingest stream over parquet files of upload lines in the folder ``source``.
+    """Start the ingest stream over parquet files of upload lines in the folder (or glob) ``source``.
 
-    ``file_pattern`` limits the files read (a glob on file names).
     ``outputs`` chooses the tables kept: any of ``current``, ``quarantine``
     and ``counts``. ``root`` holds the outputs and the checkpoint;
     restarting with the same ``root`` resumes after the last committed batch.
     """
     layout = StreamLayout(root.rstrip("/"))
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = (
-        reader.parquet(source)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(KEY_COLUMNS)
-    )
-    writer = stream.writeStream.foreachBatch(_process(layout, frozenset(outputs))).option(
+    writer = reader.parquet(source).writeStream.foreachBatch(_process(layout, frozenset(outputs))).option(
         "checkpointLocation", layout.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -258,13 +247,18 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Valid and invalid line counts per arrival hour and kind, summed over committed batches."""
+    """Valid and invalid lines per arrival hour (UTC) and kind; a line that arrived in several batches counts once."""
     layout = StreamLayout(root.rstrip("/"))
-    schema = "hour timestamp, kind string, valid_lines bigint, bad_lines bigint"
+    schema = "file_name string, line_no int, received_at timestamp, kind string, status string"
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
     return (
-        _read_batches(spark, layout, "counts", schema, 2**62)
-        .groupBy("hour", "kind")
-        .agg(F.sum("valid_lines").cast("long").alias("valid_lines"), F.sum("bad_lines").cast("long").alias("bad_lines"))
+        _read_batches(spark, layout, "checked", schema, 2**62)
+        .distinct()
+        .groupBy(hour.alias("hour"), "kind")
+        .agg(
+            F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
+            F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
+        )
     )
 
 
@@ -273,26 +267,30 @@ def run_to_end(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     outputs: frozenset[str] = ALL_OUTPUTS,
 ) -> None:
     """Process everything available in ``source`` and stop."""
-    query = start_upload_stream(spark, source, root, max_files_per_trigger, True, file_pattern, outputs)
+    query = start_upload_stream(spark, source, root, max_files_per_trigger, True, outputs)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _lines_source(data_dir: str) -> str:
+    """The upload lines as a glob, which a stream accepts for a single file and for a folder of part files."""
+    return f"{data_dir}/upload_lines.parque[t]"
+
+
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines into the current-version table and return it."""
     root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet", outputs=frozenset({"current", "quarantine"}))
+    run_to_end(spark, _lines_source(data_dir), root, outputs=frozenset({"current", "quarantine"}))
     return current_versions(spark, root).select("kind", "sample_id", "file_name", "line_no", "sent_at", "critical_temp")
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines and return valid and invalid counts per arrival hour and kind."""
     root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, data_dir, root, file_pattern="upload_lines.parquet", outputs=frozenset({"counts"}))
+    run_to_end(spark, _lines_source(data_dir), root, outputs=frozenset({"counts"}))
     return hourly_counts(spark, root)
 
