@@ -31,8 +31,8 @@ _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _CHUNK_BITS = 9  # chunks have 512 bytes on average
 
 # What one worker remembers: chunks up to so many bytes together, words up to a number and a length.
-_CHUNK_MEMORY = 48 << 20
-_WORD_MEMORY = 600_000
+_CHUNK_MEMORY = 16 << 20
+_WORD_MEMORY = 250_000
 _WORD_LENGTH = 64
 
 
@@ -116,8 +116,8 @@ class ChunkEncoder:
             self.words.clear()
         return b"".join(out)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: bytes) -> str:
+        return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
 
 
 @lru_cache(maxsize=1)
@@ -130,7 +130,7 @@ def _all_ids(texts: pa.Array, encoder: ChunkEncoder):
     data, offsets = utf8(texts)
     view, at = memoryview(data), offsets.tolist()
     for a, b in zip(at[:-1], at[1:]):
-        yield np.frombuffer(encoder.encode(bytes(view[a:b])), dtype="<u4")
+        yield encoder.encode(bytes(view[a:b]))
 
 
 def _definition(spark: SparkSession, tokenizer_dir: str | None):
@@ -147,9 +147,9 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_dir: str | None = Non
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         ids = list(_all_ids(texts, _encoder(definition.value)))
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        values = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+        values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(ends, values)
 
     return encoded(text)
 
@@ -163,8 +163,8 @@ def token_digests(spark: SparkSession, text: Column, tokenizer_dir: str | None =
         encoder = _encoder(definition.value)
         counts, ids_sha, text_sha = [], [], []
         for ids in _all_ids(texts, encoder):
-            counts.append(len(ids))
-            ids_sha.append(hashlib.sha256(ids.tobytes()).hexdigest())
+            counts.append(len(ids) // 4)
+            ids_sha.append(hashlib.sha256(ids).hexdigest())
             text_sha.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
