@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tclens.llm.tables import fold, stored, table
 from tclens.llm.words import Words, mixed, signed, word_hashes
 
 START, END = np.uint64(11), np.uint64(12)
+# The texts' pairs are looked up in so many parts, one after the other, which divides the disk they take.
+_PAIR_PARTS = 2
 _MOST_DISCOUNTED = 5  # counts above this are taken as they are
 
 
@@ -194,13 +197,19 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
         )
     )
     by_word = stored(by_word, "lm-by-word")
-    by_pair = (
-        _counted(documents, "doc_id long, before long, word long", pairs_of)
-        .join(model.pairs.hint("shuffle_hash"), ["before", "word"])
-        .groupBy("doc_id")
-        .agg(F.sum("gain").alias("by_pair"))
-    )
-    by_pair = stored(by_pair, "lm-by-pair").withColumnRenamed("doc_id", "its_id")
+    # One hash names a pair here, so half as much is shuffled as with both words.
+    pair = F.xxhash64("before", "word").alias("pair")
+    parts = []
+    for part in range(_PAIR_PARTS):
+        own = F.pmod("pair", F.lit(_PAIR_PARTS)) == part
+        gains = (
+            _counted(documents, "doc_id long, before long, word long", pairs_of)
+            .select("doc_id", pair)
+            .where(own)
+            .join(model.pairs.select(pair, "gain").where(own).hint("shuffle_hash"), "pair")
+        )
+        parts.append(stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "lm-by-pair"))
+    by_pair = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("its_id")).agg(F.sum("gain").alias("by_pair"))
     return by_word.join(by_pair, by_word["doc_id"].eqNullSafe(by_pair["its_id"]), "left").select(
         "doc_id",
         "n_tokens",

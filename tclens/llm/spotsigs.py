@@ -25,7 +25,8 @@ CHAIN = 3  # content words per signature
 
 _ANY = "|".join(sorted(set(ANCHORS), key=lambda w: (-len(w), w)))
 # A run of common words is tied to the content word after it by its last word and a mark.
-_RUN = rf"(?<!\S)(?:(?:{_ANY})\s+)*({_ANY})\s+(?=\S)"
+# The possessive repeat never steps back, so a run may be of any length.
+_RUN = rf"(?<!\S)(?:({_ANY})\s+)++(?=\S)"
 _SPOT = rf"(?<!\S)(?=([^\s\x01]+\x01\S+(?:\s+\S+){{0,{CHAIN - 1}}}))\S"
 
 

@@ -121,7 +121,7 @@ def test_toxicity_of_held_out_texts(spark):
 
 
 def test_fingerprints_of_texts_and_edits(spark):
-    texts = [prose(i) for i in range(6)] + odd_texts()
+    texts = [prose(i) for i in range(6)] + ["the of and " * 20_000 + "end"] + odd_texts()
     rows = {x.doc_id: x for x in fingerprint_documents(table(spark, texts)).collect()}
     plain = [t or "" for t in texts]
     for i, text in enumerate(plain):
