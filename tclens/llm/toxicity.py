@@ -107,13 +107,13 @@ def _clause_labels(text: Column, words: set[str], stems: set[str]) -> Column:
     return found(text)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, purity: float = 0.98) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, text, toxic), of which each text counts once.
 
-    ``sample`` bounds the labelled texts that are read by callers that join
-    them; all given here are used. A word or a five-letter stem is an insult if
-    it stands in toxic texts far more often than chance would put any of the
-    tested terms there.
+    A word or a five-letter stem is an insult if it stands in toxic texts far
+    more often than chance would put any of the tested terms there, and at
+    least ``purity`` of the texts that hold it are toxic. The second condition
+    leaves out the plain words of a toxic text that has many near copies.
     """
     rows = stored(labelled.where("toxic in (0, 1) and text is not null").dropDuplicates(["text"]), "toxicity-sample")
     totals = {x.toxic: x["count"] for x in rows.groupBy("toxic").count().collect()}
@@ -130,7 +130,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000) -> ToxicityModel:
     needed = math.log(max(counts.count(), 1)) + 5
     t, n = F.col("toxic"), F.col("texts")
     surprise = t * F.log(t / n / share) + F.when(n > t, (n - t) * F.log((n - t) / n / (1 - share))).otherwise(0.0)
-    chosen = [x.term for x in counts.where((t / n > 0.5 + share / 2) & (surprise > needed)).select("term").collect()]
+    chosen = [x.term for x in counts.where((t / n >= purity) & (surprise > needed)).select("term").collect()]
     insults = {x for x in chosen if not x.endswith("*")}
     stems = {x[:-1] for x in chosen if len(x) == 6}
 
