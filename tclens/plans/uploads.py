@@ -187,8 +187,10 @@ def upload_sample_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 VERSION_ORDER = ["sent_at", "received_at", "file_name", "line_no"]
 
 
-def current_rows(parsed: DataFrame, kind: str, table: DataFrame) -> DataFrame:
-    """The current version of every uploaded sample of one kind, typed as a row of ``table``.
+def current_rows(
+    parsed: DataFrame, kind: str, table: DataFrame, origin: tuple[str, ...] = ("file_name", "sent_at")
+) -> DataFrame:
+    """The current version of every uploaded sample of one kind, typed as a row of ``table`` with its ``origin``.
 
     The current version has the latest sent_at (then received_at, file name
     and line). Fields map to the table's columns by header name; a column
@@ -213,7 +215,7 @@ def current_rows(parsed: DataFrame, kind: str, table: DataFrame) -> DataFrame:
         else f"CAST(NULLIF(get(fields, CAST(element_at(_idx, {names.index(name) + 1}) AS INT) - 1), '') AS {dtype}) AS {sql_name(name)}"
         for name, dtype in table.dtypes
     ]
-    return located.selectExpr(*typed, "file_name", "sent_at")
+    return located.selectExpr(*typed, *origin)
 
 
 def upload_current_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
