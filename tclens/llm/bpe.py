@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,10 @@ _CHUNK_MEMORY = 16 << 20
 _WORD_MEMORY = 250_000
 _WORD_LENGTH = 64
 
+# Words are encoded this many at a time, with a symbol between them that is one token when it stands alone.
+_TOGETHER = 64
+_BAR = "|"
+
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """Ends of the content-defined chunks of a text's bytes, by a gear hash over the last 32 bytes."""
@@ -52,69 +57,86 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        (self.bar,) = self.tokenizer.encode(_BAR, add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {}
-        self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
+        self.older_words: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, bytes] = {}
         self.chunk_bytes = 0
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8") for w in words]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _word(self, word: bytes) -> bytes:
-        if word not in self.words:
-            if len(word) > _WORD_LENGTH:
-                return self._encode([word])[0]
-            self._learn([word])
-        return self.words[word]
-
-    def _learn(self, words: list[bytes]) -> None:
-        self.words.update(zip(words, self._encode(words)))
-
-    def _inner(self, words: list[bytes]) -> bytes:
-        known = self.words
-        new = list({w for w in words if w not in known})
+    def _encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Every word with its ids."""
+        plain = [w for w in words if _BAR.encode() not in w]
+        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        groups += [[w] for w in words if _BAR.encode() in w]
+        texts = [f" {_BAR} ".join([w.decode("utf-8") for w in group]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            joined, start = ids.tobytes(), 0
+            if len(group) > 1:
+                for word, bar in zip(group, (np.flatnonzero(ids == self.bar) * 4).tolist()):
+                    yield word, joined[start:bar]
+                    start = bar + 4
+            yield group[-1], joined[start:]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Make the ids of ``words`` known, from the older memory where it has them."""
+        older = self.older_words
+        self.words.update([(w, older[w]) for w in words if w in older])
+        new = [w for w in words if w not in older]
         if new:
-            self._learn(new)
-        ids = b"".join([known[w] for w in words])
-        for w in new:
-            if len(w) > _WORD_LENGTH:
-                del known[w]
-        return ids
+            self.words.update(self._encode(new))
 
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
-        """The piece before the first blank, the ids of the whole words, the piece after the last blank."""
-        first, last = chunk.find(b" "), chunk.rfind(b" ")
-        if first < 0:
-            return None
-        return chunk[:first], self._inner(chunk[first:last].split()), chunk[last + 1 :]
+    def _ids(self, words: list[bytes]) -> bytes:
+        known = self.words
+        return b"".join([known[w] for w in words])
 
     def encode(self, text: bytes) -> bytes:
         text = text.translate(_BLANKS)
-        out, open_word, start = [], b"", 0
+        # Pieces of the text in order: whole words of a chunk, or a word put together at a joint.
+        pieces: list[tuple[bytes | None, list[bytes]]] = []
+        missing: set[bytes] = set()
+        open_word, start = b"", 0
         for end in chunk_ends(np.frombuffer(text, dtype=np.uint8)).tolist() if text else ():
             chunk, start = text[start:end], end
-            if chunk in self.chunks:
-                parts = self.chunks[chunk]
-            else:
-                parts = self.chunks[chunk] = self._chunk(chunk)
-                self.chunk_bytes += len(chunk) + (len(parts[1]) if parts else 0) + 300
-            if parts is None:
+            first, last = chunk.find(b" "), chunk.rfind(b" ")
+            if first < 0:
                 open_word += chunk
                 continue
-            open_word += parts[0]
+            open_word += chunk[:first]
             if open_word:
-                out.append(self._word(open_word))
-            out.append(parts[1])
-            open_word = parts[2]
+                pieces.append((None, [open_word]))
+            inner = chunk[first:last]
+            pieces.append((inner, [] if inner in self.chunks else inner.split()))
+            open_word = chunk[last + 1 :]
         if open_word:
-            out.append(self._word(open_word))
+            pieces.append((None, [open_word]))
+        for _, words in pieces:
+            missing.update([w for w in words if w not in self.words])
+        if missing:
+            self._learn(missing)
+
+        out = []
+        for inner, words in pieces:
+            if inner in self.chunks:
+                out.append(self.chunks[inner])
+                continue
+            out.append(self._ids(words))
+            if inner:
+                self.chunks[inner] = out[-1]
+                self.chunk_bytes += len(inner) + len(out[-1]) + 200
+        self._forget(missing)
+        return b"".join(out)
+
+    def _forget(self, learned: set[bytes]) -> None:
+        """Keep the memory within its bounds; words in use outlast the others."""
+        for w in learned:
+            if len(w) > _WORD_LENGTH:
+                del self.words[w]
+        if len(self.words) > _WORD_MEMORY // 2:
+            self.older_words, self.words = self.words, {}
         if self.chunk_bytes > _CHUNK_MEMORY:
             self.chunks.clear()
             self.chunk_bytes = 0
-        if len(self.words) > _WORD_MEMORY:
-            self.words.clear()
-        return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
