@@ -81,7 +81,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 400, centroids
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     sample = (
         rows.select("doc_id", "text", "lang")
-        .join(sizes, "lang")
+        .join(F.broadcast(sizes), "lang")  # a row per language, as the model has
         .where(draw < sample_per_language / F.col("texts"))
         .select("lang", "text")
         .toArrow()
