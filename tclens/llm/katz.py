@@ -4,7 +4,7 @@ Bigram counts are discounted by Good-Turing; the mass so freed in each context
 is given to the words not seen there, in proportion to their unigram
 probability, by a weight that makes every context sum to exactly one. Words
 never seen in training share one outcome, whose probability is the mass freed
-from the unigram counts. Pairs seen once are left to the backoff.
+from the unigram counts. Every pair seen in training has its own probability.
 
 The model is a table of words and a table of pairs. A text's score is the sum
 over its tokens of either the pair's own probability or the context's backoff
@@ -21,15 +21,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tclens.llm.tables import fold, stored, table
 from tclens.llm.words import Words, mixed, signed, word_hashes
 
 START, END = np.uint64(11), np.uint64(12)
-# The texts' pairs are looked up in so many parts, one after the other, which divides the disk they take.
-_PAIR_PARTS = 2
+# Pairs are counted and looked up in so many parts (a power of two), one after the other, which divides the disk they take.
+_PAIR_PARTS = 4
 _MOST_DISCOUNTED = 5  # counts above this are taken as they are
 
 
@@ -48,7 +48,16 @@ def _with_end(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mixed(before * np.uint64(3) + token)
+    """One hash for two tokens in order; ``_pair_of`` gives the same in Spark."""
+    return before ^ (token << np.uint64(21) | token >> np.uint64(43))
+
+
+def _pair_of(before: str, word: str) -> Column:
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 21).bitwiseOR(F.shiftrightunsigned(word, 43)))
+
+
+def _in_part(pair: np.ndarray, part: int) -> np.ndarray:
+    return np.flatnonzero(pair & np.uint64(_PAIR_PARTS - 1) == part)
 
 
 def _counted(documents: DataFrame, schema: str, rows_of) -> DataFrame:
@@ -74,12 +83,14 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return _counted(documents, "word long, n long", rows).groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def pair_counts(documents: DataFrame) -> DataFrame:
-    """(before, word, count) over all tokens of the texts and the tokens before them."""
+def pair_counts(documents: DataFrame, part: int) -> DataFrame:
+    """(before, word, count) over the tokens of the texts and the tokens before them, for one part of the pairs."""
 
     def rows(ids, owner, before, token):
-        _, at, n = np.unique(_pair(before, token), return_index=True, return_counts=True)
-        return signed(before[at]), signed(token[at]), n
+        pair = _pair(before, token)
+        own = _in_part(pair, part)
+        _, at, n = np.unique(pair[own], return_index=True, return_counts=True)
+        return signed(before[own[at]]), signed(token[own[at]]), n
 
     return _counted(documents, "before long, word long, n long", rows).groupBy("before", "word").agg(F.sum("n").alias("count"))
 
@@ -106,9 +117,9 @@ def _discounted(count: Column, factors: list[float]) -> Column:
 
 @dataclass
 class KatzModel:
-    """``words`` (word, count, log_p, log_backoff), ``pairs`` (pair, gain), and the figures they share.
+    """``words`` (word, count, log_p, log_backoff), ``pairs`` (before, word, gain), and the figures they share.
 
-    ``gain`` is how much a kept pair's log probability exceeds that by backoff.
+    ``gain`` is how much a seen pair's log probability exceeds that by backoff.
     """
 
     words: DataFrame
@@ -132,30 +143,34 @@ def fit_katz(documents: DataFrame) -> KatzModel:
     p = _discounted(F.col("count"), factors) * scale / max(tokens, 1)
     words = words.select("word", "count", p.alias("p"))
 
-    seen = Observation()
-    pairs = pair_counts(documents).observe(seen, *tally, F.coalesce(F.sum(F.when(F.col("before") == int(START), F.col("count"))), F.lit(0)).alias("texts"))
-    pairs = stored(pairs.where("count > 1"), "lm-pairs")
-    of_count = seen.get
-    factors = discounts({r: of_count[f"n{r}"] for r in range(1, _MOST_DISCOUNTED + 2)})
+    known = words.select("word", "p")
+    pairs = reduce(DataFrame.unionByName, [stored(pair_counts(documents, part).join(known, "word"), "lm-pairs") for part in range(_PAIR_PARTS)])
+    texts = F.coalesce(F.sum(F.when(F.col("before") == int(START), F.col("count"))), F.lit(0)).alias("texts")
+    of_count = pairs.agg(*tally, texts).first()
+    own = _discounted(F.col("count"), discounts({r: of_count[f"n{r}"] for r in range(1, _MOST_DISCOUNTED + 2)}))
     contexts = words.select(F.col("word").alias("before"), F.col("count").alias("times")).unionByName(
         documents.sparkSession.range(1).select(F.lit(int(START)).alias("before"), F.lit(of_count["texts"]).alias("times"))
     )
-    pairs = pairs.join(words.select("word", "p"), "word").join(contexts, "before")
-    pairs = stored(pairs.withColumn("own", _discounted(F.col("count"), factors) / F.col("times")).select("before", "word", "own", "p"), "lm-own")
+    # A context whose pairs are all frequent frees nothing by itself; its pairs then give way a little.
+    freed = F.greatest(1 - F.col("own") / F.col("times"), 1 / (F.col("times") + 1))
+    backoff = pairs.groupBy("before").agg(F.sum(own).alias("own"), F.sum("p").alias("p")).join(contexts, "before")
     backoff = stored(
-        pairs.groupBy("before").agg(
-            F.log10(F.greatest(1 - F.sum("own"), F.lit(1e-12)) / F.greatest(1 - F.sum("p"), F.lit(1e-12))).alias("log_backoff")
+        backoff.select(
+            "before",
+            F.log10(freed / F.greatest(1 - F.col("p"), F.lit(1e-12))).alias("log_backoff"),
+            F.log10((1 - freed) / F.col("own")).alias("log_scale"),
         ),
         "lm-backoff",
     )
-    gains = pairs.join(backoff, "before").select("before", "word", (F.log10("own") - F.col("log_backoff") - F.log10("p")).alias("gain"))
+    shift = backoff.select("before", (F.col("log_scale") - F.col("log_backoff")).alias("shift"))
+    gains = pairs.select("before", "word", F.log10(own / F.col("p")).alias("gain")).join(shift, "before")
     start = backoff.where(F.col("before") == int(START)).first()
     words = words.join(backoff, words["word"] == backoff["before"], "left").select(
         "word", "count", F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
     )
     return KatzModel(
         stored(words, "lm-model-words"),
-        stored(gains, "lm-model-pairs"),
+        gains.select("before", "word", (F.col("gain") + F.col("shift")).alias("gain")),
         tokens,
         row.distinct,
         math.log10(unseen),
@@ -177,9 +192,6 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
         at = at[order]
         return ids.take(pa.array(owner[at])), signed(token[at]), n[order].astype(np.int32)
 
-    def pairs_of(ids, owner, before, token):
-        return ids.take(pa.array(owner)), signed(before), signed(token)
-
     total = model.tokens + model.distinct + 1
     known = F.col("count").isNotNull()
     by_word = (
@@ -197,17 +209,18 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
         )
     )
     by_word = stored(by_word, "lm-by-word")
-    # One hash names a pair here, so half as much is shuffled as with both words.
-    pair = F.xxhash64("before", "word").alias("pair")
     parts = []
     for part in range(_PAIR_PARTS):
-        own = F.pmod("pair", F.lit(_PAIR_PARTS)) == part
-        gains = (
-            _counted(documents, "doc_id long, before long, word long", pairs_of)
-            .select("doc_id", pair)
-            .where(own)
-            .join(model.pairs.select(pair, "gain").where(own).hint("shuffle_hash"), "pair")
-        )
+
+        def pairs_of(ids, owner, before, token, part=part):
+            pair = _pair(before, token)
+            own = _in_part(pair, part)
+            return ids.take(pa.array(owner[own])), signed(pair[own])
+
+        # One hash names a pair here, so half as much is shuffled as with both words.
+        pair = _pair_of("before", "word")
+        known_pairs = model.pairs.where(pair.bitwiseAND(F.lit(_PAIR_PARTS - 1)) == part).select(pair.alias("pair"), "gain")
+        gains = _counted(documents, "doc_id long, pair long", pairs_of).join(known_pairs.hint("shuffle_hash"), "pair")
         parts.append(stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "lm-by-pair"))
     by_pair = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("its_id")).agg(F.sum("gain").alias("by_pair"))
     return by_word.join(by_pair, by_word["doc_id"].eqNullSafe(by_pair["its_id"]), "left").select(

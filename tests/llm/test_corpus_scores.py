@@ -86,6 +86,16 @@ def test_language_model_is_normalised_and_learns(spark):
     assert fit_katz(docs.limit(0)).tokens == 0
 
 
+def test_pairs_seen_once_have_their_own_probability(spark):
+    docs = table(spark, ["red fox runs", "blue fox sleeps", "old owl sleeps", "old owl runs", "red owl"] + ["tick tock"] * 9)
+    model = fit_katz(docs)
+    counts = Counter(pair for x in docs.collect() for w in [x.text.split()] for pair in zip([None, *w], [*w, None]))
+    assert model.pairs.count() == len(counts)
+    asked = table(spark, ["red fox sleeps", "blue owl fox", "tick owl"])
+    scores = {x.doc_id: x.score for x in score_texts(asked, model).collect()}
+    assert scores[0] > scores[1] and scores[2] > -9  # a word always followed by the same one leaves room for others
+
+
 def test_discounts_stay_between_zero_and_one():
     assert all(0 < d < 1 for d in discounts({1: 1000, 2: 400, 3: 220, 4: 140, 5: 100, 6: 70}))
     assert all(0 < d < 1 for d in discounts({})) and all(0 < d < 1 for d in discounts({1: 1, 2: 50}))
