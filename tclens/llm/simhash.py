@@ -148,6 +148,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, once; rows without an id go."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One row of every near-duplicate group: that with the smallest id, rows without an id last, then by a hash of the text.
+
+    Groups are found over rows, so missing or reused ids neither join groups nor lose one.
+    """
+    text_hash = F.xxhash64("text")
+    prints = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text")).alias("fingerprint"))
+    prints = stored(prints.distinct(), "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    # A fingerprint is its own node here: ids may be missing or name several texts.
+    nodes = stored(prints.groupBy("fingerprint").agg(first), "simhash-nodes")
+    groups = near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"))
+    kept = (
+        nodes.join(groups, nodes["fingerprint"] == groups["node"], "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
+    )
+    found = docs.withColumn("_text_hash", text_hash)
+    same = found["doc_id"].eqNullSafe(F.col("_kept_id")) & (found["_text_hash"] == F.col("_kept_hash"))
+    return found.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
