@@ -60,10 +60,8 @@ def _kkt_solution(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> np.
     signs = np.sign(w[active])
     exact = np.zeros_like(w)
     if len(active):
-        try:
-            exact[active] = np.linalg.solve(Q[np.ix_(active, active)], r[active] - l1 * signs)
-        except np.linalg.LinAlgError:
-            return None
+        # Least squares gives tied predictors equal shares.
+        exact[active] = np.linalg.lstsq(Q[np.ix_(active, active)], r[active] - l1 * signs, rcond=1e-13)[0]
         if np.any(np.sign(exact[active]) != signs):
             return None
     grad = r - Q @ exact
@@ -157,42 +155,90 @@ def is_optimal(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray, slack: fl
     return bool(np.all(np.abs(gradient[kept] - l1 * np.sign(w[kept])) <= slack) and np.all(np.abs(gradient[~kept]) <= l1 + slack))
 
 
-def _descend(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> np.ndarray:
-    """Coordinate descent from ``w`` until the optimum is certain; it needs no unique minimum."""
-    w = w.copy()
-    gradient = r - Q @ w
-    diagonal = np.diag(Q)
-    for _ in range(400):
-        for _ in range(50):
-            for j in np.flatnonzero(diagonal > 0):
-                pull = gradient[j] + diagonal[j] * w[j]
-                new = np.sign(pull) * max(abs(pull) - l1, 0.0) / diagonal[j]
-                if new != w[j]:
-                    gradient += Q[:, j] * (w[j] - new)
-                    w[j] = new
-        exact = _kkt_solution(Q, r, l1, w)
-        for found in (exact, w):
-            if found is not None and is_optimal(Q, r, l1, found):
-                return found
-    raise ArithmeticError(f"no optimum found for an L1 penalty of {l1:g}")
+def _may_differ(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray) -> bool:
+    """Whether a predictor left out pulls as hard as those kept, so that it could replace one of them."""
+    pull = np.abs(r - Q @ w)
+    return l1 > 0 and bool(np.any(pull[w == 0] >= l1 * (1.0 - 1e-9))) and bool(np.any(w))
+
+
+def unpenalized(Q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """A minimizer of 1/2 w'Qw - r'w."""
+    return np.linalg.lstsq(Q, r, rcond=1e-14)[0]
+
+
+def optimality_gap(Q: np.ndarray, r: np.ndarray, l1: float, w: np.ndarray, free: np.ndarray | None = None) -> float:
+    """At most this much lies between the lasso objective at ``w`` and its minimum.
+
+    Any v whose pulls r - Qv stay within the penalty bounds the minimum by
+    -1/2 v'Qv. Such a v lies between ``w`` and the unpenalized solution
+    ``free``, which has no pulls.
+    """
+    excess = max(float(np.max(np.abs(r - Q @ w), initial=0.0)) / l1 - 1.0, 0.0)
+    v = (w + excess * (unpenalized(Q, r) if free is None else free)) / (1.0 + excess)
+    return float(0.5 * (w @ Q @ w + v @ Q @ v) - r @ w + l1 * np.sum(np.abs(w)))
+
+
+# As a share of the variance that the predictors can explain. Predictions are then off by about a millionth of the target's deviation.
+PROVEN_GAP = 1e-12
+
+
+def _interior_point(Q: np.ndarray, r: np.ndarray, l1: float) -> np.ndarray:
+    """Minimizer of 1/2 w'Qw - r'w + l1 |w|_1 for any Q, tied and dependent predictors included.
+
+    ``w`` is the difference of two positive parts (rows of ``x``), and every
+    part has a positive multiplier in ``z``. Newton steps, corrected for their
+    own second-order error, drive the products x z to zero. Tied predictors
+    share their weight. The steps end at a proven gap.
+    """
+    p = len(r)
+    signs = np.array([[1.0], [-1.0]])
+    x, z = np.ones((2, p)), np.full((2, p), max(l1, float(np.max(np.abs(r)))))
+    free = unpenalized(Q, r)
+    enough = PROVEN_GAP * float(r @ free)
+    best, gap = np.zeros(p), optimality_gap(Q, r, l1, np.zeros(p), free)
+    for _ in range(100):
+        off = l1 - signs * (r - Q @ (x[0] - x[1])) - z
+        ratio = x / z
+        size = np.sqrt(ratio.sum(axis=0))
+        system = np.eye(p) + size[:, None] * Q * size
+
+        def newton(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+            """The steps of x and z that bring x z to ``products`` to first order, and how far they can go."""
+            free = products / z - x - ratio * off
+            turned = signs * (Q @ (size * np.linalg.solve(system, (free[0] - free[1]) / size))) + off
+            dx, dz = products / z - x - ratio * turned, turned
+            shrink = max(float(np.max(-dx / x)), float(np.max(-dz / z)))
+            return dx, dz, min(1.0, 1.0 / shrink) if shrink > 0 else 1.0
+
+        mean = float(np.mean(x * z))
+        dx, dz, length = newton(np.zeros((2, p)))
+        reached = float(np.mean((x + length * dx) * (z + length * dz)))
+        dx, dz, length = newton(mean * (reached / mean) ** 3 - dx * dz)
+        length *= 0.995
+        x, z = x + length * dx, z + length * dz
+        if not (np.all(x > 0) and np.all(z > 0)):
+            break  # the numbers have no digits left to improve
+        w = np.where(np.any(x > z, axis=0), x[0] - x[1], 0.0)
+        for found in (w, _kkt_solution(Q, r, l1, w)):
+            if found is not None and (own := optimality_gap(Q, r, l1, found, free)) < gap:
+                best, gap = found, own
+        if gap <= enough:
+            return best
+    raise ArithmeticError(f"the fit for an L1 penalty of {l1:g} ended {gap:g} above the optimum")
 
 
 def l1_path(Q: np.ndarray, r: np.ndarray, targets: list[float]) -> list[np.ndarray]:
     """Minimizers of 1/2 w'Qw - r'w + t |w|_1 for each t in ``targets``, each checked for optimality.
 
-    The exact path is followed first. Where it breaks off, which tied or
-    linearly dependent predictors can cause, coordinate descent goes on from
-    the solution of the next larger penalty.
+    The exact path is followed first. Tied or linearly dependent predictors can
+    break it off or leave several minimizers; an interior-point method then
+    finds the one in which tied predictors share their weight.
     """
     if len(r) == 0:
         return [np.zeros(0) for _ in targets]
     out = _homotopy(Q, r, targets)
-    last = np.zeros(len(r))
-    for i in sorted(range(len(targets)), key=lambda i: -targets[i]):
-        if out[i] is None or not is_optimal(Q, r, targets[i], out[i]):
-            out[i] = _descend(Q, r, targets[i], last)
-        last = out[i]
-    return out
+    settled = [w is not None and is_optimal(Q, r, t, w) and not _may_differ(Q, r, t, w) for t, w in zip(targets, out)]
+    return [w if done else _interior_point(Q, r, t) for t, w, done in zip(targets, out, settled)]
 
 
 def solve_standardized(R: np.ndarray, r: np.ndarray, e: float, alpha: float) -> np.ndarray:

@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from tclens.operators.moments import fold_moments, fold_moments_of_array
-from tclens.operators.regression import fit_linear, grid_search, l1_path, solve_standardized
+from tclens.operators import regression
+from tclens.operators.regression import REG_PARAMS, fit_linear, grid_search, l1_path, optimality_gap, solve_standardized
 from tclens.plans import models
 from tclens.plans.study import Study
 from tclens.sources.tables import analysis_rows, spec_from_schema
@@ -89,6 +90,78 @@ def test_lasso_path_shares_one_homotopy():
         assert w == pytest.approx(solve_standardized(R, r, t, 1.0), abs=1e-12)
 
 
+def standardized(x, y):
+    keep = x.std(axis=0) > 0
+    z = (x[:, keep] - x[:, keep].mean(axis=0)) / x[:, keep].std(axis=0)
+    return z.T @ z / len(z), z.T @ ((y - y.mean()) / y.std()) / len(z)
+
+
+def accelerated_descent(Q, r, l1, steps=60_000):
+    """Proximal gradient steps with momentum and restarts, as an independent reference."""
+    size = 1.0 / np.linalg.eigvalsh(Q)[-1]
+    w = ahead = np.zeros(len(r))
+    t = 1.0
+    for _ in range(steps):
+        moved = ahead + size * (r - Q @ ahead)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - size * l1, 0.0)
+        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        if (ahead - new) @ (new - w) > 0:
+            t_new = 1.0
+        ahead = new + (t - 1) / t_new * (new - w)
+        w, t = new, t_new
+    return w
+
+
+def test_near_singular_table_is_solved_to_a_proven_gap(data_root):
+    """More predictors than rows in every training set, many of them tied: all settings of the grid have their optimum."""
+    folder = f"{data_root}/sf0.001"
+    left = pd.read_parquet(f"{folder}/descriptors.parquet").drop_duplicates("sample_id")
+    right = pd.read_parquet(f"{folder}/compositions.parquet").drop_duplicates("sample_id").drop(columns=["critical_temp", "material"])
+    both = left.merge(right, on="sample_id")
+    names = [c for c in both.columns if c != "sample_id"]
+    values = both[names].to_numpy(dtype=float)
+    fine = np.isfinite(values).all(axis=1)
+    values, folds = values[fine], (both.sample_id[fine] % 5).to_numpy()
+    at = names.index("critical_temp")
+    others = [i for i in range(len(names)) if i != at]
+    for fold in range(5):
+        train, test = values[folds != fold], values[folds == fold]
+        Q, r = standardized(train[:, others], train[:, at])
+        spread = train[:, at].std()
+        for reg_param in REG_PARAMS:
+            for alpha in (0.5, 1.0):
+                e = reg_param / spread
+                w = solve_standardized(Q, r, e, alpha)
+                ridged = Q + e * (1 - alpha) * np.eye(len(r))
+                assert optimality_gap(ridged, r, e * alpha, w) <= 1e-10
+                if fold == 1 and alpha == 0.5 and reg_param >= 0.1:
+                    assert w == pytest.approx(accelerated_descent(ridged, r, e * alpha), abs=1e-6)
+    result = grid_search(fold_moments_of_array(values, names, folds), "critical_temp")
+    assert len(result.settings) == 15 and all(np.isfinite(s[3]) for s in result.settings)
+
+
+def test_tied_predictors_share_their_weight():
+    r = np.random.default_rng(8)
+    x = r.normal(size=(50, 5))
+    x = np.column_stack([x, x[:, 0], -x[:, 1]])
+    Q, c = standardized(x, 2 * x[:, 0] + x[:, 1] + 0.1 * r.normal(size=50))
+    for l1 in (1e-4, 0.01, 0.3):
+        w = solve_standardized(Q, c, l1, 1.0)
+        assert w[5] == pytest.approx(w[0], abs=1e-8) and w[6] == pytest.approx(-w[1], abs=1e-8)
+        assert optimality_gap(Q, c, l1, w) <= 1e-12
+
+
+def test_both_solvers_agree(monkeypatch):
+    r = np.random.default_rng(9)
+    x = r.normal(size=(80, 20)) @ r.normal(size=(20, 20))
+    Q, c = standardized(x, x[:, :4].sum(axis=1) + r.normal(size=80))
+    targets = [0.3, 0.01, 1e-3, 1e-5]
+    path = l1_path(Q, c, targets)
+    monkeypatch.setattr(regression, "_homotopy", lambda Q, r, targets: [None] * len(targets))
+    for w, own in zip(path, l1_path(Q, c, targets)):
+        assert own == pytest.approx(w, abs=1e-7)
+
+
 def _descriptor_frame(sf001):
     pdf = pd.read_parquet(f"{sf001}/descriptors.parquet").drop_duplicates("sample_id")
     values = pdf.drop(columns=["sample_id"]).to_numpy(dtype=float)
