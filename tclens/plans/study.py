@@ -25,12 +25,18 @@ class Study:
     key alone, so it does not depend on row order or partitioning.
     """
 
-    def __init__(self, spark: SparkSession, table: DataFrame, spec: TableSpec, folds: int = FOLDS, strict: bool = False):
-        """``strict`` fails on any row with a null, NaN or infinite value instead of leaving it out."""
+    def __init__(
+        self, spark: SparkSession, table: DataFrame, spec: TableSpec, folds: int = FOLDS, strict: bool = False, unique: bool = False
+    ):
+        """``strict`` fails on any row with a null, NaN or infinite value instead of leaving it out.
+
+        ``unique`` says that no key occurs twice, so no copies have to be removed.
+        """
         self.spark = spark
         self.table = table
         self.spec = spec
         self.folds = folds
+        self.unique = unique
         if strict:
             tables.require_valid(table, spec)
 
@@ -62,7 +68,7 @@ class Study:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return tables.analysis_rows(self.table, self.spec)
+        return tables.analysis_rows(self.table, self.spec, unique=self.unique)
 
     def project(self, *columns: Column | str) -> DataFrame:
         """The analysis rows reduced to the key and ``columns``, projected before de-duplication.
@@ -71,7 +77,8 @@ class Study:
         de-duplication shuffle carries a few columns instead of the whole row.
         """
         valid = self.table.filter(all_finite(self.spec.numeric))
-        return valid.select(F.col(self.key), *columns).distinct()
+        projected = valid.select(F.col(self.key), *columns)
+        return projected if self.unique else projected.distinct()
 
     @cached_property
     def fold_moments(self) -> FoldMoments:

@@ -101,13 +101,16 @@ def unique_samples(df: DataFrame, key: str = KEY, keyed: bool = False) -> DataFr
     return df.dropDuplicates([key]) if keyed else df.distinct()
 
 
-def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Unique samples whose predictors and target are all finite, pruned to what models read."""
+def analysis_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = (), unique: bool = False) -> DataFrame:
+    """Unique samples whose predictors and target are all finite, pruned to what models read.
+
+    Where keys are known to be ``unique`` already, nothing is shuffled.
+    """
     cols = [spec.key, *spec.numeric, *extra]
     # Copies are exact, so filtering before the distinct gives the same rows
     # and keeps invalid rows out of the shuffle.
     rows = df.selectExpr(*[sql_name(c) for c in cols]).filter(all_finite(spec.numeric))
-    return unique_samples(rows, spec.key)
+    return rows if unique else unique_samples(rows, spec.key)
 
 
 def require_valid(df: DataFrame, spec: TableSpec) -> None:
