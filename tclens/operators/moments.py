@@ -18,6 +18,7 @@ cross-validation fit. Jobs that need only per-column moments use
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,9 +116,14 @@ class FoldMoments:
         return self.gram[self.folds.index(fold)]
 
 
-def _gram_batches(n_cols: int, shift: np.ndarray):
+# Turns rows of predictors (NumPy, one row each) into rows of derived ones.
+Expansion = Callable[[np.ndarray], np.ndarray]
+
+
+def _gram_batches(n_cols: int, shift: np.ndarray, expand: Expansion | None = None, expanded: int = 0):
+    """Partial Gram matrices of [1, x - shift], or of [1, expand(x), y] when the last column is a target y."""
     q = n_cols + 1
-    upper = np.triu_indices(q)
+    upper = np.triu_indices(expanded + 2 if expand else q)
     out_schema = pa.schema(
         [
             ("fold", pa.int32()),
@@ -138,6 +144,8 @@ def _gram_batches(n_cols: int, shift: np.ndarray):
             for i in range(n_cols):
                 values = batch.column(i + 1).to_numpy(zero_copy_only=False)
                 x[:, i + 1] = values.astype(np.float64) - shift[i]
+            if expand:
+                x = np.column_stack([x[:, 0], expand(x[:, 1:-1]), x[:, -1]])
             for f in np.unique(folds):
                 xf = x[folds == f]
                 g, lo, hi = xf.T @ xf, xf[:, 1:].min(axis=0), xf[:, 1:].max(axis=0)
@@ -168,10 +176,13 @@ def _gram_batches(n_cols: int, shift: np.ndarray):
 RECENTRE_RATIO = 1e4
 
 
-def _one_pass(data: DataFrame, p: int, shift: np.ndarray):
+def _one_pass(data: DataFrame, p: int, shift: np.ndarray, expand: Expansion | None = None, expanded: int = 0):
+    batches = _gram_batches(p, shift, expand, expanded)
+    if expand:
+        p, shift = expanded + 1, np.zeros(expanded + 1)
     q = p + 1
     upper = np.triu_indices(q)
-    raw = data.mapInArrow(_gram_batches(p, shift), "fold int, gram array<double>, lo array<double>, hi array<double>")
+    raw = data.mapInArrow(batches, "fold int, gram array<double>, lo array<double>, hi array<double>")
     partial = (
         raw.withColumn("g", array_to_vector("gram"))
         .withColumn("lo", array_to_vector("lo"))
@@ -200,6 +211,25 @@ def _one_pass(data: DataFrame, p: int, shift: np.ndarray):
     return folds, gram, mins, maxs
 
 
+def _numbered(rows: DataFrame, columns: tuple[str, ...], fold: F.Column | None) -> DataFrame:
+    fold_expr = (fold if fold is not None else F.lit(0)).cast("int")
+    return rows.withColumn("_fold", fold_expr).selectExpr("_fold", *[f"CAST({sql_name(c)} AS DOUBLE) AS _c{i}" for i, c in enumerate(columns)])
+
+
+def expanded_moments(
+    rows: DataFrame, predictors: tuple[str, ...], target: str, fold: F.Column, expand: Expansion, names: tuple[str, ...]
+) -> FoldMoments:
+    """Per-fold statistics of the predictors that ``expand`` derives from each row, called ``names``, and of the target.
+
+    The derived columns exist only while their products are added up. They
+    should have about the same size, as the pass is not repeated for precision.
+    """
+    columns = (*predictors, target)
+    parts = _one_pass(_numbered(rows, columns, fold), len(columns), np.zeros(len(columns)), expand, len(names))
+    folds, gram, mins, maxs = parts
+    return FoldMoments((*names, target), folds, np.zeros(len(names) + 1), gram, mins, maxs)
+
+
 def fold_moments(
     rows: DataFrame,
     columns: list[str] | tuple[str, ...],
@@ -215,10 +245,7 @@ def fold_moments(
     """
     columns = tuple(columns)
     p = len(columns)
-    fold_expr = (fold if fold is not None else F.lit(0)).cast("int")
-    data = rows.withColumn("_fold", fold_expr).selectExpr(
-        "_fold", *[f"CAST({sql_name(c)} AS DOUBLE) AS _c{i}" for i, c in enumerate(columns)]
-    )
+    data = _numbered(rows, columns, fold)
     base = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
     folds, gram, mins, maxs = _one_pass(data, p, base)
     result = FoldMoments(columns, folds, base, gram, mins, maxs)
