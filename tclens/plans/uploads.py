@@ -118,9 +118,11 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         F.count(F.when(~missing & ~is_decimal_literal(v), 1)).alias("not_decimal"),
     )
     names = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
-    joined = names.join(counts, ["file_name", "position"], "left").na.fill(0, ["n_missing", "not_integer", "not_decimal"])
+    joined = names.join(counts, ["file_name", "position"], "left")
+    # Without a data line there are no counts, and nothing speaks for numbers.
     inferred = (
-        F.when((F.col("n_missing") == 0) & (F.col("not_integer") == 0), F.lit("bigint"))
+        F.when(F.col("n_missing").isNull(), F.lit("string"))
+        .when((F.col("n_missing") == 0) & (F.col("not_integer") == 0), F.lit("bigint"))
         .when(F.col("not_decimal") == 0, F.lit("double"))
         .otherwise(F.lit("string"))
     )
@@ -129,7 +131,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         F.col("position").cast("int"),
         "column_name",
         inferred.alias("inferred_type"),
-        F.col("n_missing").cast("long"),
+        F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
     )
 
 
@@ -196,7 +198,8 @@ def current_rows(
     and line). Fields map to the table's columns by header name; a column
     the upload lacks is null. Picking the maximum of a struct is a grouped
     aggregate with partial results per task, so a sample sent many times
-    costs no sort.
+    costs no sort. Whole numbers are read as bigint, since a valid line may
+    hold any 64-bit integer.
     """
     valid = valid_records(parsed).filter(F.col("kind") == kind)
     newest = valid.groupBy("sample_id").agg(
@@ -209,10 +212,11 @@ def current_rows(
     located = picked.withColumn(
         "_idx", F.expr(f"transform(array({', '.join(sql_string(n) for n in names)}), c -> array_position(header, c))")
     )
+    whole = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint"}
     typed = [
         "sample_id"
         if name == "sample_id"
-        else f"CAST(NULLIF(get(fields, CAST(element_at(_idx, {names.index(name) + 1}) AS INT) - 1), '') AS {dtype}) AS {sql_name(name)}"
+        else f"CAST(NULLIF(get(fields, CAST(element_at(_idx, {names.index(name) + 1}) AS INT) - 1), '') AS {whole.get(dtype, dtype)}) AS {sql_name(name)}"
         for name, dtype in table.dtypes
     ]
     return located.selectExpr(*typed, *origin)

@@ -138,6 +138,23 @@ def test_schema_inference(spark):
     assert got == {(0, "sample_id"): ("bigint", 0), (1, "x"): ("double", 0), (2, "name"): ("string", 0), (3, "y"): ("double", 1)}
 
 
+def test_schema_of_a_file_without_data_lines(spark):
+    # Made-up files for the test: one with a header alone, one whose only other line has too few fields.
+    rows = [("a/u_descriptors.csv", 1, T0, T1, "sample_id,x"), ("b/u_descriptors.csv", 1, T0, T1, "sample_id,x"), ("b/u_descriptors.csv", 2, T0, T1, "1")]
+    got = uploads.infer_schema(read_upload_lines(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert len(got) == 4 and {(r.inferred_type, r.n_missing) for r in got} == {("string", 0)}
+
+
+def test_large_whole_numbers_are_kept(spark):
+    # A made-up upload with an element count beyond 32 bits, which is a valid integer.
+    rows = [("a/u_descriptors.csv", 1, T0, T1, "sample_id,number_of_elements,critical_temp"), ("a/u_descriptors.csv", 2, T0, T1, "1,3000000000,4.5")]
+    parsed = parse_lines(read_upload_lines(spark.createDataFrame(rows, SCHEMA)))
+    table = spark.createDataFrame([(1, 2, 3.0)], "sample_id long, number_of_elements int, critical_temp double")
+    current = uploads.current_rows(parsed, "descriptors", table)
+    assert current.first().number_of_elements == 3_000_000_000
+    assert [r.number_of_elements for r in uploads.merge_current(table, current).collect()] == [3_000_000_000]
+
+
 def test_late_uploads(spark, sf001):
     pdf = pd.read_parquet(f"{sf001}/upload_lines.parquet").drop_duplicates(["file_name", "received_at"])
     got = {r.lab: (r.n_files, r.n_late) for r in uploads.late_uploads_by_lab(spark, sf001).collect()}
