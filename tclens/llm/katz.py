@@ -24,12 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.llm.tables import fold, stored, table
-from tclens.llm.words import Words, mixed, signed, word_hashes
+from tclens.llm.tables import dropped, fold, stored, table
+from tclens.llm.words import Words, signed, word_hashes
 
 START, END = np.uint64(11), np.uint64(12)
 # Pairs are counted and looked up in so many parts (a power of two), one after the other, which divides the disk they take.
 _PAIR_PARTS = 4
+# Pairs a task gathers before it counts them and passes them on.
+_PAIRS_AT_ONCE = 2_000_000
+# Words that every worker knows the probability of, the most frequent ones (24 bytes each); the others are joined.
+_WORDS_IN_MEMORY = 250_000
 _MOST_DISCOUNTED = 5  # counts above this are taken as they are
 
 
@@ -86,13 +90,26 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def pair_counts(documents: DataFrame, part: int) -> DataFrame:
     """(before, word, count) over the tokens of the texts and the tokens before them, for one part of the pairs."""
 
-    def rows(ids, owner, before, token):
-        pair = _pair(before, token)
-        own = _in_part(pair, part)
-        _, at, n = np.unique(pair[own], return_index=True, return_counts=True)
-        return signed(before[own[at]]), signed(token[own[at]]), n
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for words in word_hashes(batch.column(0), lower=True):
+                _, before, token = _with_end(words)
+                own = _in_part(_pair(before, token), part)
+                waiting.append((before[own], token[own]))
+                if sum(len(b) for b, _ in waiting) >= _PAIRS_AT_ONCE:
+                    yield counted(waiting)
+                    waiting = []
+        if waiting:
+            yield counted(waiting)
+
+    def counted(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, token = map(np.concatenate, zip(*waiting))
+        _, at, n = np.unique(_pair(before, token), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(signed(before[at])), pa.array(signed(token[at])), pa.array(n)], ["before", "word", "n"])
 
-    return _counted(documents, "before long, word long, n long", rows).groupBy("before", "word").agg(F.sum("n").alias("count"))
+    pairs = documents.select("text").mapInArrow(found, "before long, word long, n long")
+    return pairs.groupBy("before", "word").agg(F.sum("n").alias("count"))
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -117,13 +134,14 @@ def _discounted(count: Column, factors: list[float]) -> Column:
 
 @dataclass
 class KatzModel:
-    """``words`` (word, count, log_p, log_backoff), ``pairs`` (before, word, gain), and the figures they share.
+    """``words`` (word, count, log_p, log_backoff), ``pairs`` (pair, gain) in as many tables as there are parts, and the figures they share.
 
-    ``gain`` is how much a seen pair's log probability exceeds that by backoff.
+    ``gain`` is how much a seen pair's log probability exceeds that by backoff;
+    ``pair`` is the hash of both words.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    pairs: list[DataFrame]
     tokens: int
     distinct: int
     log_unseen: float
@@ -144,7 +162,8 @@ def fit_katz(documents: DataFrame) -> KatzModel:
     words = words.select("word", "count", p.alias("p"))
 
     known = words.select("word", "p")
-    pairs = reduce(DataFrame.unionByName, [stored(pair_counts(documents, part).join(known, "word"), "lm-pairs") for part in range(_PAIR_PARTS)])
+    parts = [stored(pair_counts(documents, part).join(known, "word"), "lm-pairs") for part in range(_PAIR_PARTS)]
+    pairs = reduce(DataFrame.unionByName, parts)
     texts = F.coalesce(F.sum(F.when(F.col("before") == int(START), F.col("count"))), F.lit(0)).alias("texts")
     of_count = pairs.agg(*tally, texts).first()
     own = _discounted(F.col("count"), discounts({r: of_count[f"n{r}"] for r in range(1, _MOST_DISCOUNTED + 2)}))
@@ -163,14 +182,18 @@ def fit_katz(documents: DataFrame) -> KatzModel:
         "lm-backoff",
     )
     shift = backoff.select("before", (F.col("log_scale") - F.col("log_backoff")).alias("shift"))
-    gains = pairs.select("before", "word", F.log10(own / F.col("p")).alias("gain")).join(shift, "before")
+    gain = (F.log10(own / F.col("p")) + F.col("shift")).alias("gain")
+    gains = []
+    for part in parts:
+        gains.append(stored(part.join(shift, "before").select(_pair_of("before", "word").alias("pair"), gain), "lm-gains"))
+        dropped(part)
     start = backoff.where(F.col("before") == int(START)).first()
     words = words.join(backoff, words["word"] == backoff["before"], "left").select(
         "word", "count", F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
     )
     return KatzModel(
         stored(words, "lm-model-words"),
-        gains.select("before", "word", (F.col("gain") + F.col("shift")).alias("gain")),
+        gains,
         tokens,
         row.distinct,
         math.log10(unseen),
@@ -178,36 +201,62 @@ def fit_katz(documents: DataFrame) -> KatzModel:
     )
 
 
-def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
+def _word_sums(documents: DataFrame, model: KatzModel, in_memory: int) -> DataFrame:
+    """Per doc_id the number of tokens and known tokens, and the sums over tokens that do not depend on the token before."""
+    total = float(model.tokens + model.distinct + 1)
+    own = F.col("log_p") + F.when(F.col("word") == int(END), 0.0).otherwise(F.col("log_backoff"))
+    scored = model.words.select("word", "count", F.log10((F.col("count") + 1) / total).alias("base"), own.alias("own"))
+    frequent = stored(scored.orderBy(F.desc("count"), "word").limit(in_memory), "lm-frequent")
+    held = documents.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.orderBy("word").drop("count").toArrow().columns])
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, base, own = held.value
+        for batch in batches:
+            for words in word_hashes(batch.column(1), lower=True):
+                owner, _, token = _with_end(words)
+                texts, token = len(words.rows), signed(token)
+                at = np.searchsorted(known, token)
+                at[at == len(known)] = 0
+                settled = known[at] == token if len(known) else np.zeros(len(token), dtype=bool)
+                of, at = owner[settled], at[settled]
+                sums = [np.bincount(of, minlength=texts), *(np.bincount(of, v[at], texts).astype(float) for v in (base, own))]
+                # The other words of each text with their number of occurrences, in the order of the texts.
+                of, token = owner[~settled], token[~settled]
+                order = np.lexsort((token, of))
+                of, token = of[order], token[order]
+                first = np.flatnonzero(np.concatenate(([True], (of[1:] != of[:-1]) | (token[1:] != token[:-1])))[: len(of)])
+                n = np.diff(np.append(first, len(of)))
+                ends = np.concatenate(([0], np.cumsum(np.bincount(of[first], minlength=texts)))).astype(np.int32)
+                rest = pa.StructArray.from_arrays([pa.array(token[first]), pa.array(n)], ["word", "n"])
+                ids = batch.column(0).slice(words.rows.start, texts)
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), rest)], names)
+
+    names = ["doc_id", "n", "base", "own", "rest"]
+    texts = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        looked_up, "doc_id long, n long, base double, own double, rest array<struct<word:long,n:long>>"
+    )
+    texts = stored(texts, "lm-looked-up")
+    joined = texts.select("doc_id", F.inline("rest")).join(scored, "word", "left")
+    n, is_known = F.col("n"), F.col("count").isNotNull()
+    rest = joined.select(
+        "doc_id",
+        n.alias("n_tokens"),
+        F.when(is_known, n).otherwise(0).alias("n_known"),
+        (n * F.coalesce("base", F.lit(-math.log10(total)))).alias("base_score"),
+        (n * F.coalesce("own", F.lit(model.log_unseen))).alias("by_word"),
+    )
+    sums = texts.select("doc_id", n.alias("n_tokens"), n.alias("n_known"), F.col("base").alias("base_score"), F.col("own").alias("by_word")).unionByName(rest)
+    return sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums.columns[1:]])
+
+
+def score_texts(documents: DataFrame, model: KatzModel, in_memory: int = _WORDS_IN_MEMORY) -> DataFrame:
     """One row per doc_id of ``documents``: n_tokens, n_known, base_score and score.
 
     ``score`` is the model's log probability of the text, ``base_score`` that of
     add-one unigrams. A null text has only its end; rows with the same doc_id
     are scored together.
     """
-
-    def words_of(ids, owner, before, token):
-        _, at, n = np.unique(mixed(token + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
-        order = np.argsort(at)
-        at = at[order]
-        return ids.take(pa.array(owner[at])), signed(token[at]), n[order].astype(np.int32)
-
-    total = model.tokens + model.distinct + 1
-    known = F.col("count").isNotNull()
-    by_word = (
-        _counted(documents, "doc_id long, word long, n int", words_of)
-        .join(model.words.hint("shuffle_hash"), "word", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total)))).alias("base_score"),
-            F.sum(
-                F.col("n")
-                * F.when(known, F.col("log_p") + F.when(F.col("word") == int(END), 0.0).otherwise(F.col("log_backoff"))).otherwise(model.log_unseen)
-            ).alias("by_word"),
-        )
-    )
+    by_word = _word_sums(documents, model, in_memory)
     by_word = stored(by_word, "lm-by-word")
     parts = []
     for part in range(_PAIR_PARTS):
@@ -218,9 +267,7 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
             return ids.take(pa.array(owner[own])), signed(pair[own])
 
         # One hash names a pair here, so half as much is shuffled as with both words.
-        pair = _pair_of("before", "word")
-        known_pairs = model.pairs.where(pair.bitwiseAND(F.lit(_PAIR_PARTS - 1)) == part).select(pair.alias("pair"), "gain")
-        gains = _counted(documents, "doc_id long, pair long", pairs_of).join(known_pairs.hint("shuffle_hash"), "pair")
+        gains = _counted(documents, "doc_id long, pair long", pairs_of).join(model.pairs[part].hint("shuffle_hash"), "pair")
         parts.append(stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "lm-by-pair"))
     by_pair = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("its_id")).agg(F.sum("gain").alias("by_pair"))
     return by_word.join(by_pair, by_word["doc_id"].eqNullSafe(by_pair["its_id"]), "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+# The folder of every table written here and still in use.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Drops a finished job's shuffle files at once instead of when the driver next collects garbage.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,7 +37,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    found = spark.read.schema(frame.schema).parquet(path)
+    _written[found] = path
+    return found
+
+
+def dropped(frame: DataFrame) -> None:
+    """Delete the files behind a table that ``stored`` returned, once nothing reads it any more."""
+    context = frame.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(frame))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from documents import odd_texts, table, with_odd_rows
 from pyspark.sql import functions as F
 
-from tclens.llm.katz import END, discounts, fit_katz, score_texts
+from tclens.llm.katz import END, START, _pair, discounts, fit_katz, score_texts
 from tclens.llm.neighbours import nearest_neighbours
 from tclens.llm.repeats import remove_repeats
 from tclens.llm.spotsigs import fingerprint_documents
@@ -59,25 +59,36 @@ def test_repeats_match_plain_search(spark):
     assert remove_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def pair_key(before, word):
+    """The signed hash of two word hashes in order."""
+    both = np.array([before, word], dtype=np.int64).view(np.uint64)
+    return int(_pair(both[:1], both[1:]).view(np.int64)[0])
+
+
 def test_language_model_is_normalised_and_learns(spark):
     docs = table(spark, [prose(i, 200) for i in range(30)] + ["rare words only once here", None, ""])
     model = fit_katz(docs.where("doc_id % 5 > 0"))
     words = {x.word: x for x in model.words.collect()}
     unseen = 10**model.log_unseen
     assert sum(10**x.log_p for x in words.values()) + unseen == pytest.approx(1)
-    pairs = {}
-    for x in model.pairs.collect():
-        pairs.setdefault(x.before, {})[x.word] = x.gain
-    assert pairs
-    for before, gains in pairs.items():
+    gains = {x.pair: x.gain for part in model.pairs for x in part.collect()}
+    used = set()
+    for before in {*words, int(START)} - {int(END)}:
         backoff = words[before].log_backoff if before in words else model.log_start
-        total = sum(10 ** (x.log_p + backoff + gains.get(word, 0)) for word, x in words.items()) + unseen * 10**backoff
+        pairs = {word: pair_key(before, word) for word in words}
+        total = sum(10 ** (x.log_p + backoff + gains.get(pairs[word], 0)) for word, x in words.items()) + unseen * 10**backoff
         assert total == pytest.approx(1), before
+        used |= set(pairs.values())
+    assert gains and set(gains) <= used
     assert int(END) in words
 
     texts = {x.doc_id: x.text or "" for x in docs.collect()}
     counts = Counter(w for i, t in texts.items() if i % 5 for w in [*t.lower().split(), None])
-    for row in score_texts(docs, model).collect():
+    rows = score_texts(docs, model).collect()
+    for in_memory in (0, 3):
+        joined = {x.doc_id: x for x in score_texts(docs, model, in_memory).collect()}
+        assert all(joined[x.doc_id][:3] == x[:3] and joined[x.doc_id][3:] == pytest.approx(x[3:]) for x in rows)
+    for row in rows:
         tokens = [*texts[row.doc_id].lower().split(), None]
         base = sum(math.log10((counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)) for w in tokens)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(w in counts for w in tokens))
@@ -90,7 +101,7 @@ def test_pairs_seen_once_have_their_own_probability(spark):
     docs = table(spark, ["red fox runs", "blue fox sleeps", "old owl sleeps", "old owl runs", "red owl"] + ["tick tock"] * 9)
     model = fit_katz(docs)
     counts = Counter(pair for x in docs.collect() for w in [x.text.split()] for pair in zip([None, *w], [*w, None]))
-    assert model.pairs.count() == len(counts)
+    assert sum(part.count() for part in model.pairs) == len(counts)
     asked = table(spark, ["red fox sleeps", "blue owl fox", "tick owl"])
     scores = {x.doc_id: x.score for x in score_texts(asked, model).collect()}
     assert scores[0] > scores[1] and scores[2] > -9  # a word always followed by the same one leaves room for others
