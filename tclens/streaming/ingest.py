@@ -1,259 +1,127 @@
 """Streaming ingest of upload lines: current sample versions, quarantine and counts.
 
 The stream reads upload lines as they arrive, in any order and however late.
-Copies of a row (same file, line and arrival time) change nothing: every
-output is a maximum or a set of line keys. Each micro-batch
-
-1. appends the headers it carries to a header store partitioned by arrival
-   date, and reads back only the dates its lines need; lines whose header
-   has not arrived yet are kept as pending and retried by the next batch;
-2. classifies the lines it can parse (see ``tclens.sources.uploads``);
-3. writes invalid lines to the quarantine table, and the key and outcome of
-   every checked line, from which lines are counted once per arrival hour and
-   file kind;
-4. writes its newest valid line per (kind, sample_id) as an update. The
-   current-version table is the latest full snapshot merged with the
-   updates after it, keeping per key the line with the latest sent_at
-   (then received_at, file_name, line_no); every ``COMPACT_EVERY`` batches
-   that merge is written as a new snapshot. The order is total, so the
-   result does not depend on the order in which batches arrive, and an
-   older version arriving late never wins.
-
-Per-batch work is bounded by the batch, the dates it touches and the
-updates since the last snapshot, not by how long the stream has run.
-
-Every output of batch ``b`` goes to a folder named after ``b`` and is
-written with overwrite (headers are appended and read back distinct).
-Spark records a batch as committed in the checkpoint only after
-``foreachBatch`` returns, so a batch interrupted by a failure is replayed
-with the same id and the same rows and rewrites the same folders: a restart
-neither loses nor doubles anything.
+Each micro-batch appends to plain Parquet tables:
+
+* ``headers``: the header line of every delivery;
+* ``waiting``: lines that came before the header of their delivery. The batch
+  that brings the header checks them too;
+* ``versions``: valid lines, typed;
+* ``checked``: the key and outcome of every checked line, with the text of
+  invalid ones.
+
+The results are read from these tables: the current version of a sample is the
+maximum of its versions in a total order (sent_at, received_at, file_name,
+line_no), so each batch updates its samples whatever the order of arrival, and
+lines are counted by their keys. Copies change neither, so a batch that a
+restart replays from Spark's checkpoint loses and doubles nothing.
+
+Headers and waiting lines are kept by arrival date, and a batch reads only the
+dates of its own lines.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tclens.session import new_output_dir
-from tclens.sources.local import local_frame
 from tclens.sources.uploads import DELIVERY, KEY_COLUMNS, parse_lines, valid_records
 
 UPLOAD_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string"
 VERSION_ORDER = ["sent_at", "received_at", "file_name", "line_no"]
-CURRENT_COLUMNS = ["kind", "sample_id", "file_name", "line_no", "sent_at", "received_at", "critical_temp", "line"]
-
-
-@dataclass(frozen=True)
-class StreamLayout:
-    """Where one ingest stream keeps its outputs and progress."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+VERSION_SCHEMA = f"kind string, sample_id bigint, critical_temp double, {UPLOAD_SCHEMA}"
+CHECKED_SCHEMA = "file_name string, line_no int, received_at timestamp, kind string, status string, reason string, line string"
 
-    def batch(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch={batch_id}"
 
+def _append(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").parquet(path)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
+def _append_by_date(lines: DataFrame, path: str) -> None:
+    lines.withColumn("date", F.to_date("received_at")).write.mode("append").partitionBy("date").parquet(path)
 
-def _read_batches(spark: SparkSession, layout: StreamLayout, name: str, schema: str, before: int) -> DataFrame:
-    """All committed batch folders of ``name`` older than ``before``, read as one table."""
-    path = layout.table(name)
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return local_frame(spark, [], schema)
-    keep = [
-        layout.batch(name, int(s.getPath().getName().split("=", 1)[1]))
-        for s in fs.listStatus(base)
-        if s.getPath().getName().startswith("batch=")
-        and int(s.getPath().getName().split("=", 1)[1]) < before
-        and _exists(spark, layout.batch(name, int(s.getPath().getName().split("=", 1)[1])))
-    ]
-    if not keep:
-        return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*keep)
 
+def _read_by_date(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    table = spark.read.schema(f"{UPLOAD_SCHEMA}, date date").parquet(path)
+    return (table if dates is None else table.where(F.col("date").isin(dates))).drop("date").distinct()
 
-HEADER_SCHEMA = "file_name string, line_no int, sent_at timestamp, received_at timestamp, line string, date date"
-# A full snapshot of the current-version table is written every this many batches;
-# in between, each batch writes only its own newest versions.
-COMPACT_EVERY = 20
-ALL_OUTPUTS = frozenset({"current", "quarantine", "counts"})
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    """Per (kind, sample_id) the version latest in (sent_at, received_at, file_name, line_no).
-
-    A struct compares field by field, so its maximum is the newest version;
-    the grouped maximum combines partial results per task without sorting.
-    """
-    payload = [c for c in CURRENT_COLUMNS if c not in ("kind", "sample_id", *VERSION_ORDER)]
-    return (
-        versions.groupBy("kind", "sample_id")
-        .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("v"))
-        .select("kind", "sample_id", "v.*")
-        .select(*CURRENT_COLUMNS)
-    )
 
+def _outcomes(parsed: DataFrame) -> DataFrame:
+    """What is kept of every line that is neither a header nor skipped."""
+    text = F.when(F.col("status") == "bad", F.col("line")).alias("line")
+    return parsed.where(F.col("status").isin("valid", "bad")).select(*KEY_COLUMNS, "kind", "status", "reason", text)
 
-def _current_through(
-    spark: SparkSession, layout: StreamLayout, last: int, own_snapshot: bool = True
-) -> DataFrame | None:
-    """The current-version table after batch ``last``: the latest snapshot merged with the updates after it.
 
-    Snapshots sit at known batch ids, so only the batches since the last
-    snapshot are looked up, however long the stream has run. Compacting
-    batch ``last`` passes ``own_snapshot=False``: a replay of that batch must
-    not read the snapshot it is about to rewrite.
-    """
-    top = last if own_snapshot else last - 1
-    snap = ((top + 1) // COMPACT_EVERY) * COMPACT_EVERY - 1
-    while snap >= 0 and not _exists(spark, layout.batch("current", snap)):
-        snap -= COMPACT_EVERY
-    parts = [spark.read.parquet(layout.batch("current", snap))] if snap >= 0 else []
-    parts += [
-        spark.read.parquet(layout.batch("updates", b))
-        for b in range(max(snap + 1, 0), last + 1)
-        if _exists(spark, layout.batch("updates", b))
-    ]
-    if not parts:
-        return None
-    merged = parts[0].select(*CURRENT_COLUMNS)
-    for p in parts[1:]:
-        merged = merged.unionByName(p.select(*CURRENT_COLUMNS))
-    return _newest(merged) if len(parts) > 1 else merged
-
-
-def _process(layout: StreamLayout, outputs: frozenset[str]):
+def _process(root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.select("file_name", "line_no", "sent_at", "received_at", "line")
-        # Headers are appended into folders by arrival date; a replayed batch
-        # appends copies, which the reads below de-duplicate.
-        lines.filter(F.col("line_no") == 1).withColumn("date", F.to_date("received_at")).write.mode(
-            "append"
-        ).partitionBy("date").parquet(layout.table("headers"))
-        # Every batch writes its pending lines, so the previous batch holds all that still wait.
-        previous = layout.batch("pending", batch_id - 1)
-        pending = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
-        todo = lines if pending is None else lines.unionByName(pending.select(*lines.columns))
-        dates = [r["d"] for r in todo.select(F.to_date("received_at").alias("d")).distinct().collect()]
-        headers = (
-            spark.read.schema(HEADER_SCHEMA)
-            .parquet(layout.table("headers"))
-            .filter(F.col("date").isin(dates))
-            .select(*lines.columns)
-            .distinct()
-        )
-        known = headers.select(*DELIVERY)
-        # Lines of deliveries whose header has not arrived wait for a later batch.
-        ready = todo.join(known, DELIVERY, "left_semi")
-        todo.join(known, DELIVERY, "left_anti").write.mode("overwrite").parquet(layout.batch("pending", batch_id))
-        parsed = parse_lines(headers.unionByName(ready)).filter(F.col("line_no") > 1)
-        parsed = parsed.join(ready.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").persist()
+        lines = batch.select(*[c.split()[0] for c in UPLOAD_SCHEMA.split(", ")]).persist()
+        new_headers = lines.where(F.col("line_no") == 1)
+        _append_by_date(new_headers, f"{root}/headers")
+        dates = [r.date for r in lines.select(F.to_date("received_at").alias("date")).distinct().collect()]
+        headers = _read_by_date(spark, f"{root}/headers", dates)
+        _append_by_date(lines.join(headers, DELIVERY, "left_anti"), f"{root}/waiting")
+        freed = _read_by_date(spark, f"{root}/waiting", dates).join(new_headers, DELIVERY, "left_semi")
+        ready = lines.join(headers, DELIVERY, "left_semi").unionByName(freed)
+        parsed = parse_lines(headers.unionByName(ready)).persist()
         try:
-            if "quarantine" in outputs:
-                parsed.filter(F.col("status") == "bad").select(
-                    "file_name", "line_no", "received_at", "kind", "reason", "line"
-                ).write.mode("overwrite").parquet(layout.batch("quarantine", batch_id))
-            if "counts" in outputs:
-                checked = parsed.filter(F.col("status").isin("valid", "bad"))
-                checked.select(*KEY_COLUMNS, "kind", "status").write.mode("overwrite").parquet(
-                    layout.batch("checked", batch_id)
-                )
-            if "current" in outputs:
-                _newest(valid_records(parsed).select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(
-                    layout.batch("updates", batch_id)
-                )
-                if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                    _current_through(spark, layout, batch_id, own_snapshot=False).write.mode("overwrite").parquet(
-                        layout.batch("current", batch_id)
-                    )
+            _append(_outcomes(parsed), f"{root}/checked")
+            _append(valid_records(parsed).select(*[c.split()[0] for c in VERSION_SCHEMA.split(", ")]), f"{root}/versions")
         finally:
             parsed.unpersist()
+            lines.unpersist()
 
     return run
 
 
 def start_upload_stream(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    outputs: frozenset[str] = ALL_OUTPUTS,
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Start the ingest stream over parquet files of upload lines in the folder (or glob) ``source``.
 
-    ``outputs`` chooses the tables kept: any of ``current``, ``quarantine``
-    and ``counts``. ``root`` holds the outputs and the checkpoint;
-    restarting with the same ``root`` resumes after the last committed batch.
+    ``root`` holds the tables and the checkpoint; restarting with the same
+    ``root`` resumes after the last committed batch.
     """
-    layout = StreamLayout(root.rstrip("/"))
+    root = root.rstrip("/")
+    for name in ("headers", "waiting"):
+        _append_by_date(spark.createDataFrame([], UPLOAD_SCHEMA), f"{root}/{name}")
+    for name, schema in (("versions", VERSION_SCHEMA), ("checked", CHECKED_SCHEMA)):
+        _append(spark.createDataFrame([], schema), f"{root}/{name}")
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source).writeStream.foreachBatch(_process(layout, frozenset(outputs))).option(
-        "checkpointLocation", layout.checkpoint
-    )
+    writer = reader.parquet(source).writeStream.foreachBatch(_process(root)).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def last_committed_batch(spark: SparkSession, root: str) -> int:
-    """The id of the stream's last committed batch (-1 before the first).
+def current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every sample seen so far; a grouped maximum, which tasks combine without sorting."""
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{root.rstrip('/')}/versions")
+    newest = F.max(F.struct(*VERSION_ORDER, "critical_temp", "line")).alias("v")
+    return versions.groupBy("kind", "sample_id").agg(newest).select("kind", "sample_id", "v.*")
 
-    Spark's commit log keeps only its most recent entries, so the listing stays short.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_checkpoint/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return -1
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    return max(ids, default=-1)
 
-
-def current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The current-version table after the last committed batch (snapshot merged with later updates)."""
-    layout = StreamLayout(root.rstrip("/"))
-    latest = _current_through(spark, layout, last_committed_batch(spark, root))
-    if latest is None:
-        return local_frame(spark, [], "kind string, sample_id bigint, file_name string, line_no int, sent_at timestamp, received_at timestamp, critical_temp double, line string")
-    return latest
+def checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every data line once. Lines still without a header are invalid, until it arrives."""
+    root = root.rstrip("/")
+    checked = spark.read.schema(CHECKED_SCHEMA).parquet(f"{root}/checked")
+    waiting = _read_by_date(spark, f"{root}/waiting").join(_read_by_date(spark, f"{root}/headers"), DELIVERY, "left_anti")
+    return checked.unionByName(_outcomes(parse_lines(waiting))).distinct()
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    layout = StreamLayout(root.rstrip("/"))
-    schema = "file_name string, line_no int, received_at timestamp, kind string, reason string, line string"
-    return _read_batches(spark, layout, "quarantine", schema, 2**62).dropDuplicates(KEY_COLUMNS)
+    """Every invalid line with its reason."""
+    return checked_lines(spark, root).where(F.col("status") == "bad").drop("status")
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid and invalid lines per arrival hour (UTC) and kind; a line that arrived in several batches counts once."""
-    layout = StreamLayout(root.rstrip("/"))
-    schema = "file_name string, line_no int, received_at timestamp, kind string, status string"
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
     return (
-        _read_batches(spark, layout, "checked", schema, 2**62)
-        .distinct()
+        checked_lines(spark, root)
         .groupBy(hour.alias("hour"), "kind")
         .agg(
             F.count(F.when(F.col("status") == "valid", 1)).alias("valid_lines"),
@@ -262,35 +130,27 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_to_end(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-    outputs: frozenset[str] = ALL_OUTPUTS,
-) -> None:
+def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Process everything available in ``source`` and stop."""
-    query = start_upload_stream(spark, source, root, max_files_per_trigger, True, outputs)
+    query = start_upload_stream(spark, source, root, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _lines_source(data_dir: str) -> str:
-    """The upload lines as a glob, which a stream accepts for a single file and for a folder of part files."""
-    return f"{data_dir}/upload_lines.parque[t]"
+def _streamed(spark: SparkSession, data_dir: str) -> str:
+    """The folder with the tables of a finished stream over the upload lines."""
+    root = new_output_dir(spark, "upload_stream")
+    # As a glob, a stream accepts a single file and a folder of part files alike.
+    run_to_end(spark, f"{data_dir}/upload_lines.parque[t]", root)
+    return root
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the upload lines into the current-version table and return it."""
-    root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, _lines_source(data_dir), root, outputs=frozenset({"current", "quarantine"}))
-    return current_versions(spark, root).select("kind", "sample_id", "file_name", "line_no", "sent_at", "critical_temp")
+    """Stream the upload lines and return the current version of every sample."""
+    return current_versions(spark, _streamed(spark, data_dir)).select("kind", "sample_id", "file_name", "line_no", "sent_at", "critical_temp")
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines and return valid and invalid counts per arrival hour and kind."""
-    root = new_output_dir(spark, "upload_stream")
-    run_to_end(spark, _lines_source(data_dir), root, outputs=frozenset({"counts"}))
-    return hourly_counts(spark, root)
-
+    return hourly_counts(spark, _streamed(spark, data_dir))

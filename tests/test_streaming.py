@@ -8,9 +8,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-import pytest
-
-from tclens.streaming import ingest
 from tclens.streaming.ingest import current_versions, hourly_counts, quarantine_table, run_to_end
 
 import upload_reference as ref
@@ -31,10 +28,7 @@ def _expected(pdf):
     return ref.classify(rows)
 
 
-@pytest.mark.parametrize("compact_every", [20, 3])
-def test_stream_survives_restart_and_replay(spark, data_root, monkeypatch, compact_every):
-    # Compacting every 3 batches makes snapshots, and the replay of one, happen in this short stream.
-    monkeypatch.setattr(ingest, "COMPACT_EVERY", compact_every)
+def test_stream_survives_restart_and_replay(spark, data_root):
     pdf = pd.read_parquet(f"{data_root}/sf0.1/upload_lines.parquet")
     deliveries = sorted(pdf.groupby(["file_name", "received_at"]), key=lambda kv: kv[0][1])
     source = tempfile.mkdtemp(prefix="tclens-stream-src-")
@@ -92,3 +86,24 @@ def test_stream_survives_restart_and_replay(spark, data_root, monkeypatch, compa
         os.remove(checksum)
     run_to_end(spark, source, root, max_files_per_trigger=1)
     check()
+
+
+def test_lines_before_their_header_and_without_one(spark):
+    source, root = tempfile.mkdtemp(prefix="tclens-stream-src-"), tempfile.mkdtemp(prefix="tclens-stream-out-")
+    at = pd.Timestamp("2026-05-10 12:30")
+
+    def send(part, mtime, name, lines):
+        rows = [(f"a/{name}_descriptors.csv", n, at, at, line) for n, line in lines]
+        frame = pd.DataFrame(rows, columns=["file_name", "line_no", "sent_at", "received_at", "line"])
+        frame = frame.astype({"line_no": "int32", "sent_at": "datetime64[us]", "received_at": "datetime64[us]"})
+        _write(source, f"{part}.parquet", frame, mtime)
+        run_to_end(spark, source, root)
+        return [(r.valid_lines, r.bad_lines) for r in hourly_counts(spark, root).collect()]
+
+    # Made-up uploads: the header of the first comes last, that of the second never.
+    assert send("one", 1_000_000, "late", [(2, "1,2,10.0"), (3, "x")]) == [(0, 2)]
+    assert send("two", 1_000_001, "none", [(2, "5,2,1.0"), (3, " ")]) == [(0, 3)]
+    assert current_versions(spark, root).count() == 0
+    assert send("three", 1_000_002, "late", [(1, "sample_id,number_of_elements,critical_temp")]) == [(1, 2)]
+    assert [(r.sample_id, r.critical_temp) for r in current_versions(spark, root).collect()] == [(1, 10.0)]
+    assert {(r.file_name, r.line_no) for r in quarantine_table(spark, root).collect()} == {("a/late_descriptors.csv", 3), ("a/none_descriptors.csv", 2)}
