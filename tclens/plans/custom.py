@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tclens.plans.study import Study
+from tclens.session import new_output_dir
 from tclens.sources.local import local_frame
 
 
@@ -46,8 +47,11 @@ def custom_pipeline(
     ]
     if model is not None:
         stages.append(model)
-    fitted = Pipeline(stages=stages).fit(study.rows)
-    return fitted.transform(study.rows), _output_col(stages[-1])
+    # Every stage reads the rows to be fitted, some many times; they are prepared once.
+    folder = new_output_dir(study.spark, f"stages-{study.spec.name}")
+    study.rows.write.parquet(folder)
+    rows = study.spark.read.schema(study.rows.schema).parquet(folder)
+    return Pipeline(stages=stages).fit(rows).transform(rows), _output_col(stages[-1])
 
 
 def vector_long_form(scored: DataFrame, key: str, output: str) -> DataFrame:
