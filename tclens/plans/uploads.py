@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tclens.functions.columns import sql_name, sql_string
+from tclens.functions.columns import is_finite, sql_name, sql_string
 from tclens.session import new_output_dir
 from tclens.sources import tables
 from tclens.sources.uploads import (
@@ -261,6 +261,34 @@ def merged_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_current(table, current)
 
 
+def lab_bias(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per lab, how far its remeasurements lie from the ``stored`` temperatures (kind, sample_id, table_temp).
+
+    Of a file received several times only the latest delivery counts.
+    """
+    valid = valid_records(parsed).where(F.col("critical_temp").isNotNull())
+    latest = parsed.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    pairs = valid.join(latest, DELIVERY, "left_semi").join(stored, ["kind", "sample_id"])
+    difference = F.col("critical_temp") - F.col("table_temp")
+    return pairs.groupBy(F.substring_index("file_name", "/", 1).alias("lab")).agg(
+        F.count("*").alias("n_measurements"),
+        F.count_distinct("sample_id").alias("n_samples"),
+        F.avg(difference).alias("mean_difference"),
+        F.when(F.count("*") > 1, F.stddev_samp(difference)).alias("std_difference"),
+    )
+
+
+def lab_temperature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploading lab, how far its remeasurements lie above or below the temperatures in the study's tables."""
+    stored = [
+        tables.read_table(spark, data_dir, kind)
+        .where(is_finite(F.col("critical_temp")))
+        .select(F.lit(kind).alias("kind"), "sample_id", F.col("critical_temp").alias("table_temp"))
+        for kind in ("descriptors", "compositions")
+    ]
+    return lab_bias(parse_lines(upload_lines(spark, data_dir)), stored[0].unionByName(stored[1]).distinct())
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 LATE_UPLOADS_BY_LAB_SQL = """

@@ -242,3 +242,25 @@ def test_merged_compositions(spark, sf001):
     assert set(merged.loc[merged["source"] == "upload", "sample_id"]) == uploaded
     kept = merged.loc[merged["source"] == "table", "sample_id"]
     assert kept.is_unique and set(kept) == set(table["sample_id"]) - uploaded
+
+
+def test_lab_bias(spark, sf001):
+    rows = _reference(_table_rows(sf001))
+    latest, known, found = {}, {}, {}
+    for r in rows:
+        latest[r["file_name"]] = max(latest.get(r["file_name"], r["received_at"]), r["received_at"])
+    for kind in ("descriptors", "compositions"):
+        table = pd.read_parquet(f"{sf001}/{kind}.parquet", columns=["sample_id", "critical_temp"]).dropna()
+        known.update({(kind, i): t for i, t in zip(table.sample_id, table.critical_temp)})
+    for r in rows:
+        if r["status"] == "valid" and r["received_at"] == latest[r["file_name"]]:
+            sample, temperature = (r["fields"][r["header"].index(name)] for name in ("sample_id", "critical_temp"))
+            if temperature and (r["kind"], int(sample)) in known:
+                found.setdefault(r["file_name"].split("/")[0], []).append((int(sample), float(temperature) - known[r["kind"], int(sample)]))
+    got = {r.lab: r for r in uploads.lab_temperature_bias(spark, sf001).collect()}
+    assert got.keys() == found.keys() and found
+    for lab, pairs in found.items():
+        differences = pd.Series([d for _, d in pairs])
+        assert (got[lab].n_measurements, got[lab].n_samples) == (len(pairs), len({s for s, _ in pairs}))
+        assert got[lab].mean_difference == pytest.approx(differences.mean())
+        assert got[lab].std_difference == (pytest.approx(differences.std()) if len(pairs) > 1 else None)
