@@ -13,6 +13,7 @@ from tclens.functions.columns import sql_double, sql_name, sql_string
 from tclens.operators.moments import column_ranges, value_or_none
 from tclens.session import new_output_dir
 from tclens.plans.study import Study
+from tclens.sources import tables
 from tclens.sources.local import local_frame
 
 
@@ -25,6 +26,12 @@ def long_form(rows: DataFrame, key: str, values: list[tuple[int, str, str]], val
     return rows.selectExpr(sql_name(key), f"inline(array({entries}))")
 
 
+def preview_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 samples of the descriptor table by id, as stored, to look at after loading."""
+    table, spec = tables.descriptors(spark, data_dir)
+    return tables.preview(tables.unique_samples(table), spec.key)
+
+
 def split_target(study: Study) -> tuple[DataFrame, DataFrame]:
     """(key, target) and the predictor table (key and predictors), over the same analysis rows."""
     target = study.project(study.target)
@@ -196,3 +203,5 @@ SELECT cells.sample_id, CAST(c.ordinal_position - 2 AS INTEGER) AS position, cel
 FROM cells JOIN stats USING (feature)
 JOIN information_schema.columns c ON c.table_name = 'descriptors' AND c.column_name = cells.feature
 """
+
+PREVIEW_DESCRIPTORS_SQL = "SELECT DISTINCT * FROM descriptors ORDER BY sample_id LIMIT 20"

@@ -16,6 +16,7 @@ CASES = {
     ),
     "material_replicates": (quality.material_replicates, quality.MATERIAL_REPLICATES_SQL),
     "element_prevalence": (quality.element_prevalence, quality.ELEMENT_PREVALENCE_SQL),
+    "preview_descriptors": (features.preview_descriptors, features.PREVIEW_DESCRIPTORS_SQL),
     "split_target_descriptors": (features.split_target_descriptors, features.SPLIT_TARGET_DESCRIPTORS_SQL),
     "assemble_features_compositions": (
         features.assemble_features_compositions,
