@@ -206,6 +206,7 @@ def _one_pass(data: DataFrame, p: int, shift: np.ndarray, expand: Expansion | No
         m = np.zeros((q, q))
         m[upper] = r["g"].toArray()
         gram[i] = m + np.triu(m, 1).T
+        gram[i, 0, 0] = round(gram[i, 0, 0])  # the number of rows; Spark adds through a weighted mean, which may miss it by a little
     mins = np.array([r["lo"].toArray() for r in summed]) + shift
     maxs = np.array([r["hi"].toArray() for r in summed]) + shift
     return folds, gram, mins, maxs

@@ -55,13 +55,24 @@ def assemble_features_descriptors(spark: SparkSession, data_dir: str) -> DataFra
     return study.rows.selectExpr(sql_name(study.key), f"array({packed}) AS features")
 
 
-def sparse_entries(study: Study) -> DataFrame:
-    """The non-zero predictor entries of each sample: (key, position, name, value)."""
+def _non_zero(study: Study) -> str:
+    """SQL for the non-zero predictor entries of a row, as an array of (position, element, amount)."""
     entries = ", ".join(
         f"named_struct('position', {i}, 'element', {sql_string(c)}, 'amount', CAST({sql_name(c)} AS DOUBLE))"
         for i, c in enumerate(study.predictors)
     )
-    return study.rows.selectExpr(sql_name(study.key), f"inline(filter(array({entries}), e -> e.amount != 0))")
+    return f"filter(array({entries}), e -> e.amount != 0)"
+
+
+def sparse_entries(study: Study) -> DataFrame:
+    """The non-zero predictor entries of each sample: (key, position, name, value)."""
+    return study.rows.selectExpr(sql_name(study.key), f"inline({_non_zero(study)})")
+
+
+def sparse_rows(study: Study) -> DataFrame:
+    """(key, positions, values): each sample's non-zero predictor entries as two arrays, empty where all are zero."""
+    rows = study.rows.selectExpr(sql_name(study.key), f"{_non_zero(study)} AS entries")
+    return rows.selectExpr(sql_name(study.key), "entries.position AS positions", "entries.amount AS values")
 
 
 def assemble_features_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
