@@ -1,8 +1,9 @@
 """Connected components of a link table, by alternating large-star and small-star steps.
 
-Every step is an aggregate and a join on node ids, so a node with very many
-links is only a heavy join key, which adaptive execution splits. The links
-never reach the driver; it only compares one checksum per round.
+Every step is an aggregate and a merge join on node ids, so a node with very
+many links is only a long run of rows that its join reads as a stream. The links
+never reach the driver, not as a broadcast either; it only compares one checksum
+per round.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, before = stored(edges, "links"), None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.join(_least(both), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("least").alias("v"))
+        large = both.join(_least(both).hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("least").alias("v"))
         large = large.where("u <> v").distinct()
-        small = large.join(_least(large), "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        small = large.join(_least(large).hint("merge"), "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         edges = small.unionByName(_least(large).select("u", F.col("least").alias("v"))).where("u <> v").distinct()
         edges = stored(edges, "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

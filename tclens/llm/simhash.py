@@ -9,6 +9,10 @@ members would take quadratic work. So links are found in two steps. First each
 block value links its members to one pivot. Where all members of a block value
 then belong to one component, nothing is left to find. Only the others are
 compared, and only across components. No link between two components is lost.
+
+All tables joined here grow with the corpus, and one of a few MB on disk holds
+millions of rows once its blocks are unfolded. So every join is a merge join;
+going by file sizes, Spark would broadcast such tables through its driver.
 """
 
 from __future__ import annotations
@@ -90,11 +94,11 @@ def near_links(nodes: DataFrame, bits: int = 4, blocks: int = 7) -> DataFrame:
         .where("members > 1")
         .select("block", "key", F.col("pivot.fingerprint").alias("other"), F.col("pivot.node").alias("b"))
     )
-    stars = rows.join(pivots, ["block", "key"]).where(close).select(F.col("node").alias("a"), "b")
+    stars = rows.join(pivots.hint("merge"), ["block", "key"]).where(close).select(F.col("node").alias("a"), "b")
     groups = stored(connected_components(stars), "near-groups")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    placed = nodes.join(groups.join(sizes, "component"), "node", "left").select(
+    placed = nodes.join(groups.join(sizes.hint("merge"), "component").hint("merge"), "node", "left").select(
         "node",
         "fingerprint",
         F.coalesce("component", "node").alias("component"),
@@ -107,18 +111,18 @@ def near_links(nodes: DataFrame, bits: int = 4, blocks: int = 7) -> DataFrame:
         .where("lo <> hi")
         .select("block", "key", F.col("main.component").alias("main"))
     )
-    rows = stored(rows.join(mixed, ["block", "key"]).drop("size"), "near-mixed")
+    rows = stored(rows.join(mixed.hint("merge"), ["block", "key"]).drop("size"), "near-mixed")
     outside = rows.where("component <> main").select(
         "block", "key", F.col("fingerprint").alias("other"), F.col("component").alias("b")
     )
     across = (
-        rows.join(outside, ["block", "key"])
+        rows.join(outside.hint("merge"), ["block", "key"])
         .where(close & (F.col("component") != F.col("b")))
         .select(F.col("component").alias("a"), "b")
         .distinct()
     )
     joined = connected_components(across).withColumnRenamed("component", "whole")
-    merged = placed.join(joined, placed["component"] == joined["node"], "left").select(
+    merged = placed.join(joined.hint("merge"), placed["component"] == joined["node"], "left").select(
         placed["node"], F.coalesce("whole", placed["component"]).alias("component")
     )
     return merged
@@ -160,11 +164,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     nodes = stored(prints.groupBy("fingerprint").agg(first), "simhash-nodes")
     groups = near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"))
     kept = (
-        nodes.join(groups, nodes["fingerprint"] == groups["node"], "left")
+        nodes.join(groups.hint("merge"), nodes["fingerprint"] == groups["node"], "left")
         .groupBy(F.coalesce("component", "fingerprint").alias("component"))
         .agg(F.min("first").alias("first"))
         .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
     )
     found = docs.withColumn("_text_hash", text_hash)
     same = found["doc_id"].eqNullSafe(F.col("_kept_id")) & (found["_text_hash"] == F.col("_kept_hash"))
-    return found.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    return found.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
