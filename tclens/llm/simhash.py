@@ -140,8 +140,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, bits: int = 4) -> Da
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
     nodes = stored(nodes, "simhash-nodes")
     groups = near_links(nodes.where("node is not null"), bits)
-    component = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(component, "fingerprint").select(
+    component = nodes.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(component.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
