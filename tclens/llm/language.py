@@ -24,6 +24,7 @@ from tclens.llm.words import slices, utf8
 UNDETERMINED = "und"
 
 _BUCKETS = 4096
+_SLICE_BYTES = 256 << 10
 _LETTERS = np.full(256, 0x20, dtype=np.uint8)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
@@ -40,11 +41,14 @@ class LanguageModel:
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Counts of hashed three-byte n-grams, one row per text, a few hundred texts at a time."""
-    data, offsets = utf8(pc.utf8_lower(texts))
-    for rows in slices(offsets, most_rows=256):
-        part = _LETTERS[data[offsets[rows.start] : offsets[rows.stop]]]
-        owner = np.repeat(np.arange(len(rows)), np.diff(offsets[rows.start : rows.stop + 1]))
+    """Counts of hashed three-byte n-grams, one row per text, a few dozen texts at a time.
+
+    The arrays made on the way take some fifty times the bytes of the texts, so few texts are taken at once.
+    """
+    for rows in slices(utf8(texts)[1], _SLICE_BYTES, most_rows=64):
+        data, offsets = utf8(pc.utf8_lower(texts.slice(rows.start, len(rows))))
+        part = _LETTERS[data[offsets[0] : offsets[-1]]]
+        owner = np.repeat(np.arange(len(rows)), np.diff(offsets))
         single = np.ones(len(part), dtype=bool)
         single[1:] = (part[1:] != 0x20) | (part[:-1] != 0x20)
         part, owner = part[single].astype(np.uint32), owner[single]
