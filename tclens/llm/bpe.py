@@ -1,11 +1,12 @@
 """Byte-pair encoding of whole texts with reuse of what documents share.
 
 Texts are cut into chunks where a rolling hash of the last bytes has a given
-value, so equal passages are cut alike wherever they stand. A worker encodes a
+value, so equal passages are cut alike wherever they stand. A task encodes a
 chunk it has met before by looking it up. A cut may fall inside a word: a
 chunk's ids are kept only for the words that lie wholly within it, and at each
 joint the pieces of the divided word are put together and encoded again, over
-as many chunks as the word spans. The tokenizer drops white space and never
+as many chunks as the word spans. What was met is forgotten with the task's end,
+since idle workers share an executor's memory with other jobs. The tokenizer drops white space and never
 joins words, so the ids agree exactly with those of the undivided text.
 """
 
@@ -14,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tclens.llm.tables import table
-from tclens.llm.words import utf8
+from tclens.llm.words import giving_back, slices, utf8
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -31,7 +31,7 @@ _GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _CHUNK_BITS = 9  # chunks have 512 bytes on average
 
-# What one worker remembers: chunks up to so many bytes together, words up to a number and a length.
+# What one task remembers: chunks up to so many bytes together, words up to a number and a length.
 _CHUNK_MEMORY = 16 << 20
 _WORD_MEMORY = 250_000
 _WORD_LENGTH = 64
@@ -142,17 +142,16 @@ class ChunkEncoder:
         return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
+def _all_ids(batches: Iterator[pa.Array], definition: str) -> Iterator[tuple[ChunkEncoder, list[bytes]]]:
+    """The ids of all texts of a task, a few MB of texts at a time, and the encoder that made them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkEncoder(definition)
-
-
-def _all_ids(texts: pa.Array, encoder: ChunkEncoder):
-    data, offsets = utf8(texts)
-    view, at = memoryview(data), offsets.tolist()
-    for a, b in zip(at[:-1], at[1:]):
-        yield encoder.encode(bytes(view[a:b]))
+    encoder = ChunkEncoder(definition)
+    for texts in batches:
+        data, offsets = utf8(texts)
+        view = memoryview(data)
+        for rows in slices(offsets):
+            at = offsets[rows.start : rows.stop + 1].tolist()
+            yield encoder, [encoder.encode(bytes(view[a:b])) for a, b in zip(at[:-1], at[1:])]
 
 
 def _definition(spark: SparkSession, tokenizer_dir: str | None):
@@ -166,12 +165,15 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_dir: str | None = Non
     """The token ids of each text as an array; null and empty texts have none."""
     definition = _definition(spark, tokenizer_dir)
 
+    def arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, ids in _all_ids(batches, definition.value):
+            ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+            values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
+            yield pa.ListArray.from_arrays(ends, values)
+
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids = list(_all_ids(texts, _encoder(definition.value)))
-        ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
-        values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
-        return pa.ListArray.from_arrays(ends, values)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return giving_back(arrays(batches))
 
     return encoded(text)
 
@@ -180,18 +182,19 @@ def token_digests(spark: SparkSession, text: Column, tokenizer_dir: str | None =
     """n_tokens and the SHA-256 of each text's ids and of the text decoded from them."""
     definition = _definition(spark, tokenizer_dir)
 
+    def structs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoder, found in _all_ids(batches, definition.value):
+            counts = [len(ids) // 4 for ids in found]
+            ids_sha = [hashlib.sha256(ids).hexdigest() for ids in found]
+            text_sha = [hashlib.sha256(encoder.decode(ids).encode()).hexdigest() for ids in found]
+            yield pa.StructArray.from_arrays(
+                [pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition.value)
-        counts, ids_sha, text_sha = [], [], []
-        for ids in _all_ids(texts, encoder):
-            counts.append(len(ids) // 4)
-            ids_sha.append(hashlib.sha256(ids).hexdigest())
-            text_sha.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return giving_back(structs(batches))
 
     return digests(text)
 

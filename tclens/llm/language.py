@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tclens.llm.tables import fold, table
-from tclens.llm.words import slices, utf8
+from tclens.llm.words import giving_back, slices, utf8
 
 UNDETERMINED = "und"
 
@@ -121,8 +121,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     and rejected. So is every text when there was nothing to learn from.
     """
 
-    @F.arrow_udf("struct<language:string,similarity:double,rejected:boolean>")
-    def nearest(texts: pa.Array, lettered: pa.Array) -> pa.Array:
+    def nearest_of(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         names, best = [], []
         for counts in ngram_counts(texts):
             vectors = _unit(np.log1p(counts.astype(np.float32)) * model.weights)
@@ -138,6 +137,10 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             ["language", "similarity", "rejected"],
         )
 
+    @F.arrow_udf("struct<language:string,similarity:double,rejected:boolean>")
+    def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return giving_back(nearest_of(*columns) for columns in batches)
+
     if not model.languages:
         return F.struct(
             F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("similarity"), F.lit(True).alias("rejected")

@@ -17,6 +17,7 @@ going by file sizes, Spark would broadcast such tables through its driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tclens.llm.components import connected_components
 from tclens.llm.tables import stored, table
-from tclens.llm.words import utf8
+from tclens.llm.words import giving_back, utf8
 
 SEED = 42
 _RUN = 1 << 15  # shingles whose bits are counted at once
@@ -54,12 +55,16 @@ def simhash(text: bytes, shingle: int) -> int:
 def fingerprint(text: Column, shingle: int = 4) -> Column:
     """The 64-bit SimHash of a text's word shingles as a long; 0 for null and for texts without words."""
 
+    def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            data, offsets = utf8(texts)
+            view, at = memoryview(data), offsets.tolist()
+            found = [simhash(bytes(view[a:b]), shingle) for a, b in zip(at[:-1], at[1:])]
+            yield pa.array(np.array(found, dtype=np.uint64).view(np.int64))
+
     @F.arrow_udf("long")
-    def hashed(texts: pa.Array) -> pa.Array:
-        data, offsets = utf8(texts)
-        view, at = memoryview(data), offsets.tolist()
-        values = [simhash(bytes(view[a:b]), shingle) for a, b in zip(at[:-1], at[1:])]
-        return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return giving_back(values(batches))
 
     return hashed(text)
 

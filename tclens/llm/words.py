@@ -7,6 +7,7 @@ memory does not follow the batch size; one text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,6 +59,18 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES, most_rows: int = 1 << 2
         at = end
 
 
+def giving_back(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``results`` of one task; after the last, the memory that it freed goes back to the system.
+
+    Python workers outlive their tasks, and would keep it while the executor beside them needs it.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n + 1, base, dtype=np.uint64)
     out[0] = 1
