@@ -60,6 +60,14 @@ def _in_part(pair: np.ndarray, part: int) -> np.ndarray:
     return np.flatnonzero(pair & np.uint64(_PAIR_PARTS - 1) == part)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands (one place of each) and how often it occurs; faster than NumPy's ``unique``, which finds the first."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), dtype=bool), ordered[1:] != ordered[:-1])))
+    return order[starts], np.diff(starts, append=len(keys))
+
+
 def _counted(documents: DataFrame, schema: str, rows_of) -> DataFrame:
     """``rows_of`` (doc ids, owner, before, token) gives the columns of ``schema`` for each slice of texts."""
     names = [part.split()[0] for part in schema.split(", ")]
@@ -89,7 +97,7 @@ def pair_counts(documents: DataFrame, part: int) -> DataFrame:
     def rows(ids, owner, before, token):
         pair = _pair(before, token)
         own = _in_part(pair, part)
-        _, at, n = np.unique(pair[own], return_index=True, return_counts=True)
+        at, n = _distinct(pair[own])
         return signed(before[own[at]]), signed(token[own[at]]), n
 
     return _counted(documents, "before long, word long, n long", rows).groupBy("before", "word").agg(F.sum("n").alias("count"))
@@ -117,8 +125,9 @@ def _discounted(count: Column, factors: list[float]) -> Column:
 
 @dataclass
 class KatzModel:
-    """``words`` (word, count, log_p, log_backoff), ``pairs`` (before, word, gain), and the figures they share.
+    """``words`` (word, count, log_p, log_backoff), ``pairs`` (before, word, part, gain), and the figures they share.
 
+    ``part`` is a constant of each stored part, so a look-up in one part reads no other.
     ``gain`` is how much a seen pair's log probability exceeds that by backoff.
     """
 
@@ -144,7 +153,8 @@ def fit_katz(documents: DataFrame) -> KatzModel:
     words = words.select("word", "count", p.alias("p"))
 
     known = words.select("word", "p")
-    pairs = reduce(DataFrame.unionByName, [stored(pair_counts(documents, part).join(known, "word"), "lm-pairs") for part in range(_PAIR_PARTS)])
+    parts = [stored(pair_counts(documents, part).join(known, "word"), "lm-pairs").withColumn("part", F.lit(part)) for part in range(_PAIR_PARTS)]
+    pairs = reduce(DataFrame.unionByName, parts)
     texts = F.coalesce(F.sum(F.when(F.col("before") == int(START), F.col("count"))), F.lit(0)).alias("texts")
     of_count = pairs.agg(*tally, texts).first()
     own = _discounted(F.col("count"), discounts({r: of_count[f"n{r}"] for r in range(1, _MOST_DISCOUNTED + 2)}))
@@ -163,14 +173,14 @@ def fit_katz(documents: DataFrame) -> KatzModel:
         "lm-backoff",
     )
     shift = backoff.select("before", (F.col("log_scale") - F.col("log_backoff")).alias("shift"))
-    gains = pairs.select("before", "word", F.log10(own / F.col("p")).alias("gain")).join(shift, "before")
+    gains = pairs.select("before", "word", "part", F.log10(own / F.col("p")).alias("gain")).join(shift, "before")
     start = backoff.where(F.col("before") == int(START)).first()
     words = words.join(backoff, words["word"] == backoff["before"], "left").select(
         "word", "count", F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
     )
     return KatzModel(
         stored(words, "lm-model-words"),
-        gains.select("before", "word", (F.col("gain") + F.col("shift")).alias("gain")),
+        gains.select("before", "word", "part", (F.col("gain") + F.col("shift")).alias("gain")),
         tokens,
         row.distinct,
         math.log10(unseen),
@@ -187,7 +197,7 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     """
 
     def words_of(ids, owner, before, token):
-        _, at, n = np.unique(mixed(token + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
+        at, n = _distinct(mixed(token + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         order = np.argsort(at)
         at = at[order]
         return ids.take(pa.array(owner[at])), signed(token[at]), n[order].astype(np.int32)
@@ -219,7 +229,7 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
 
         # One hash names a pair here, so half as much is shuffled as with both words.
         pair = _pair_of("before", "word")
-        known_pairs = model.pairs.where(pair.bitwiseAND(F.lit(_PAIR_PARTS - 1)) == part).select(pair.alias("pair"), "gain")
+        known_pairs = model.pairs.where(F.col("part") == part).select(pair.alias("pair"), "gain")
         gains = _counted(documents, "doc_id long, pair long", pairs_of).join(known_pairs.hint("shuffle_hash"), "pair")
         parts.append(stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "lm-by-pair"))
     by_pair = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("its_id")).agg(F.sum("gain").alias("by_pair"))

@@ -96,6 +96,12 @@ def test_pairs_seen_once_have_their_own_probability(spark):
     assert scores[0] > scores[1] and scores[2] > -9  # a word always followed by the same one leaves room for others
 
 
+def test_pairs_of_one_part_are_read_alone(spark):
+    pairs = fit_katz(table(spark, ["the river and the bread and the weather"] * 3)).pairs
+    files = [{f for f in pairs.where(F.col("part") == part).inputFiles() if "lm-pairs" in f} for part in range(4)]
+    assert sum(map(len, files)) == len(set.union(*files)) == len([f for f in pairs.inputFiles() if "lm-pairs" in f])
+
+
 def test_discounts_stay_between_zero_and_one():
     assert all(0 < d < 1 for d in discounts({1: 1000, 2: 400, 3: 220, 4: 140, 5: 100, 6: 70}))
     assert all(0 < d < 1 for d in discounts({})) and all(0 < d < 1 for d in discounts({1: 1, 2: 50}))
