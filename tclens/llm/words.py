@@ -24,6 +24,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 # One random value per byte, and an odd base with its inverse modulo 2^64.
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+_LOWER_VALUES = _BYTE_VALUES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -101,7 +102,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         starts = np.flatnonzero(word & (~before | edge[:-1]))
         ends = np.flatnonzero(word & (~after | edge[1:])) + 1
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[part] if lower else part] * powers[: len(part)], out=sums[1:])
+        np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[part] * powers[: len(part)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
         yield Words(rows, hashes, np.searchsorted(starts, bounds))
 

@@ -5,15 +5,18 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from documents import odd_texts, table, with_odd_rows
 from pyspark.sql import functions as F
 
-from tclens.llm.katz import END, discounts, fit_katz, score_texts
+from tclens.llm import katz
+from tclens.llm.katz import END, START, discounts, fit_katz, pair_counts, score_texts
 from tclens.llm.neighbours import nearest_neighbours
 from tclens.llm.repeats import remove_repeats
 from tclens.llm.spotsigs import fingerprint_documents
 from tclens.llm.toxicity import ClauseGrammar, ToxicityModel, fit_toxicity, toxicity
+from tclens.llm.words import word_hashes
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -102,6 +105,32 @@ def test_pairs_of_one_part_are_read_alone(spark):
     assert sum(map(len, files)) == len(set.union(*files)) == len([f for f in pairs.inputFiles() if "lm-pairs" in f])
 
 
+def test_scores_do_not_depend_on_how_the_work_is_dealt(spark, monkeypatch):
+    texts = [prose(i, 50) for i in range(12)] + ["rare words only once here", None, "", prose(3, 50)]
+    docs = table(spark, texts).union(table(spark, ["moon river"]).selectExpr("CAST(NULL AS LONG)", "text", "lang", "source", "n_chars")).repartition(3)
+    learned = docs.where("doc_id % 3 > 0")
+    whole = {x.doc_id: x for x in score_texts(docs, fit_katz(learned)).collect()}
+    monkeypatch.setattr(katz, "_TOKENS_PER_TASK", 20)  # many tasks
+    monkeypatch.setattr(katz, "_FREQUENT", 12)  # only a few words are known to every worker
+    model = fit_katz(learned)
+    words = {x.word: x for x in model.words.collect()}
+    gains = {(x.before, x.word): x.gain for x in model.pairs.collect()}
+    hashes = {w: int(h) for w in {w for t in texts for w in (t or "").split()} for h in next(word_hashes(pa.array([w]))).hashes.view(np.int64)}
+    counts = Counter(p for i, t in enumerate(texts) if i % 3 for w in [[hashes[x] for x in (t or "").split()]] for p in zip([int(START), *w], [*w, int(END)]))
+    assert set(gains) == set(counts)
+    assert {(x.before, x.word): x["count"] for part in range(2) for x in pair_counts(learned, part, 5).collect()} == counts
+    dealt = {x.doc_id: x for x in score_texts(docs, model).collect()}
+    assert set(dealt) == set(whole) == {None, *range(len(texts))}
+    for i, row in dealt.items():
+        assert row[1:3] == whole[i][1:3] and row[3:] == pytest.approx(whole[i][3:])
+        tokens = [*(hashes[w] for w in ("moon river" if i is None else texts[i] or "").split()), int(END)]
+        score = model.log_start
+        for before, word in zip([int(START), *tokens], tokens):
+            own = words[word].log_p + (words[word].log_backoff if word != int(END) else 0) if word in words else model.log_unseen
+            score += own + gains.get((before, word), 0)
+        assert row.score == pytest.approx(score), i
+
+
 def test_discounts_stay_between_zero_and_one():
     assert all(0 < d < 1 for d in discounts({1: 1000, 2: 400, 3: 220, 4: 140, 5: 100, 6: 70}))
     assert all(0 < d < 1 for d in discounts({})) and all(0 < d < 1 for d in discounts({1: 1, 2: 50}))
